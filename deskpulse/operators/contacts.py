@@ -60,7 +60,7 @@ def report_day_hourly_contacts(calls: DataFrame, day: date, zone: str) -> DataFr
 
 def in_queues(metrics: DataFrame, queues: DataFrame) -> DataFrame:
     """Rows whose queue_id is one of ``queues`` (a semi-join; null ids never match)."""
-    return metrics.join(queues.select("queue_id"), "queue_id", "left_semi")
+    return metrics.join(queues.select("queue_id"), "queue_id", "left_semi").select(*metrics.columns)
 
 
 def exclude_queue_names(df: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from deskpulse.config import DEFAULT_SETTINGS, ReportSettings
 from deskpulse.operators import contacts as ops
 from deskpulse.operators.profile import weekly_demand_profile as demand_profile
 from deskpulse.plans import inputs
+from deskpulse.plans.inputs import AGENT_DIRECTORY_CTE, CALLS_CTE, QUEUE_DIRECTORY_CTE, TICKETS_CTE
 from deskpulse.plans.publish import publish_day, publish_days, publish_table
 from deskpulse.sources import calls as call_source
 from deskpulse.sources import directories, metrics
@@ -184,3 +185,95 @@ def weekly_demand_profile(spark: SparkSession, landing_dir: str, settings: Repor
         settings.backfill_end,
         settings.zone,
     )
+
+
+# DuckDB SQL cross-checks over the landed tables (default settings).
+LOCAL = "AT TIME ZONE 'America/New_York'"
+_EXCLUDED = "('Training Sandbox', 'Chat Overflow - Offshore', 'Chat Overflow - Onshore')"
+_HOURLY_CTE = f"""{CALLS_CTE},
+hourly AS (
+  SELECT to_timestamp(floor(epoch(queued_at) / 3600) * 3600) AS window_start, queue_id, agent_id,
+         count(*)::BIGINT AS contacts_queued
+  FROM calls GROUP BY ALL)"""
+
+HOURLY_CONTACTS_SQL = f"WITH {_HOURLY_CTE}\nSELECT * FROM hourly"
+
+CONTACTS_IN_STANDARD_QUEUES_SQL = f"""WITH {_HOURLY_CTE}, {QUEUE_DIRECTORY_CTE}
+SELECT h.* FROM hourly h
+WHERE (window_start {LOCAL})::DATE = DATE '2025-06-10' AND queue_id IN (SELECT queue_id FROM standard_queues)"""
+
+ENRICHED_CONTACTS_SQL = f"""WITH {_HOURLY_CTE}, {QUEUE_DIRECTORY_CTE}, {AGENT_DIRECTORY_CTE}
+SELECT h.window_start, h.queue_id, h.agent_id, a.username, q.queue_name, h.contacts_queued
+FROM hourly h LEFT JOIN agent_directory a USING (agent_id) LEFT JOIN queue_directory q USING (queue_id)
+WHERE (window_start {LOCAL})::DATE = DATE '2025-06-10'
+  AND (q.queue_name IS NULL OR q.queue_name NOT IN {_EXCLUDED})"""
+
+CONTACTS_BY_QUEUE_SQL = f"""WITH {_HOURLY_CTE}, {QUEUE_DIRECTORY_CTE}
+SELECT s.queue_name, sum(h.contacts_queued)::BIGINT AS contacts_queued
+FROM hourly h JOIN standard_queues s USING (queue_id)
+WHERE (window_start {LOCAL})::DATE = DATE '2025-06-10' AND s.queue_name IS NOT NULL
+  AND s.queue_name NOT IN {_EXCLUDED}
+GROUP BY s.queue_name ORDER BY contacts_queued DESC, queue_name"""
+
+CONTACTS_BY_QUEUE_DAILY_SQL = f"""WITH {_HOURLY_CTE}, {QUEUE_DIRECTORY_CTE}
+SELECT (window_start {LOCAL})::DATE AS report_date, s.queue_name, sum(h.contacts_queued)::BIGINT AS contacts_queued
+FROM hourly h JOIN standard_queues s USING (queue_id)
+WHERE (window_start {LOCAL})::DATE >= DATE '2025-03-01' AND (window_start {LOCAL})::DATE < DATE '2025-12-01'
+  AND s.queue_name IS NOT NULL AND s.queue_name NOT IN {_EXCLUDED}
+GROUP BY ALL"""
+
+BUSIEST_QUEUES_DAILY_SQL = f"""WITH daily AS ({CONTACTS_BY_QUEUE_DAILY_SQL})
+SELECT report_date, rank_in_day, queue_name, contacts_queued FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_date ORDER BY contacts_queued DESC, queue_name)::INT AS rank_in_day
+  FROM daily)
+WHERE rank_in_day <= 3"""
+
+PHONE_BY_HOUR_SQL = f"""WITH {_HOURLY_CTE}, {QUEUE_DIRECTORY_CTE}
+SELECT hour(window_start {LOCAL})::INT AS hour, sum(contacts_queued)::BIGINT AS calls
+FROM hourly JOIN standard_queues USING (queue_id)
+WHERE (window_start {LOCAL})::DATE = DATE '2025-06-10' AND (queue_name IS NULL OR queue_name NOT IN {_EXCLUDED})
+GROUP BY 1"""
+
+VALIDATE_QUEUE_DIRECTORY_SQL = f"""WITH {QUEUE_DIRECTORY_CTE}
+SELECT queue_name, count(DISTINCT queue_id)::BIGINT AS queue_ids FROM standard_queues
+WHERE queue_name IS NOT NULL GROUP BY queue_name HAVING count(DISTINCT queue_id) >= 2"""
+
+DUPLICATE_CALL_DELIVERIES_SQL = """SELECT contact_id, count(*)::BIGINT AS deliveries, min(landed_at) AS first_landed_at,
+       max(landed_at) AS last_landed_at
+FROM queued_calls GROUP BY contact_id HAVING count(*) >= 2"""
+
+LATE_CALL_REPORT_SQL = f"""WITH {CALLS_CTE}
+SELECT (queued_at {LOCAL})::DATE AS day, count(*)::BIGINT AS calls,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(queued_at) > 3600000000)::BIGINT AS late_1h,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(queued_at) > 48 * 3600000000)::BIGINT AS late_48h,
+       max(epoch_us(landed_at) - epoch_us(queued_at)) / 3.6e9 AS max_delay_hours
+FROM calls GROUP BY 1"""
+
+CONTACTS_BY_AGENT_DAILY_SQL = f"""WITH {CALLS_CTE}, {AGENT_DIRECTORY_CTE}
+SELECT (queued_at {LOCAL})::DATE AS day, c.agent_id, a.username, count(*)::BIGINT AS calls
+FROM calls c LEFT JOIN agent_directory a USING (agent_id)
+WHERE c.agent_id IS NOT NULL GROUP BY ALL"""
+
+VALIDATE_CALL_REFERENCES_SQL = f"""WITH {CALLS_CTE}, {QUEUE_DIRECTORY_CTE}, {AGENT_DIRECTORY_CTE}
+SELECT 'null_queue' AS "check", NULL::VARCHAR AS ref_id, count(*)::BIGINT AS calls FROM calls
+WHERE queue_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'unknown_queue', queue_id, count(*)::BIGINT FROM calls
+WHERE queue_id IS NOT NULL AND queue_id NOT IN (SELECT queue_id FROM queue_directory) GROUP BY queue_id
+UNION ALL
+SELECT 'unknown_agent', agent_id, count(*)::BIGINT FROM calls
+WHERE agent_id IS NOT NULL AND agent_id NOT IN (SELECT agent_id FROM agent_directory) GROUP BY agent_id"""
+
+WEEKLY_DEMAND_PROFILE_SQL = f"""WITH {CALLS_CTE}, {TICKETS_CTE},
+days AS (SELECT isodow(d)::INT AS weekday, count(*) AS n_days
+         FROM range(DATE '2025-03-01', DATE '2025-12-01', INTERVAL 1 DAY) t(d) GROUP BY 1),
+slots AS (SELECT w::INT AS weekday, h::INT AS hour FROM range(1, 8) a(w) CROSS JOIN range(24) b(h)),
+c AS (SELECT isodow(queued_at {LOCAL})::INT AS weekday, hour(queued_at {LOCAL})::INT AS hour, count(*) AS n
+      FROM calls WHERE (queued_at {LOCAL})::DATE >= DATE '2025-03-01' AND (queued_at {LOCAL})::DATE < DATE '2025-12-01'
+      GROUP BY ALL),
+t AS (SELECT isodow(created_at {LOCAL})::INT AS weekday, hour(created_at {LOCAL})::INT AS hour, count(*) AS n
+      FROM tickets WHERE project = '10000'
+        AND (created_at {LOCAL})::DATE >= DATE '2025-03-01' AND (created_at {LOCAL})::DATE < DATE '2025-12-01'
+      GROUP BY ALL)
+SELECT s.weekday, s.hour, coalesce(c.n, 0) / d.n_days AS avg_calls, coalesce(t.n, 0) / d.n_days AS avg_tickets
+FROM slots s JOIN days d USING (weekday) LEFT JOIN c USING (weekday, hour) LEFT JOIN t USING (weekday, hour)"""

@@ -43,3 +43,81 @@ def snapshots(spark: SparkSession, landing_dir: str, settings: ReportSettings) -
 def tickets(spark: SparkSession, landing_dir: str, settings: ReportSettings) -> DataFrame:
     """The current ticket table: the latest snapshot of each ticket key."""
     return current_tickets(snapshots(spark, landing_dir, settings))
+
+
+# DuckDB SQL restating the canonical inputs over the landed tables (registered as
+# views under their names); the job modules build their SQL cross-checks on these.
+ISSUE_TIMESTAMP_REGEX = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{4}"
+
+
+def _issue_ts(path: str) -> str:
+    text = f"issue->>'{path}'"
+    return (
+        f"CASE WHEN regexp_full_match({text}, '{ISSUE_TIMESTAMP_REGEX}') "
+        f"THEN try_strptime({text}, '%Y-%m-%dT%H:%M:%S.%g%z') END"
+    )
+
+
+SNAPSHOTS_CTE = f"""
+usable_pages AS (
+  SELECT page_id, fetched_at, body FROM issue_pages
+  WHERE status_code = 200 AND body IS NOT NULL AND json_valid(body)
+    AND json_type(body) = 'OBJECT' AND json_type(body, '$.issues') = 'ARRAY'
+),
+issue_entries AS (
+  SELECT page_id, fetched_at, unnest(CAST(json_extract(body, '$.issues') AS JSON[])) AS issue FROM usable_pages
+),
+snapshots AS (
+  SELECT page_id, fetched_at,
+    issue->>'$.key' AS ticket_key,
+    issue->>'$.fields.project.id' AS project,
+    issue->>'$.fields.customfield_10035.value' AS channel,
+    {_issue_ts('$.fields.created')} AS created_at,
+    {_issue_ts('$.fields.updated')} AS updated_at,
+    {_issue_ts('$.fields.resolutiondate')} AS resolved_at,
+    issue->>'$.fields.assignee.displayName' AS assignee,
+    issue->>'$.fields.customfield_10300' AS t1_transfer_date,
+    issue->>'$.fields.status.name' AS status,
+    issue->>'$.fields.customfield_10002[0].name' AS organization,
+    issue->>'$.fields.components[0].name' AS component
+  FROM issue_entries WHERE issue->>'$.key' IS NOT NULL
+)"""
+
+TICKETS_CTE = f"""{SNAPSHOTS_CTE},
+tickets AS (
+  SELECT ticket_key, project, channel, created_at, updated_at, resolved_at, assignee, t1_transfer_date,
+         status, organization, component
+  FROM (SELECT *, row_number() OVER (PARTITION BY ticket_key
+          ORDER BY updated_at DESC NULLS LAST, fetched_at DESC, page_id DESC) AS rn FROM snapshots)
+  WHERE rn = 1
+)"""
+
+CALLS_CTE = """
+calls AS (SELECT DISTINCT contact_id, queued_at, queue_id, agent_id, channel, landed_at FROM queued_calls)"""
+
+QUEUE_DIRECTORY_CTE = """
+queue_directory AS (
+  SELECT queue_id, queue_name, queue_arn, queue_type FROM (
+    SELECT e.Id AS queue_id, e."Name" AS queue_name, e.Arn AS queue_arn, e.QueueType AS queue_type,
+           row_number() OVER (PARTITION BY e.Id ORDER BY listed_at DESC, page_no DESC) AS rn
+    FROM (SELECT listed_at, page_no, unnest(queue_summary_list) AS e FROM queue_pages)
+    WHERE e.Id IS NOT NULL)
+  WHERE rn = 1
+),
+standard_queues AS (SELECT queue_id, queue_name FROM queue_directory WHERE queue_type = 'STANDARD')"""
+
+AGENT_DIRECTORY_CTE = """
+agent_directory AS (
+  SELECT agent_id, username FROM (
+    SELECT e.Id AS agent_id, e.Username AS username,
+           row_number() OVER (PARTITION BY e.Id ORDER BY listed_at DESC, page_id DESC) AS rn
+    FROM (SELECT listed_at, page_id, unnest(user_summary_list) AS e FROM user_pages)
+    WHERE e.Id IS NOT NULL)
+  WHERE rn = 1
+)"""
+
+CURRENT_TICKETS_SQL = f"WITH {TICKETS_CTE}\nSELECT * FROM tickets"
+SCAN_QUEUE_DIRECTORY_SQL = f"WITH {QUEUE_DIRECTORY_CTE}\nSELECT * FROM queue_directory"
+STANDARD_QUEUES_SQL = f"WITH {QUEUE_DIRECTORY_CTE}\nSELECT * FROM standard_queues"
+SCAN_AGENT_DIRECTORY_SQL = f"WITH {AGENT_DIRECTORY_CTE}\nSELECT * FROM agent_directory"
+INGEST_QUEUED_CALLS_SQL = f"WITH {CALLS_CTE}\nSELECT * FROM calls"

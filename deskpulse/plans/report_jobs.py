@@ -13,6 +13,7 @@ from deskpulse.operators import contacts, scorecard, unresolved, volume
 from deskpulse.operators.tickets import daily_cohort as cohort_of_day
 from deskpulse.operators.tickets import range_cohort
 from deskpulse.plans import inputs
+from deskpulse.plans.inputs import CALLS_CTE, QUEUE_DIRECTORY_CTE, TICKETS_CTE
 from deskpulse.plans.publish import publish_day, publish_days
 
 
@@ -156,3 +157,97 @@ def hourly_volume_daily(
     days = date_spine(spark, settings.backfill_start, settings.backfill_end, "report_date")
     matrix = volume.hourly_volume_daily(ticket_hours, phone_hours, days, settings.phone_channel)
     return publish_days(matrix, "hourly_volume", settings.backfill_start, settings.backfill_end, out_dir)
+
+
+# DuckDB SQL cross-checks over the landed tables (default settings).
+
+LOCAL = "AT TIME ZONE 'America/New_York'"
+_COHORT_CTE = f"""{TICKETS_CTE},
+cohort AS (SELECT * FROM tickets WHERE project = '10000' AND (created_at {LOCAL})::DATE = DATE '2025-06-10')"""
+
+AGENT_SCORECARD_SQL = f"""WITH {_COHORT_CTE},
+agg AS (
+  SELECT assignee, count(ticket_key) AS tickets_created,
+         count(ticket_key) FILTER (WHERE status = 'Resolved') AS tickets_closed,
+         avg((epoch_us(resolved_at) - epoch_us(created_at)) / 3.6e9)
+           FILTER (WHERE status = 'Resolved' AND resolved_at IS NOT NULL AND created_at IS NOT NULL) AS mean_ttr
+  FROM cohort WHERE assignee IS NOT NULL GROUP BY assignee),
+scored AS (
+  SELECT assignee, tickets_created::BIGINT AS tickets_created, tickets_closed::BIGINT AS tickets_closed,
+         round_even(mean_ttr * 100, 0) / 100 AS avg_ttr_hours,
+         round_even((tickets_closed::DOUBLE / tickets_created) * 100 * 100, 0) / 100 AS close_ratio_pct
+  FROM agg)
+SELECT *, CAST(close_ratio_pct AS VARCHAR) || '%' AS close_ratio_text,
+       CASE WHEN close_ratio_pct >= 90 THEN 'green' WHEN close_ratio_pct >= 75 THEN 'amber' ELSE 'red' END AS band
+FROM scored ORDER BY close_ratio_pct DESC, assignee"""
+
+UNRESOLVED_BY_CHANNEL_SQL = f"""WITH {_COHORT_CTE}
+SELECT channel, count(*)::BIGINT AS unresolved_count FROM cohort
+WHERE status IS DISTINCT FROM 'Resolved' AND channel IS NOT NULL
+GROUP BY channel ORDER BY unresolved_count DESC, channel"""
+
+UNRESOLVED_DETAILS_SQL = f"""WITH {_COHORT_CTE}
+SELECT ticket_key, channel, created_at, updated_at, resolved_at, assignee, t1_transfer_date, status, organization,
+       component, (epoch_us(resolved_at) - epoch_us(created_at)) / 3.6e9 AS ttr_hours
+FROM cohort WHERE status IS DISTINCT FROM 'Resolved'"""
+
+TICKETS_BY_CHANNEL_HOUR_SQL = f"""WITH {_COHORT_CTE}
+SELECT channel, hour(created_at {LOCAL})::INT AS hour, count(*)::BIGINT AS tickets FROM cohort
+WHERE channel IN ('Email', 'Portal', 'Live Chat') GROUP BY ALL"""
+
+_PHONE_HOURS_CTE = f"""{CALLS_CTE}, {QUEUE_DIRECTORY_CTE},
+hourly AS (
+  SELECT to_timestamp(floor(epoch(queued_at) / 3600) * 3600) AS window_start, queue_id, count(*) AS n
+  FROM calls GROUP BY ALL),
+phone_hours AS (
+  SELECT hour(window_start {LOCAL})::INT AS hour, sum(n)::BIGINT AS calls
+  FROM hourly JOIN standard_queues USING (queue_id)
+  WHERE (window_start {LOCAL})::DATE = DATE '2025-06-10'
+    AND (queue_name IS NULL OR queue_name NOT IN ('Training Sandbox', 'Chat Overflow - Offshore', 'Chat Overflow - Onshore'))
+  GROUP BY 1)"""
+
+_GRID_CTE = f"""{_COHORT_CTE}, {_PHONE_HOURS_CTE},
+ticket_hours AS (
+  SELECT channel, hour(created_at {LOCAL})::INT AS hour, count(*) AS v FROM cohort
+  WHERE channel IN ('Email', 'Portal', 'Live Chat') GROUP BY ALL),
+long_form AS (SELECT channel, hour, v FROM ticket_hours UNION ALL SELECT 'Phone', hour, calls FROM phone_hours),
+channels AS (SELECT DISTINCT channel FROM ticket_hours UNION SELECT 'Phone'),
+grid AS (
+  SELECT c.channel, h.hour::INT AS hour, coalesce(sum(l.v), 0)::BIGINT AS volume
+  FROM channels c CROSS JOIN range(24) h(hour) LEFT JOIN long_form l ON l.channel = c.channel AND l.hour = h.hour
+  GROUP BY ALL)"""
+
+CHANNEL_HOUR_GRID_SQL = f"WITH {_GRID_CTE}\nSELECT * FROM grid"
+
+_BANDS = ", ".join(
+    ["sum(volume) FILTER (WHERE hour <= 6)::BIGINT AS h12am_6am"]
+    + [f"sum(volume) FILTER (WHERE hour = {h})::BIGINT AS h{(h % 12) or 12}{'am' if h < 12 else 'pm'}" for h in range(7, 19)]
+    + ["sum(volume) FILTER (WHERE hour >= 19)::BIGINT AS h7pm_11pm"]
+)
+
+HOURLY_VOLUME_SQL = f"""WITH {_GRID_CTE}
+SELECT channel, {_BANDS} FROM grid GROUP BY channel ORDER BY channel = 'Phone', channel"""
+
+UNRESOLVED_BY_CHANNEL_DAILY_SQL = f"""WITH {TICKETS_CTE}
+SELECT (created_at {LOCAL})::DATE AS report_date, channel, count(*)::BIGINT AS unresolved_count FROM tickets
+WHERE project = '10000' AND status IS DISTINCT FROM 'Resolved' AND channel IS NOT NULL
+  AND (created_at {LOCAL})::DATE >= DATE '2025-03-01' AND (created_at {LOCAL})::DATE < DATE '2025-12-01'
+GROUP BY ALL"""
+
+AGENT_SCORECARD_BY_PROJECT_SQL = f"""WITH {TICKETS_CTE},
+agg AS (
+  SELECT project, assignee, count(ticket_key) AS tickets_created,
+         count(ticket_key) FILTER (WHERE status = 'Resolved') AS tickets_closed,
+         avg((epoch_us(resolved_at) - epoch_us(created_at)) / 3.6e9)
+           FILTER (WHERE status = 'Resolved' AND resolved_at IS NOT NULL AND created_at IS NOT NULL) AS mean_ttr
+  FROM tickets
+  WHERE project IS NOT NULL AND assignee IS NOT NULL AND (created_at {LOCAL})::DATE = DATE '2025-06-10'
+  GROUP BY ALL),
+scored AS (
+  SELECT project, assignee, tickets_created::BIGINT AS tickets_created, tickets_closed::BIGINT AS tickets_closed,
+         round_even(mean_ttr * 100, 0) / 100 AS avg_ttr_hours,
+         round_even((tickets_closed::DOUBLE / tickets_created) * 100 * 100, 0) / 100 AS close_ratio_pct
+  FROM agg)
+SELECT *, CAST(close_ratio_pct AS VARCHAR) || '%' AS close_ratio_text,
+       CASE WHEN close_ratio_pct >= 90 THEN 'green' WHEN close_ratio_pct >= 75 THEN 'amber' ELSE 'red' END AS band
+FROM scored"""

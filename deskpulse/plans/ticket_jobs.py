@@ -9,6 +9,7 @@ from deskpulse.config import DEFAULT_SETTINGS, ReportSettings
 from deskpulse.operators import approx, profile
 from deskpulse.operators import tickets as ops
 from deskpulse.plans import inputs
+from deskpulse.plans.inputs import SNAPSHOTS_CTE, TICKETS_CTE
 from deskpulse.plans.publish import publish_table, table_path
 from deskpulse.sources import issues
 from deskpulse.sources.landing import read_landed
@@ -137,3 +138,60 @@ def ticket_volume_forecast(spark: SparkSession, landing_dir: str, settings: Repo
         settings.forecast_history_weeks,
         settings.forecast_days,
     )
+
+
+# DuckDB SQL cross-checks over the landed tables (default settings).
+
+LOCAL = "AT TIME ZONE 'America/New_York'"
+
+DAILY_COHORT_SQL = f"""WITH {TICKETS_CTE}
+SELECT * FROM tickets WHERE project = '10000' AND (created_at {LOCAL})::DATE = DATE '2025-06-10'"""
+
+TICKET_TTR_SQL = f"""WITH {TICKETS_CTE}
+SELECT ticket_key, (epoch_us(resolved_at) - epoch_us(created_at)) / 3.6e9 AS ttr_hours,
+       coalesce(status = 'Resolved', false) AS is_resolved
+FROM tickets"""
+
+TICKET_LOCAL_TIMES_SQL = f"""WITH {TICKETS_CTE}
+SELECT ticket_key, (created_at {LOCAL})::DATE AS created_date, hour(created_at {LOCAL})::INT AS created_hour,
+       (resolved_at {LOCAL})::DATE AS resolved_date, hour(resolved_at {LOCAL})::INT AS resolved_hour
+FROM tickets"""
+
+VALIDATE_TICKETS_SQL = f"""WITH {TICKETS_CTE}
+SELECT ticket_key, 'missing_created' AS rule FROM tickets WHERE created_at IS NULL
+UNION ALL SELECT ticket_key, 'resolved_before_created' FROM tickets WHERE resolved_at < created_at
+UNION ALL SELECT ticket_key, 'resolved_without_date' FROM tickets WHERE status = 'Resolved' AND resolved_at IS NULL
+UNION ALL SELECT ticket_key, 'missing_project' FROM tickets WHERE project IS NULL"""
+
+CREATED_PER_DAY_BY_CHANNEL_SQL = f"""WITH {TICKETS_CTE}
+SELECT (created_at {LOCAL})::DATE AS day, project, channel, count(*)::BIGINT AS tickets
+FROM tickets WHERE created_at IS NOT NULL GROUP BY ALL"""
+
+RESOLVED_PER_DAY_SQL = f"""WITH {TICKETS_CTE}
+SELECT (resolved_at {LOCAL})::DATE AS day, project, count(*)::BIGINT AS resolved
+FROM tickets WHERE resolved_at IS NOT NULL GROUP BY ALL"""
+
+REOPENED_TICKETS_SQL = f"""WITH {TICKETS_CTE}
+SELECT s.ticket_key, max(s.updated_at) AS last_resolved_at, t.status AS current_status, t.updated_at AS reopened_at
+FROM snapshots s JOIN tickets t USING (ticket_key)
+WHERE s.status = 'Resolved' AND t.status IS DISTINCT FROM 'Resolved'
+GROUP BY s.ticket_key, t.status, t.updated_at"""
+
+ISSUE_PAGE_QUARANTINE_SQL = """SELECT page_id, search, fetched_at, status_code,
+  CASE WHEN status_code IS DISTINCT FROM 200 THEN 'http_error'
+       WHEN body IS NULL THEN 'missing_body'
+       ELSE 'malformed' END AS reason
+FROM issue_pages
+WHERE status_code IS DISTINCT FROM 200 OR body IS NULL OR NOT json_valid(body)
+   OR json_type(body) <> 'OBJECT' OR coalesce(json_type(body, '$.issues') <> 'ARRAY', true)"""
+
+SHORT_ISSUE_PAGES_SQL = f"""WITH {SNAPSHOTS_CTE},
+counted AS (
+  SELECT page_id, search, fetched_at,
+         greatest(least(CAST(body->>'$.maxResults' AS BIGINT),
+                        CAST(body->>'$.total' AS BIGINT) - CAST(body->>'$.startAt' AS BIGINT)), 0) AS expected,
+         json_array_length(body, '$.issues')::BIGINT AS landed,
+         body->>'$.maxResults' IS NOT NULL AND body->>'$.total' IS NOT NULL AND body->>'$.startAt' IS NOT NULL AS known
+  FROM issue_pages
+  WHERE page_id IN (SELECT page_id FROM usable_pages))
+SELECT page_id, search, fetched_at, expected, landed FROM counted WHERE known AND landed < expected"""

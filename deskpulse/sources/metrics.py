@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 LANDING_KEY = ("start_time", "end_time", "page_token", "next_token")
 
 
-def _canonical_results(results: Column) -> Column:
+def canonical_results(results: Column) -> Column:
     """Results with each dimension map as sorted entries, so equal pages compare equal."""
     return F.transform(
         results,
@@ -27,7 +27,7 @@ def _canonical_results(results: Column) -> Column:
 
 def distinct_landings(metric_pages: DataFrame) -> DataFrame:
     """One row per distinct landing: request, tokens and (canonical) results."""
-    return metric_pages.select(*LANDING_KEY, _canonical_results(F.col("metric_results")).alias("results")).distinct()
+    return metric_pages.select(*LANDING_KEY, canonical_results(F.col("metric_results")).alias("results")).distinct()
 
 
 def metric_rows(landings: DataFrame) -> DataFrame:

@@ -32,13 +32,12 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("r
     writer.save(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    """A written table; with ``schema`` the columns come back in that order and type."""
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None, fmt: str = "parquet") -> DataFrame:
+    """A written table; with ``schema`` (a StructType or DDL) the columns come back in that order and type."""
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.load(path)
-    return df.select(*schema.fieldNames()) if schema is not None else df
+    return reader.load(path)
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None) -> None:
