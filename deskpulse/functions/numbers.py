@@ -28,7 +28,7 @@ def percent_text(pct: Column) -> Column:
 
 
 def percent_value(text: Column) -> Column:
-    return F.try_cast(F.btrim(text, F.lit("%")), "double")
+    return F.btrim(text, F.lit("%")).try_cast("double")
 
 
 def ratio_band(pct: Column, green_from: float, amber_from: float) -> Column:

@@ -33,7 +33,9 @@ def _scorecard(cohort: DataFrame, settings: ReportSettings, keys, ordered: bool)
     )
 
 
-SCORECARD_ORDER = [F.desc("close_ratio_pct"), F.col("assignee")]
+def scorecard_order() -> list:
+    """Highest close ratio first, then assignee."""
+    return [F.desc("close_ratio_pct"), F.col("assignee")]
 
 
 def agent_scorecard(
@@ -41,7 +43,7 @@ def agent_scorecard(
 ) -> DataFrame:
     """The scorecard of the report day's new tickets, written for the day."""
     card = _scorecard(_cohort(spark, landing_dir, settings), settings, ["assignee"], ordered=False)
-    return publish_day(card, "agent_scorecard", settings.report_day, out_dir, order=SCORECARD_ORDER)
+    return publish_day(card, "agent_scorecard", settings.report_day, out_dir, order=scorecard_order())
 
 
 def agent_scorecard_by_project(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
