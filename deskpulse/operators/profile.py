@@ -75,8 +75,14 @@ def ticket_volume_forecast(
     channels = per_weekday.select("channel").distinct()
     horizon_end = forecast_start + timedelta(days=horizon_days)
     horizon = channels.select("channel", F.explode(day_sequence(forecast_start, horizon_end)).alias("forecast_date"))
-    horizon = horizon.withColumn("weekday", iso_weekday(F.col("forecast_date")))
-    joined = horizon.join(per_weekday, ["channel", "weekday"], "left")
+    horizon = horizon.withColumn("weekday", iso_weekday(F.col("forecast_date"))).alias("h")
+    # Null channels form a group of their own, so match them null-safely.
+    history_counts = per_weekday.alias("p")
+    joined = horizon.join(
+        history_counts,
+        F.col("h.channel").eqNullSafe(F.col("p.channel")) & (F.col("h.weekday") == F.col("p.weekday")),
+        "left",
+    ).select("h.channel", "h.forecast_date", "h.weekday", "p.tickets")
     return joined.select(
         "channel",
         "forecast_date",
