@@ -308,14 +308,20 @@ def call_volume_anomalies(
         "queue_id",
         "weekday",
         "hour",
-        (F.col("s1") / F.col("n_windows")).alias("baseline_mean"),
-        F.sqrt(
-            (F.col("n_windows") * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")
-            / (F.col("n_windows") * F.col("n_windows")).cast("double")
-        ).alias("baseline_stddev"),
+        "n_windows",
+        "s1",
+        # n^2 * variance, exact in integers
+        (F.col("n_windows") * F.col("s2") - F.col("s1") * F.col("s1")).alias("n2_var"),
     )
+    # calls > mean + k * sd  <=>  n * calls - s1 > 0 and (n * calls - s1)^2 > k^2 * n^2 * var,
+    # decided in integers so a count exactly on the limit is never flagged by rounding.
+    excess = F.col("n_windows") * F.col("calls") - F.col("s1")
+    k2 = sigmas * sigmas
+    k2_col = F.lit(int(k2)) if float(k2).is_integer() else F.lit(k2)
     flagged = busy.join(baseline, ["queue_id", "weekday", "hour"]).where(
-        (F.col("baseline_stddev") > 0)
-        & (F.col("calls") > F.col("baseline_mean") + F.lit(sigmas) * F.col("baseline_stddev"))
+        (F.col("n2_var") > 0) & (excess > 0) & (excess * excess > k2_col * F.col("n2_var"))
+    )
+    flagged = flagged.withColumn("baseline_mean", F.col("s1") / F.col("n_windows")).withColumn(
+        "baseline_stddev", F.sqrt(F.col("n2_var").cast("double")) / F.col("n_windows")
     )
     return flagged.select("queue_id", "window_start", "calls", "baseline_mean", "baseline_stddev")

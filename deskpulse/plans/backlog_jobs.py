@@ -9,7 +9,7 @@ from deskpulse.config import DEFAULT_SETTINGS, ReportSettings
 from deskpulse.operators import backlog
 from deskpulse.plans import inputs
 from deskpulse.plans.inputs import TICKETS_CTE
-from deskpulse.plans.publish import publish_table, table_path
+from deskpulse.plans.publish import job_output, publish_table, table_path
 from deskpulse.sources.sinks import read_table, write_table
 
 
@@ -31,6 +31,7 @@ def backlog_ledger(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
     """The ledger of the readout range, replacing the stored ledger for that range."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     ledger = backlog.backlog_ledger(
         inputs.tickets(spark, landing_dir, settings),
         settings.project,
@@ -65,6 +66,7 @@ def ledger_continuation(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
     """Store the ledger up to the resume day, then continue it from the stored closing total."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     tickets = inputs.tickets(spark, landing_dir, settings)
     first = backlog.backlog_ledger(
         tickets, settings.project, settings.ledger_start, settings.ledger_resume_day, settings.zone, settings.ledger_opening

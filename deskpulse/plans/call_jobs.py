@@ -10,7 +10,7 @@ from deskpulse.operators import contacts as ops
 from deskpulse.operators.profile import weekly_demand_profile as demand_profile
 from deskpulse.plans import inputs
 from deskpulse.plans.inputs import AGENT_DIRECTORY_CTE, CALLS_CTE, QUEUE_DIRECTORY_CTE, TICKETS_CTE
-from deskpulse.plans.publish import publish_day, publish_days, publish_table
+from deskpulse.plans.publish import job_output, publish_day, publish_days, publish_table
 from deskpulse.sources import calls as call_source
 from deskpulse.sources import directories, metrics
 from deskpulse.sources.landing import read_landed
@@ -18,6 +18,7 @@ from deskpulse.sources.landing import read_landed
 
 def scan_queue_directory(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per queue id of every type, written as the queue directory table."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     return publish_table(inputs.queue_directory(spark, landing_dir), "queue_directory", out_dir)
 
 
@@ -26,6 +27,7 @@ def standard_queues(spark: SparkSession, landing_dir: str, settings: ReportSetti
 
 
 def scan_agent_directory(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = job_output(spark, landing_dir, out_dir)
     return publish_table(inputs.agent_directory(spark, landing_dir), "agent_directory", out_dir)
 
 
@@ -35,6 +37,7 @@ def validate_queue_directory(spark: SparkSession, landing_dir: str, settings: Re
 
 def scan_contact_metrics(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per metric result of every landed page, read once; written as the contact-metrics table."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     return publish_table(inputs.contact_metrics(spark, landing_dir), "contact_metrics", out_dir)
 
 
@@ -44,6 +47,7 @@ def metric_page_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def ingest_queued_calls(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """The call table: one row per contact, redelivered copies dropped."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     return publish_table(call_source.ingest_queued_calls(inputs.calls(spark, landing_dir)), "calls", out_dir)
 
 
@@ -53,6 +57,7 @@ def duplicate_call_deliveries(spark: SparkSession, landing_dir: str) -> DataFram
 
 def hourly_contacts(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Contacts per UTC hour, queue and agent over the whole call feed; written as a table."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     return publish_table(ops.hourly_contacts(inputs.calls(spark, landing_dir)), "hourly_contacts", out_dir)
 
 
@@ -75,6 +80,7 @@ def contacts_by_queue(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
     """Calls of the report day per queue name, busiest first; written for the report day."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     table = ops.contacts_by_queue(
         inputs.calls(spark, landing_dir),
         inputs.reported_queues(spark, landing_dir, settings),
@@ -138,6 +144,7 @@ def contacts_by_queue_daily(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
     """Backfill of queue totals for every local day of the range, written by report date."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     return publish_days(
         _queue_totals_daily(spark, landing_dir, settings),
         "contacts_by_queue",
@@ -277,3 +284,67 @@ t AS (SELECT isodow(created_at {LOCAL})::INT AS weekday, hour(created_at {LOCAL}
       GROUP BY ALL)
 SELECT s.weekday, s.hour, coalesce(c.n, 0) / d.n_days AS avg_calls, coalesce(t.n, 0) / d.n_days AS avg_tickets
 FROM slots s JOIN days d USING (weekday) LEFT JOIN c USING (weekday, hour) LEFT JOIN t USING (weekday, hour)"""
+
+_METRIC_ROWS_CTE = """
+metric_landings AS (
+  SELECT DISTINCT start_time, end_time, page_token, next_token,
+         list_transform(metric_results,
+                        lambda r: {'dims': list_sort(map_entries(r.Dimensions)), 'collections': r.Collections}) AS results
+  FROM metric_pages),
+metric_entries AS (SELECT start_time, unnest(results) AS r FROM metric_landings),
+contact_metrics AS (
+  SELECT to_timestamp(start_time) AS interval_start,
+         map_from_entries(r.dims)['QUEUE'] AS queue_id,
+         map_from_entries(r.dims)['AGENT'] AS agent_id,
+         r.collections[1].Value AS contacts_queued
+  FROM metric_entries)"""
+
+SCAN_CONTACT_METRICS_SQL = f"WITH {_METRIC_ROWS_CTE}\nSELECT * FROM contact_metrics"
+
+METRIC_PAGE_GAPS_SQL = """SELECT DISTINCT to_timestamp(m.start_time) AS interval_start, m.next_token
+FROM metric_pages m
+WHERE m.next_token IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM metric_pages p WHERE p.start_time = m.start_time AND p.page_token = m.next_token)"""
+
+CONTACTS_BY_QUEUE_FROM_METRICS_SQL = f"""WITH {_METRIC_ROWS_CTE}, {QUEUE_DIRECTORY_CTE}
+SELECT s.queue_name, CAST(trunc(coalesce(sum(m.contacts_queued), 0)) AS BIGINT) AS contacts_queued
+FROM contact_metrics m JOIN standard_queues s USING (queue_id)
+WHERE (interval_start {LOCAL})::DATE = DATE '2025-06-10' AND s.queue_name IS NOT NULL AND s.queue_name NOT IN {_EXCLUDED}
+GROUP BY s.queue_name ORDER BY contacts_queued DESC, queue_name"""
+
+PHONE_BY_HOUR_FROM_METRICS_SQL = f"""WITH {_METRIC_ROWS_CTE}, {QUEUE_DIRECTORY_CTE}
+SELECT hour(interval_start {LOCAL})::INT AS hour, CAST(trunc(coalesce(sum(m.contacts_queued), 0)) AS BIGINT) AS calls
+FROM contact_metrics m JOIN standard_queues s USING (queue_id)
+WHERE (interval_start {LOCAL})::DATE = DATE '2025-06-10' AND (s.queue_name IS NULL OR s.queue_name NOT IN {_EXCLUDED})
+GROUP BY 1"""
+
+RECONCILE_CALLS_WITH_METRICS_SQL = f"""WITH {_HOURLY_CTE}, {_METRIC_ROWS_CTE},
+from_calls AS (SELECT window_start, queue_id, sum(contacts_queued)::BIGINT AS from_calls FROM hourly
+               WHERE queue_id IS NOT NULL GROUP BY ALL),
+from_metrics AS (SELECT interval_start AS window_start, queue_id, coalesce(sum(contacts_queued), 0) AS from_metrics
+                 FROM contact_metrics WHERE queue_id IS NOT NULL GROUP BY ALL),
+matched AS (
+  SELECT coalesce(c.window_start, m.window_start) AS window_start, coalesce(c.queue_id, m.queue_id) AS queue_id,
+         coalesce(c.from_calls, 0)::BIGINT AS from_calls, coalesce(m.from_metrics, 0.0)::DOUBLE AS from_metrics
+  FROM from_calls c FULL OUTER JOIN from_metrics m ON c.window_start = m.window_start AND c.queue_id = m.queue_id)
+SELECT *, from_metrics - from_calls AS diff FROM matched WHERE from_calls <> from_metrics"""
+
+# Brute force: every queue with calls in the range gets every hour window, zeros included.
+CALL_VOLUME_ANOMALIES_SQL = f"""WITH {CALLS_CTE},
+in_range AS (SELECT * FROM calls WHERE queue_id IS NOT NULL
+             AND queued_at >= to_timestamp(1740805200) AND queued_at < to_timestamp(1764565200)),
+windows AS (SELECT to_timestamp(s) AS window_start FROM range(1740805200, 1764565200, 3600) t(s)),
+queues AS (SELECT DISTINCT queue_id FROM in_range),
+counts AS (SELECT queue_id, to_timestamp(floor(epoch(queued_at) / 3600) * 3600) AS window_start, count(*) AS n
+           FROM in_range GROUP BY ALL),
+grid AS (
+  SELECT q.queue_id, w.window_start, coalesce(c.n, 0) AS calls,
+         isodow(w.window_start {LOCAL}) AS weekday, hour(w.window_start {LOCAL}) AS hour
+  FROM queues q CROSS JOIN windows w LEFT JOIN counts c ON c.queue_id = q.queue_id AND c.window_start = w.window_start),
+baseline AS (
+  SELECT *, count(*) OVER slot AS n, sum(calls) OVER slot AS s1, sum(calls * calls) OVER slot AS s2,
+         avg(calls) OVER slot AS baseline_mean, stddev_pop(calls) OVER slot AS baseline_stddev
+  FROM grid WINDOW slot AS (PARTITION BY queue_id, weekday, hour))
+SELECT queue_id, window_start, calls::BIGINT AS calls, baseline_mean, baseline_stddev FROM baseline
+-- calls > mean + 3 sd, decided exactly in integers
+WHERE n * s2 - s1 * s1 > 0 AND n * calls - s1 > 0 AND (n * calls - s1) * (n * calls - s1) > 9 * (n * s2 - s1 * s1)"""

@@ -18,7 +18,7 @@ from deskpulse.config import DEFAULT_SETTINGS, ReportSettings
 from deskpulse.operators import backlog, contacts, scorecard, unresolved, volume
 from deskpulse.operators.tickets import daily_cohort
 from deskpulse.plans import inputs
-from deskpulse.plans.publish import publish_day, publish_table, table_path
+from deskpulse.plans.publish import job_output, publish_day, publish_table, table_path
 from deskpulse.plans.ticket_jobs import load_tickets
 from deskpulse.sources import calls as call_source
 from deskpulse.sources import directories
@@ -77,6 +77,7 @@ def daily_readout_job(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
     """Run the readout for the report day; one row per report with its number of rows."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     root = table_path(spark, "daily_readout", out_dir)
     landed = land_sources(spark, landing_dir, settings, root)
     written = []

@@ -6,6 +6,8 @@ depends on recomputing its inputs if an executor is lost.
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,6 +18,22 @@ from deskpulse.session import output_path
 from deskpulse.sources.sinks import read_table, write_partitions, write_table
 
 
+def landing_key(landing_dir: str) -> str:
+    """A folder name for the outputs of one landing: its base name and a short digest of its path."""
+    clean = landing_dir.rstrip("/")
+    base = re.sub(r"[^A-Za-z0-9._-]", "_", clean.rsplit("/", 1)[-1]) or "landing"
+    return f"{base}-{hashlib.sha1(clean.encode()).hexdigest()[:10]}"
+
+
+def job_output(spark: SparkSession, landing_dir: str, out_dir: str | None) -> str:
+    """``out_dir`` when given, else the landing's own folder under the session's output folder.
+
+    Outputs of different landings never share a table, so a date that one landing
+    lacks can never show another landing's rows.
+    """
+    return out_dir.rstrip("/") if out_dir else output_path(spark, landing_key(landing_dir))
+
+
 def table_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     return f"{out_dir.rstrip('/')}/{name}" if out_dir else output_path(spark, name)
 

@@ -14,7 +14,7 @@ from deskpulse.operators.tickets import daily_cohort as cohort_of_day
 from deskpulse.operators.tickets import range_cohort
 from deskpulse.plans import inputs
 from deskpulse.plans.inputs import CALLS_CTE, QUEUE_DIRECTORY_CTE, TICKETS_CTE
-from deskpulse.plans.publish import publish_day, publish_days
+from deskpulse.plans.publish import job_output, publish_day, publish_days
 
 
 def _cohort(spark: SparkSession, landing_dir: str, settings: ReportSettings) -> DataFrame:
@@ -42,6 +42,7 @@ def agent_scorecard(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
     """The scorecard of the report day's new tickets, written for the day."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     card = _scorecard(_cohort(spark, landing_dir, settings), settings, ["assignee"], ordered=False)
     return publish_day(card, "agent_scorecard", settings.report_day, out_dir, order=scorecard_order())
 
@@ -56,6 +57,7 @@ def agent_scorecard_daily(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
     """The scorecard for every local day of the backfill range, written by report date."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     card = _scorecard(_backfill_cohort(spark, landing_dir, settings), settings, ["report_date", "assignee"], ordered=False)
     return publish_days(card, "agent_scorecard", settings.backfill_start, settings.backfill_end, out_dir)
 
@@ -63,6 +65,7 @@ def agent_scorecard_daily(
 def unresolved_by_channel(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
+    out_dir = job_output(spark, landing_dir, out_dir)
     table = unresolved.unresolved_by_channel(_cohort(spark, landing_dir, settings), settings.resolved_status, ordered=False)
     return publish_day(
         table, "unresolved_by_channel", settings.report_day, out_dir, order=[F.desc("unresolved_count"), F.col("channel")]
@@ -79,6 +82,7 @@ def unresolved_details(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
     """The report day's unresolved tickets, exported for the day."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     rows = unresolved.unresolved_details(_cohort(spark, landing_dir, settings), settings.resolved_status)
     return publish_day(rows, "unresolved_details", settings.report_day, out_dir)
 
@@ -87,6 +91,7 @@ def unresolved_details_export(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
     """Unresolved tickets of each day of the export range, written by report date and read back."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     cohort = range_cohort(
         inputs.tickets(spark, landing_dir, settings), settings.project, settings.export_start, settings.export_end, settings.zone
     )
@@ -128,6 +133,7 @@ def hourly_volume(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
     """The channel by hour-band matrix of the report day, written for the day."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     matrix = volume.fold_and_pivot(channel_hour_grid(spark, landing_dir, settings))
     return publish_day(matrix, "hourly_volume", settings.report_day, out_dir, order=volume.channel_order(settings.phone_channel))
 
@@ -145,6 +151,7 @@ def hourly_volume_daily(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
     """The matrix for every local day of the backfill range, written by report date."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     ticket_hours = volume.tickets_by_channel_hour(
         _backfill_cohort(spark, landing_dir, settings), settings.ticket_channels, settings.zone, by=["report_date"]
     )
@@ -221,14 +228,16 @@ grid AS (
 
 CHANNEL_HOUR_GRID_SQL = f"WITH {_GRID_CTE}\nSELECT * FROM grid"
 
-_BANDS = ", ".join(
-    ["sum(volume) FILTER (WHERE hour <= 6)::BIGINT AS h12am_6am"]
-    + [f"sum(volume) FILTER (WHERE hour = {h})::BIGINT AS h{(h % 12) or 12}{'am' if h < 12 else 'pm'}" for h in range(7, 19)]
-    + ["sum(volume) FILTER (WHERE hour >= 19)::BIGINT AS h7pm_11pm"]
-)
+def _band_columns(value: str) -> str:
+    """The 14 matrix columns as filtered sums of ``value`` over the local ``hour``."""
+    bands = [("hour <= 6", "h12am_6am")]
+    bands += [(f"hour = {h}", f"h{(h % 12) or 12}{'am' if h < 12 else 'pm'}") for h in range(7, 19)]
+    bands += [("hour >= 19", "h7pm_11pm")]
+    return ", ".join(f"coalesce(sum({value}) FILTER (WHERE {cond}), 0)::BIGINT AS {name}" for cond, name in bands)
+
 
 HOURLY_VOLUME_SQL = f"""WITH {_GRID_CTE}
-SELECT channel, {_BANDS} FROM grid GROUP BY channel ORDER BY channel = 'Phone', channel"""
+SELECT channel, {_band_columns("volume")} FROM grid GROUP BY channel ORDER BY channel = 'Phone', channel"""
 
 UNRESOLVED_BY_CHANNEL_DAILY_SQL = f"""WITH {TICKETS_CTE}
 SELECT (created_at {LOCAL})::DATE AS report_date, channel, count(*)::BIGINT AS unresolved_count FROM tickets
@@ -253,3 +262,49 @@ scored AS (
 SELECT *, CAST(close_ratio_pct AS VARCHAR) || '%' AS close_ratio_text,
        CASE WHEN close_ratio_pct >= 90 THEN 'green' WHEN close_ratio_pct >= 75 THEN 'amber' ELSE 'red' END AS band
 FROM scored"""
+
+AGENT_SCORECARD_DAILY_SQL = f"""WITH {TICKETS_CTE},
+cohort AS (SELECT *, (created_at {LOCAL})::DATE AS report_date FROM tickets
+           WHERE project = '10000' AND (created_at {LOCAL})::DATE >= DATE '2025-03-01'
+             AND (created_at {LOCAL})::DATE < DATE '2025-12-01'),
+agg AS (
+  SELECT report_date, assignee, count(ticket_key) AS tickets_created,
+         count(ticket_key) FILTER (WHERE status = 'Resolved') AS tickets_closed,
+         avg((epoch_us(resolved_at) - epoch_us(created_at)) / 3.6e9)
+           FILTER (WHERE status = 'Resolved' AND resolved_at IS NOT NULL) AS mean_ttr
+  FROM cohort WHERE assignee IS NOT NULL GROUP BY ALL),
+scored AS (
+  SELECT report_date, assignee, tickets_created::BIGINT AS tickets_created, tickets_closed::BIGINT AS tickets_closed,
+         round_even(mean_ttr * 100, 0) / 100 AS avg_ttr_hours,
+         round_even((tickets_closed::DOUBLE / tickets_created) * 100 * 100, 0) / 100 AS close_ratio_pct
+  FROM agg)
+SELECT *, CAST(close_ratio_pct AS VARCHAR) || '%' AS close_ratio_text,
+       CASE WHEN close_ratio_pct >= 90 THEN 'green' WHEN close_ratio_pct >= 75 THEN 'amber' ELSE 'red' END AS band
+FROM scored"""
+
+UNRESOLVED_DETAILS_EXPORT_SQL = f"""WITH {TICKETS_CTE}
+SELECT (created_at {LOCAL})::DATE AS report_date, ticket_key, channel, created_at, updated_at, resolved_at, assignee,
+       t1_transfer_date, status, organization, component, (epoch_us(resolved_at) - epoch_us(created_at)) / 3.6e9 AS ttr_hours
+FROM tickets
+WHERE project = '10000' AND status IS DISTINCT FROM 'Resolved'
+  AND (created_at {LOCAL})::DATE >= DATE '2025-06-01' AND (created_at {LOCAL})::DATE < DATE '2025-07-01'"""
+
+HOURLY_VOLUME_DAILY_SQL = f"""WITH {TICKETS_CTE}, {CALLS_CTE}, {QUEUE_DIRECTORY_CTE},
+days AS (SELECT d::DATE AS report_date FROM range(DATE '2025-03-01', DATE '2025-12-01', INTERVAL 1 DAY) t(d)),
+ticket_hours AS (
+  SELECT (created_at {LOCAL})::DATE AS report_date, channel, hour(created_at {LOCAL}) AS hour, count(*) AS v
+  FROM tickets WHERE project = '10000' AND channel IN ('Email', 'Portal', 'Live Chat') GROUP BY ALL),
+hourly AS (
+  SELECT to_timestamp(floor(epoch(queued_at) / 3600) * 3600) AS window_start, queue_id, count(*) AS n
+  FROM calls GROUP BY ALL),
+phone_hours AS (
+  SELECT (window_start {LOCAL})::DATE AS report_date, hour(window_start {LOCAL}) AS hour, sum(n) AS v
+  FROM hourly JOIN standard_queues USING (queue_id)
+  WHERE queue_name IS NULL OR queue_name NOT IN ('Training Sandbox', 'Chat Overflow - Offshore', 'Chat Overflow - Onshore')
+  GROUP BY ALL),
+long_form AS (
+  SELECT t.* FROM ticket_hours t JOIN days USING (report_date)
+  UNION ALL
+  SELECT d.report_date, 'Phone', p.hour, p.v FROM days d LEFT JOIN phone_hours p USING (report_date))
+SELECT report_date, channel, {_band_columns("v")}
+FROM long_form GROUP BY report_date, channel"""

@@ -10,7 +10,7 @@ from deskpulse.operators import approx, profile
 from deskpulse.operators import tickets as ops
 from deskpulse.plans import inputs
 from deskpulse.plans.inputs import SNAPSHOTS_CTE, TICKETS_CTE
-from deskpulse.plans.publish import publish_table, table_path
+from deskpulse.plans.publish import job_output, publish_table, table_path
 from deskpulse.sources import issues
 from deskpulse.sources.landing import read_landed
 from deskpulse.sources.sinks import read_table, write_table
@@ -25,6 +25,7 @@ def issue_page_quarantine(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
     """Unusable pages with their reason, written to the quarantine table."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     bad = issues.quarantine(inputs.parsed_issue_pages(spark, landing_dir, settings))
     return publish_table(bad, "issue_page_quarantine", out_dir)
 
@@ -49,6 +50,7 @@ def current_tickets(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
     """The current ticket table, one row per ticket key, latest update wins."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     return load_tickets(spark, read_landed(spark, landing_dir, "issue_pages"), settings, out_dir)
 
 
@@ -72,6 +74,7 @@ def upsert_tickets_incremental(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
     """Build the ticket table from pages before the cutoff, then merge the later pages into it."""
+    out_dir = job_output(spark, landing_dir, out_dir)
     pages = read_landed(spark, landing_dir, "issue_pages")
     cutoff = F.lit(settings.incremental_cutoff)
     base_path = table_path(spark, "incremental_tickets_base", out_dir)
@@ -195,3 +198,20 @@ counted AS (
   FROM issue_pages
   WHERE page_id IN (SELECT page_id FROM usable_pages))
 SELECT page_id, search, fetched_at, expected, landed FROM counted WHERE known AND landed < expected"""
+
+SCAN_ISSUE_PAGES_SQL = f"WITH {SNAPSHOTS_CTE}\nSELECT * FROM snapshots"
+
+STATUS_TIMELINE_SQL = f"""WITH {SNAPSHOTS_CTE},
+observed AS (
+  SELECT * FROM (
+    SELECT ticket_key, updated_at, status, fetched_at, page_id,
+           row_number() OVER (PARTITION BY ticket_key, updated_at, status ORDER BY fetched_at, page_id) AS rn
+    FROM snapshots WHERE updated_at IS NOT NULL)
+  WHERE rn = 1),
+ordered AS (
+  SELECT *, lag(status) OVER w AS from_status, row_number() OVER w AS pos
+  FROM observed WINDOW w AS (PARTITION BY ticket_key ORDER BY updated_at, fetched_at, page_id)),
+changes AS (SELECT * FROM ordered WHERE pos = 1 OR status IS DISTINCT FROM from_status)
+SELECT ticket_key, row_number() OVER (PARTITION BY ticket_key ORDER BY updated_at, fetched_at, page_id)::INT AS seq,
+       from_status, status AS to_status, updated_at AS changed_at
+FROM changes"""

@@ -54,6 +54,17 @@ PAIRS = {
     "backlog_ledger_by_project": (backlog_jobs.backlog_ledger_by_project, backlog_jobs.BACKLOG_LEDGER_BY_PROJECT_SQL),
     "ledger_continuation": (backlog_jobs.ledger_continuation, backlog_jobs.LEDGER_CONTINUATION_SQL),
     "backlog_aging": (backlog_jobs.backlog_aging, backlog_jobs.BACKLOG_AGING_SQL),
+    "scan_contact_metrics": (call_jobs.scan_contact_metrics, call_jobs.SCAN_CONTACT_METRICS_SQL),
+    "metric_page_gaps": (call_jobs.metric_page_gaps, call_jobs.METRIC_PAGE_GAPS_SQL),
+    "contacts_by_queue_from_metrics": (call_jobs.contacts_by_queue_from_metrics, call_jobs.CONTACTS_BY_QUEUE_FROM_METRICS_SQL),
+    "phone_by_hour_from_metrics": (call_jobs.phone_by_hour_from_metrics, call_jobs.PHONE_BY_HOUR_FROM_METRICS_SQL),
+    "reconcile_calls_with_metrics": (call_jobs.reconcile_calls_with_metrics, call_jobs.RECONCILE_CALLS_WITH_METRICS_SQL),
+    "call_volume_anomalies": (call_jobs.call_volume_anomalies, call_jobs.CALL_VOLUME_ANOMALIES_SQL),
+    "scan_issue_pages": (ticket_jobs.scan_issue_pages, ticket_jobs.SCAN_ISSUE_PAGES_SQL),
+    "status_timeline": (ticket_jobs.status_timeline, ticket_jobs.STATUS_TIMELINE_SQL),
+    "agent_scorecard_daily": (report_jobs.agent_scorecard_daily, report_jobs.AGENT_SCORECARD_DAILY_SQL),
+    "unresolved_details_export": (report_jobs.unresolved_details_export, report_jobs.UNRESOLVED_DETAILS_EXPORT_SQL),
+    "hourly_volume_daily": (report_jobs.hourly_volume_daily, report_jobs.HOURLY_VOLUME_DAILY_SQL),
 }
 ORDERED = {"agent_scorecard", "unresolved_by_channel", "hourly_volume", "contacts_by_queue", "backlog_ledger", "ledger_continuation"}
 
