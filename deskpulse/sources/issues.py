@@ -46,10 +46,25 @@ def body_schema(fields: FieldMap = FieldMap()) -> str:
     )
 
 
+def spread_pages(issue_pages: DataFrame) -> DataFrame:
+    """Spread the pages over all cores before the JSON parse when the scan yields fewer splits.
+
+    Parsing the bodies is the expensive step; a landing of a few large row groups
+    would otherwise parse in a few tasks.  A landing of many files already has
+    enough splits and is left as it is (no shuffle).
+    """
+    if issue_pages.isStreaming:
+        return issue_pages
+    cores = issue_pages.sparkSession.sparkContext.defaultParallelism
+    if issue_pages.rdd.getNumPartitions() >= cores:
+        return issue_pages
+    return issue_pages.repartition(cores)
+
+
 def parse_pages(issue_pages: DataFrame, fields: FieldMap = FieldMap()) -> DataFrame:
     """Pages with the parsed body in ``doc`` and ``reason`` (null when the page is usable)."""
     doc = F.from_json(F.col("body"), body_schema(fields))
-    parsed = issue_pages.select("page_id", "search", "start_at", "fetched_at", "status_code", "body", doc.alias("doc"))
+    parsed = spread_pages(issue_pages).select("page_id", "search", "start_at", "fetched_at", "status_code", "body", doc.alias("doc"))
     reason = (
         F.when(F.col("status_code").isNull() | (F.col("status_code") != 200), F.lit("http_error"))
         .when(F.col("body").isNull(), F.lit("missing_body"))
