@@ -134,4 +134,9 @@ def report_label(day: Column) -> Column:
 
 def parse_day(text: Column) -> Column:
     """Dates written like ``18-Aug-2023``."""
-    return F.try_to_date(text, F.lit("dd-MMM-yyyy"))
+    return F.try_to_date(text, "dd-MMM-yyyy")
+
+
+def format_day(day: Column) -> Column:
+    """A date written like ``18-Aug-2023``."""
+    return F.date_format(day, "dd-MMM-yyyy")

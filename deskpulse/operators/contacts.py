@@ -70,11 +70,19 @@ def exclude_queue_names(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.where(F.col("queue_name").isNull() | ~F.col("queue_name").isin(list(names)))
 
 
+def with_agent_names(df: DataFrame, agents: DataFrame) -> DataFrame:
+    """Adds the agent's username (null when the agent is not listed; null ids never match)."""
+    return df.join(agents.select("agent_id", "username"), "agent_id", "left")
+
+
+def with_queue_names(df: DataFrame, queues: DataFrame) -> DataFrame:
+    """Adds the queue's listed name (null when the queue is not listed; null ids never match)."""
+    return df.join(queues.select("queue_id", "queue_name"), "queue_id", "left")
+
+
 def enriched_contacts(hourly: DataFrame, agents: DataFrame, queues: DataFrame, excluded: Sequence[str]) -> DataFrame:
     """Hourly contacts with username and queue name (null when unmatched), excluded names removed."""
-    enriched = hourly.join(agents.select("agent_id", "username"), "agent_id", "left").join(
-        queues.select("queue_id", "queue_name"), "queue_id", "left"
-    )
+    enriched = with_queue_names(with_agent_names(hourly, agents), queues)
     return exclude_queue_names(enriched, excluded).select(
         "window_start", "queue_id", "agent_id", "username", "queue_name", "contacts_queued"
     )
@@ -223,9 +231,7 @@ def contacts_by_agent_daily(calls: DataFrame, agents: DataFrame, zone: str) -> D
         "agent_id",
         name="calls",
     )
-    return per_agent.join(agents.select("agent_id", "username"), "agent_id", "left").select(
-        "day", "agent_id", "username", "calls"
-    )
+    return with_agent_names(per_agent, agents).select("day", "agent_id", "username", "calls")
 
 
 def validate_call_references(calls: DataFrame, queues: DataFrame, agents: DataFrame) -> DataFrame:

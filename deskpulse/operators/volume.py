@@ -35,10 +35,15 @@ def hour_band(hour: Column) -> Column:
     )
 
 
+def keep_channels(tickets: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Tickets whose channel is exactly one of ``channels``."""
+    return tickets.where(F.col("channel").isin(list(channels)))
+
+
 def tickets_by_channel_hour(cohort: DataFrame, channels: Sequence[str], zone: str, by: Sequence[str] = ()) -> DataFrame:
     """Cohort tickets of the listed channels (exact) per local creation hour."""
     return (
-        cohort.where(F.col("channel").isin(list(channels)))
+        keep_channels(cohort, channels)
         .groupBy(*by, "channel", local_hour(F.col("created_at"), zone).alias("hour"))
         .agg(F.count(F.lit(1)).alias("tickets"))
     )

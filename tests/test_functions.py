@@ -106,3 +106,10 @@ def test_hour_start_truncates_to_utc_hour(spark):
 
 def test_report_label(spark):
     assert one(spark, t.report_label(F.col("d")), date(2023, 8, 20), "d date") == "08/20/23"
+
+
+def test_day_text_round_trip(spark):
+    df = spark.createDataFrame([("18-Aug-2023",), ("bad",)], "s string")
+    got = df.select(t.parse_day(F.col("s")).alias("d")).select("d", t.format_day(F.col("d")).alias("back")).collect()
+    assert (got[0].d, got[0].back) == (date(2023, 8, 18), "18-Aug-2023")
+    assert got[1].d is None
