@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_SETTINGS, ReportSettings
+from deskpulse.functions.time import day_bounds
 from deskpulse.operators import backlog, contacts, scorecard, unresolved, volume
 from deskpulse.operators.tickets import daily_cohort
 from deskpulse.plans import inputs
@@ -36,10 +37,18 @@ REPORTS = (
 
 
 def land_sources(spark: SparkSession, landing_dir: str, settings: ReportSettings, out_dir: str) -> dict[str, DataFrame]:
-    """Write the directories, the call table and the ticket table; return them read back."""
+    """Write the directories, the report day's calls and the ticket table; return them read back.
+
+    Only the calls whose hour window starts on the report day are landed (as that
+    day's partition of the call table), so a daily run reads and writes one day
+    of the call feed, not its whole history.  The ticket table needs every
+    snapshot, because the ledger and the current statuses depend on all of them.
+    """
     queues = publish_table(inputs.queue_directory(spark, landing_dir), "queue_directory", out_dir)
     agents = publish_table(inputs.agent_directory(spark, landing_dir), "agent_directory", out_dir)
-    calls = publish_table(call_source.ingest_queued_calls(inputs.calls(spark, landing_dir)), "calls", out_dir)
+    lo, hi = day_bounds(settings.report_day, settings.zone)
+    day_calls = call_source.ingest_queued_calls(contacts.calls_in_range(inputs.calls(spark, landing_dir), lo, hi))
+    calls = publish_day(day_calls, "calls", settings.report_day, out_dir)
     tickets = load_tickets(spark, read_landed(spark, landing_dir, "issue_pages"), settings, out_dir)
     return {"queues": queues, "agents": agents, "calls": calls, "tickets": tickets.select(*TICKET_COLUMNS)}
 
