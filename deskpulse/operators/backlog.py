@@ -97,19 +97,21 @@ AGE_BANDS = (("0-1", 0, 1), ("2-7", 2, 7), ("8-30", 8, 30), ("31+", 31, None))
 
 
 def backlog_aging(
-    tickets: DataFrame, project: str, start: date, end: date, zone: str, bands=AGE_BANDS
+    tickets: DataFrame, project: str, start: date, end: date, zone: str, bands=AGE_BANDS, by: Sequence[str] = ()
 ) -> DataFrame:
     """Open tickets at the end of each local day of [start, end) by age band.
 
     A ticket is open at the end of day d when it was created before the next
     local midnight M and is unresolved at M; its age is the whole days from
-    creation to M.  For each band the days a ticket spends in it form one run, so
+    creation to M.  ``by`` adds grouping columns of the ticket (e.g. channel;
+    nulls form a group of their own).  For each band the days a ticket spends in it form one run, so
     each ticket emits a +1 and a -1 per band and a running sum per band over the
     days gives the counts, without expanding tickets into days.
     """
     spark = tickets.sparkSession
     if end <= start:
-        return spark.createDataFrame([], "day date, band string, open_tickets bigint")
+        key_ddl = "".join(f"{k} string, " for k in by)
+        return spark.createDataFrame([], f"day date, {key_ddl}band string, open_tickets bigint")
     scoped = tickets.where((F.col("project") == F.lit(project)) & F.col("created_at").isNotNull())
     c_us = F.unix_micros(F.col("created_at"))
     r_us = F.unix_micros(F.col("resolved_at"))
@@ -125,12 +127,13 @@ def backlog_aging(
         d0 = local_date(F.timestamp_micros(lo_us - F.lit(1)), zone)
         d1 = local_date(F.timestamp_micros(hi_us - F.lit(1)), zone)
         runs.append(F.struct(F.lit(label).alias("band"), d0.alias("d0"), d1.alias("d1")))
-    spans = scoped.select(F.inline(F.array(*runs))).where(
+    spans = scoped.select(*by, F.inline(F.array(*runs))).where(
         (F.col("d1").isNull() | (F.col("d0") < F.col("d1")))
         & (F.col("d0") < F.lit(end))
         & (F.col("d1").isNull() | (F.col("d1") > F.lit(start)))
     )
     events = spans.select(
+        *by,
         "band",
         F.inline(
             F.array(
@@ -139,16 +142,21 @@ def backlog_aging(
             )
         ),
     ).where(F.col("day").isNotNull() & (F.col("day") < F.lit(end)))
-    deltas = events.groupBy("band", "day").agg(F.sum("delta").alias("delta"))
-    labels = F.array(*[F.lit(b[0]) for b in bands])
-    spine = (
-        spark.range(1)
-        .select(F.explode(labels).alias("band"))
-        .select("band", F.explode(day_sequence(start, end)).alias("day"))
-    )
-    upto = Window.partitionBy("band").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = spine.join(deltas, ["band", "day"], "left").select(
-        "day", "band", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(upto).cast("long").alias("open_tickets")
+    deltas = events.groupBy(*by, "band", "day").agg(F.sum("delta").alias("delta"))
+    # Every group and band needs every day of the range for the running sum: a day
+    # without events carries the previous count.  Groups come from the tickets
+    # that have a run in the range, so the spine is groups x bands x days.
+    groups = spans.select(*by, "band").distinct()
+    spine = groups.select(*by, "band", F.explode(day_sequence(start, end)).alias("day"))
+    keys = [*by, "band"]
+    joined = spine.alias("s").join(
+        deltas.alias("d"),
+        F.expr(" AND ".join([f"s.{k} <=> d.{k}" for k in keys] + ["s.day = d.day"])),
+        "left",
+    ).select(*[F.col(f"s.{k}").alias(k) for k in keys], F.col("s.day").alias("day"), F.col("d.delta").alias("delta"))
+    upto = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = joined.select(
+        "day", *by, "band", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(upto).cast("long").alias("open_tickets")
     )
     return counts.where(F.col("open_tickets") > 0)
 

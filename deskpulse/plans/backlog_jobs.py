@@ -87,6 +87,18 @@ def backlog_aging(spark: SparkSession, landing_dir: str, settings: ReportSetting
     )
 
 
+def backlog_aging_by_channel(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Open tickets at the end of each day of the ledger range by channel (exact, nulls kept) and age band."""
+    return backlog.backlog_aging(
+        inputs.tickets(spark, landing_dir, settings),
+        settings.project,
+        settings.ledger_start,
+        settings.ledger_end,
+        settings.zone,
+        by=["channel"],
+    )
+
+
 # DuckDB SQL cross-checks over the landed tables (default settings).
 LOCAL = "AT TIME ZONE 'America/New_York'"
 
@@ -142,3 +154,15 @@ open_at AS (
 SELECT day, CASE WHEN age_days <= 1 THEN '0-1' WHEN age_days <= 7 THEN '2-7' WHEN age_days <= 30 THEN '8-30' ELSE '31+' END AS band,
        count(*)::BIGINT AS open_tickets
 FROM open_at GROUP BY ALL"""
+
+BACKLOG_AGING_BY_CHANNEL_SQL = f"""WITH {TICKETS_CTE},
+days AS (SELECT d::DATE AS day, timezone('America/New_York', (d + INTERVAL 1 DAY)::TIMESTAMP) AS closing
+         FROM range(DATE '2025-08-18', DATE '2025-09-04', INTERVAL 1 DAY) r(d)),
+open_at AS (
+  SELECT day, channel, floor((epoch_us(closing) - epoch_us(created_at)) / 86400000000)::BIGINT AS age_days
+  FROM days JOIN tickets ON created_at < closing AND (resolved_at IS NULL OR resolved_at >= closing)
+  WHERE project = '10000' AND created_at IS NOT NULL)
+SELECT day, channel,
+       CASE WHEN age_days <= 1 THEN '0-1' WHEN age_days <= 7 THEN '2-7' WHEN age_days <= 30 THEN '8-30' ELSE '31+' END AS band,
+       count(*)::BIGINT AS open_tickets
+FROM open_at GROUP BY ALL"""

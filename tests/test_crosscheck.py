@@ -54,6 +54,7 @@ PAIRS = {
     "backlog_ledger_by_project": (backlog_jobs.backlog_ledger_by_project, backlog_jobs.BACKLOG_LEDGER_BY_PROJECT_SQL),
     "ledger_continuation": (backlog_jobs.ledger_continuation, backlog_jobs.LEDGER_CONTINUATION_SQL),
     "backlog_aging": (backlog_jobs.backlog_aging, backlog_jobs.BACKLOG_AGING_SQL),
+    "backlog_aging_by_channel": (backlog_jobs.backlog_aging_by_channel, backlog_jobs.BACKLOG_AGING_BY_CHANNEL_SQL),
     "scan_contact_metrics": (call_jobs.scan_contact_metrics, call_jobs.SCAN_CONTACT_METRICS_SQL),
     "metric_page_gaps": (call_jobs.metric_page_gaps, call_jobs.METRIC_PAGE_GAPS_SQL),
     "contacts_by_queue_from_metrics": (call_jobs.contacts_by_queue_from_metrics, call_jobs.CONTACTS_BY_QUEUE_FROM_METRICS_SQL),
