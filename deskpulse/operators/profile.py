@@ -90,3 +90,41 @@ def ticket_volume_forecast(
         (F.coalesce(F.col("tickets"), F.lit(0)).cast("double") / F.lit(float(history_weeks))).alias("expected_tickets"),
         F.lit(history_weeks).alias("history_weeks"),
     )
+
+
+def forecast_accuracy(
+    spark: SparkSession,
+    tickets: DataFrame,
+    project: str,
+    cutoff: date,
+    zone: str,
+    history_weeks: int = 8,
+    horizon_days: int = 7,
+) -> DataFrame:
+    """Held-out accuracy of the seasonal-mean forecast, per channel.
+
+    The forecast is made as of ``cutoff`` from the weeks before it and compared
+    with the new tickets actually created on each day of [cutoff, + horizon):
+    one row per channel with the totals, the mean absolute error per day and the
+    error of the total.
+    """
+    predicted = ticket_volume_forecast(spark, tickets, project, cutoff, zone, history_weeks, horizon_days).alias("f")
+    lo, hi = range_bounds(cutoff, cutoff + timedelta(days=horizon_days), zone)
+    actual = (
+        tickets.where((F.col("project") == F.lit(project)) & in_period(F.col("created_at"), lo, hi))
+        .groupBy("channel", local_date(F.col("created_at"), zone).alias("forecast_date"))
+        .agg(F.count(F.lit(1)).alias("actual"))
+        .alias("a")
+    )
+    joined = predicted.join(
+        actual,
+        F.col("f.channel").eqNullSafe(F.col("a.channel")) & (F.col("f.forecast_date") == F.col("a.forecast_date")),
+        "left",
+    ).select("f.channel", "f.expected_tickets", F.coalesce(F.col("a.actual"), F.lit(0)).alias("actual"))
+    return joined.groupBy("channel").agg(
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.sum("actual").cast("long").alias("actual_tickets"),
+        F.sum("expected_tickets").alias("forecast_tickets"),
+        F.avg(F.abs(F.col("expected_tickets") - F.col("actual"))).alias("mean_abs_error"),
+        (F.sum("expected_tickets") - F.sum("actual")).alias("total_error"),
+    )

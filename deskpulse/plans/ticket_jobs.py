@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,6 +145,20 @@ def ticket_volume_forecast(spark: SparkSession, landing_dir: str, settings: Repo
     )
 
 
+def ticket_forecast_accuracy(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """How well the forecast would have done on the last week of the history, per channel."""
+    cutoff = settings.history_end - timedelta(days=settings.forecast_days)
+    return profile.forecast_accuracy(
+        spark,
+        inputs.tickets(spark, landing_dir, settings),
+        settings.project,
+        cutoff,
+        settings.zone,
+        settings.forecast_history_weeks,
+        settings.forecast_days,
+    )
+
+
 # DuckDB SQL cross-checks over the landed tables (default settings).
 
 LOCAL = "AT TIME ZONE 'America/New_York'"

@@ -173,3 +173,29 @@ def test_forecast_matches_a_brute_force(spark, folder):
             same_weekday = sum(d.weekday() == target.weekday() for d in group["day"])
             expected[(None if pd.isna(channel) else channel, target)] = same_weekday / weeks
     assert got == pytest.approx(expected)
+
+
+def test_forecast_accuracy_matches_a_brute_force(spark, folder):
+    got = {r.channel: r for r in ticket_jobs.ticket_forecast_accuracy(spark, folder).collect()}
+    weeks, horizon = S.forecast_history_weeks, S.forecast_days
+    cutoff = S.history_end - pd.Timedelta(days=horizon).to_pytimedelta()
+    start = cutoff - pd.Timedelta(weeks=weeks).to_pytimedelta()
+    tickets = inputs.tickets(spark, folder, S).where(F.col("project") == S.project)
+    days = tickets.select("channel", local_date(F.col("created_at"), S.zone).alias("day")).where("day IS NOT NULL").toPandas()
+    history = days[(days["day"] >= start) & (days["day"] < cutoff)]
+    held_out = days[(days["day"] >= cutoff) & (days["day"] < S.history_end)]
+    for channel, group in history.groupby("channel", dropna=False):
+        key = None if pd.isna(channel) else channel
+        errors, actual_total, forecast_total = [], 0, 0.0
+        for i in range(horizon):
+            target = cutoff + pd.Timedelta(days=i).to_pytimedelta()
+            forecast = sum(d.weekday() == target.weekday() for d in group["day"]) / weeks
+            same = held_out["channel"].isna() if key is None else held_out["channel"] == key
+            actual = int(((held_out["day"] == target) & same).sum())
+            errors.append(abs(forecast - actual))
+            actual_total += actual
+            forecast_total += forecast
+        row = got[key]
+        assert row.days == horizon and row.actual_tickets == actual_total
+        assert row.mean_abs_error == pytest.approx(sum(errors) / horizon)
+        assert row.forecast_tickets == pytest.approx(forecast_total)
