@@ -1,7 +1,8 @@
 """Where jobs keep their tables.
 
-Output tables live under a shared folder that every executor can reach: the
-``deskpulse.output.dir`` setting of the session, else ``<spark.checkpoint.dir>/deskpulse``.
+Output tables live under a folder every executor can reach: the
+``deskpulse.output.dir`` setting of the session, else
+``<spark.checkpoint.dir>/deskpulse``, else ``<spark.sql.warehouse.dir>/deskpulse``.
 """
 
 from __future__ import annotations
@@ -11,18 +12,17 @@ from pyspark.sql import SparkSession
 OUTPUT_SETTING = "deskpulse.output.dir"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str | None:
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError("set spark.checkpoint.dir (a folder shared by the cluster) on the session")
-    return root.rstrip("/")
+    return root.rstrip("/") if root else None
 
 
 def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_SETTING, None)
     if root:
         return root.rstrip("/")
-    return f"{checkpoint_root(spark)}/deskpulse"
+    base = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{base}/deskpulse"
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
