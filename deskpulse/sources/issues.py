@@ -8,6 +8,7 @@ with a reason instead of failing the load.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,10 +56,13 @@ def spread_pages(issue_pages: DataFrame) -> DataFrame:
     """
     if issue_pages.isStreaming:
         return issue_pages
-    cores = issue_pages.sparkSession.sparkContext.defaultParallelism
-    if issue_pages.rdd.getNumPartitions() >= cores:
+    try:
+        cores = issue_pages.sparkSession.sparkContext.defaultParallelism
+        splits = issue_pages.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # Spark Connect sessions expose no partition counts; leave the plan as it is.
         return issue_pages
-    return issue_pages.repartition(cores)
+    return issue_pages if splits >= cores else issue_pages.repartition(cores)
 
 
 def parse_pages(issue_pages: DataFrame, fields: FieldMap = FieldMap()) -> DataFrame:
