@@ -199,3 +199,16 @@ def test_forecast_accuracy_matches_a_brute_force(spark, folder):
         assert row.days == horizon and row.actual_tickets == actual_total
         assert row.mean_abs_error == pytest.approx(sum(errors) / horizon)
         assert row.forecast_tickets == pytest.approx(forecast_total)
+
+
+@pytest.mark.parametrize("setting,value", [("spark.sql.session.timeZone", "Asia/Kolkata"), ("spark.sql.ansi.enabled", "false")])
+def test_results_do_not_depend_on_session_settings(spark, folder, setting, value):
+    jobs = [report_jobs.hourly_volume_daily, backlog_jobs.backlog_ledger_full_span, call_jobs.contacts_by_agent_daily]
+    before = spark.conf.get(setting)
+    baseline = [sorted(tuple(r) for r in job(spark, folder).collect()) for job in jobs]
+    try:
+        spark.conf.set(setting, value)
+        changed = [sorted(tuple(r) for r in job(spark, folder).collect()) for job in jobs]
+    finally:
+        spark.conf.set(setting, before)
+    assert changed == baseline
