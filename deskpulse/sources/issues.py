@@ -77,9 +77,21 @@ def parse_pages(issue_pages: DataFrame, fields: FieldMap = FieldMap()) -> DataFr
     return parsed.withColumn("reason", reason)
 
 
+def _rows_where(parsed: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    """Rows of ``parsed`` meeting a condition on the parsed body, parsing each body once.
+
+    A plain filter on the parsed body would be pushed below the parse (and below
+    the spread of the pages) and run ``from_json`` a second time; generating the
+    kept rows from a conditional one-element array keeps the parse in one place.
+    """
+    kept = F.explode_outer(F.when(condition, F.array(F.struct(*columns))))
+    return parsed.select(kept.alias("row")).where(F.col("row").isNotNull()).select("row.*")
+
+
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Unusable pages with their reason."""
-    return parsed.where(F.col("reason").isNotNull()).select("page_id", "search", "fetched_at", "status_code", "reason")
+    columns = [F.col(c) for c in ("page_id", "search", "fetched_at", "status_code", "reason")]
+    return _rows_where(parsed, F.col("reason").isNotNull(), columns)
 
 
 def issue_page_quarantine(issue_pages: DataFrame) -> DataFrame:
@@ -92,10 +104,14 @@ def _first_name(arr: Column) -> Column:
 
 
 def snapshots(parsed: DataFrame, fields: FieldMap = FieldMap()) -> DataFrame:
-    """One flat snapshot row per issue entry with a key, on every usable page."""
-    entries = parsed.where(F.col("reason").isNull()).select(
-        "page_id", "fetched_at", F.explode("doc.issues").alias("issue")
-    )
+    """One flat snapshot row per issue entry with a key, on every usable page.
+
+    The usable test sits inside the exploded expression, and rows are filtered
+    only after the explode: a filter on the parsed body would be pushed below the
+    parse and run ``from_json`` again (and before the pages are spread).
+    """
+    usable_issues = F.when(F.col("reason").isNull(), F.col("doc.issues"))
+    entries = parsed.select("page_id", "fetched_at", F.explode_outer(usable_issues).alias("issue"))
     f = F.col("issue.fields")
     return entries.where(F.col("issue.key").isNotNull()).select(
         "page_id",
@@ -122,12 +138,10 @@ def short_pages(parsed: DataFrame) -> DataFrame:
     """Usable pages holding fewer issues than the response's own counts imply."""
     doc = F.col("doc")
     counts_known = doc["maxResults"].isNotNull() & doc["total"].isNotNull() & doc["startAt"].isNotNull()
-    expected = F.when(counts_known, F.greatest(F.least(doc["maxResults"], doc["total"] - doc["startAt"]), F.lit(0)))
-    return (
-        parsed.where(F.col("reason").isNull())
-        .select("page_id", "search", "fetched_at", expected.alias("expected"), F.size(doc["issues"]).cast("long").alias("landed"))
-        .where(F.col("expected").isNotNull() & (F.col("landed") < F.col("expected")))
-    )
+    expected = F.greatest(F.least(doc["maxResults"], doc["total"] - doc["startAt"]), F.lit(0))
+    landed = F.size(doc["issues"]).cast("long")
+    columns = [F.col("page_id"), F.col("search"), F.col("fetched_at"), expected.alias("expected"), landed.alias("landed")]
+    return _rows_where(parsed, F.col("reason").isNull() & counts_known & (landed < expected), columns)
 
 
 def short_issue_pages(issue_pages: DataFrame) -> DataFrame:

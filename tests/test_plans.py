@@ -11,6 +11,7 @@ from deskpulse.config import DEFAULT_SETTINGS as S
 from deskpulse.operators import backlog, contacts, scorecard
 from deskpulse.operators.tickets import daily_cohort
 from deskpulse.plans import inputs
+from deskpulse.sources import issues
 
 
 def plan(df) -> str:
@@ -65,3 +66,10 @@ def test_directory_join_happens_after_aggregation(spark, folder):
     join_line = next(i for i, line in enumerate(text.splitlines()) if "Join" in line)
     scan_line = next(i for i, line in enumerate(text.splitlines()) if "Scan parquet" in line)
     assert any("HashAggregate" in line for line in text.splitlines()[join_line:scan_line])
+
+
+def test_issue_bodies_are_parsed_once(spark, folder):
+    parsed = inputs.parsed_issue_pages(spark, folder, S)
+    for df in (issues.snapshots(parsed), issues.quarantine(parsed), issues.short_pages(parsed)):
+        details = plan(df).split("\n\n", 1)[1]
+        assert details.count("from_json(") == 1
