@@ -41,10 +41,11 @@ def start_hourly_contacts(
     delay = F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("queued_at"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        on_time = batch.where(delay <= limit)
-        late = batch.where(delay > limit)
-        write_table(hourly_contacts(on_time), f"{counts_path}/batch_id={batch_id}")
-        write_table(late, f"{late_path}/batch_id={batch_id}")
+        # Two outputs from one micro-batch: keep it so the source and state are not read twice.
+        batch.persist()
+        write_table(hourly_contacts(batch.where(delay <= limit)), f"{counts_path}/batch_id={batch_id}")
+        write_table(batch.where(delay > limit), f"{late_path}/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
