@@ -9,7 +9,7 @@ from deskpulse.config import DEFAULT_SETTINGS, ReportSettings
 from deskpulse.operators import contacts as ops
 from deskpulse.operators.profile import weekly_demand_profile as demand_profile
 from deskpulse.plans import inputs
-from deskpulse.plans.inputs import AGENT_DIRECTORY_CTE, CALLS_CTE, QUEUE_DIRECTORY_CTE, TICKETS_CTE
+from deskpulse.plans.inputs import AGENT_DIRECTORY_CTE, CALLS_CTE, METRIC_ROWS_CTE, QUEUE_DIRECTORY_CTE, TICKETS_CTE
 from deskpulse.plans.publish import job_output, publish_day, publish_days, publish_table
 from deskpulse.sources import calls as call_source
 from deskpulse.sources import directories, metrics
@@ -285,40 +285,26 @@ t AS (SELECT isodow(created_at {LOCAL})::INT AS weekday, hour(created_at {LOCAL}
 SELECT s.weekday, s.hour, coalesce(c.n, 0) / d.n_days AS avg_calls, coalesce(t.n, 0) / d.n_days AS avg_tickets
 FROM slots s JOIN days d USING (weekday) LEFT JOIN c USING (weekday, hour) LEFT JOIN t USING (weekday, hour)"""
 
-_METRIC_ROWS_CTE = """
-metric_landings AS (
-  SELECT DISTINCT start_time, end_time, page_token, next_token,
-         list_transform(metric_results,
-                        lambda r: {'dims': list_sort(map_entries(r.Dimensions)), 'collections': r.Collections}) AS results
-  FROM metric_pages),
-metric_entries AS (SELECT start_time, unnest(results) AS r FROM metric_landings),
-contact_metrics AS (
-  SELECT to_timestamp(start_time) AS interval_start,
-         map_from_entries(r.dims)['QUEUE'] AS queue_id,
-         map_from_entries(r.dims)['AGENT'] AS agent_id,
-         r.collections[1].Value AS contacts_queued
-  FROM metric_entries)"""
-
-SCAN_CONTACT_METRICS_SQL = f"WITH {_METRIC_ROWS_CTE}\nSELECT * FROM contact_metrics"
+SCAN_CONTACT_METRICS_SQL = f"WITH {METRIC_ROWS_CTE}\nSELECT * FROM contact_metrics"
 
 METRIC_PAGE_GAPS_SQL = """SELECT DISTINCT to_timestamp(m.start_time) AS interval_start, m.next_token
 FROM metric_pages m
 WHERE m.next_token IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM metric_pages p WHERE p.start_time = m.start_time AND p.page_token = m.next_token)"""
 
-CONTACTS_BY_QUEUE_FROM_METRICS_SQL = f"""WITH {_METRIC_ROWS_CTE}, {QUEUE_DIRECTORY_CTE}
+CONTACTS_BY_QUEUE_FROM_METRICS_SQL = f"""WITH {METRIC_ROWS_CTE}, {QUEUE_DIRECTORY_CTE}
 SELECT s.queue_name, CAST(trunc(coalesce(sum(m.contacts_queued), 0)) AS BIGINT) AS contacts_queued
 FROM contact_metrics m JOIN standard_queues s USING (queue_id)
 WHERE (interval_start {LOCAL})::DATE = DATE '2025-06-10' AND s.queue_name IS NOT NULL AND s.queue_name NOT IN {_EXCLUDED}
 GROUP BY s.queue_name ORDER BY contacts_queued DESC, queue_name"""
 
-PHONE_BY_HOUR_FROM_METRICS_SQL = f"""WITH {_METRIC_ROWS_CTE}, {QUEUE_DIRECTORY_CTE}
+PHONE_BY_HOUR_FROM_METRICS_SQL = f"""WITH {METRIC_ROWS_CTE}, {QUEUE_DIRECTORY_CTE}
 SELECT hour(interval_start {LOCAL})::INT AS hour, CAST(trunc(coalesce(sum(m.contacts_queued), 0)) AS BIGINT) AS calls
 FROM contact_metrics m JOIN standard_queues s USING (queue_id)
 WHERE (interval_start {LOCAL})::DATE = DATE '2025-06-10' AND (s.queue_name IS NULL OR s.queue_name NOT IN {_EXCLUDED})
 GROUP BY 1"""
 
-RECONCILE_CALLS_WITH_METRICS_SQL = f"""WITH {_HOURLY_CTE}, {_METRIC_ROWS_CTE},
+RECONCILE_CALLS_WITH_METRICS_SQL = f"""WITH {_HOURLY_CTE}, {METRIC_ROWS_CTE},
 from_calls AS (SELECT window_start, queue_id, sum(contacts_queued)::BIGINT AS from_calls FROM hourly
                WHERE queue_id IS NOT NULL GROUP BY ALL),
 from_metrics AS (SELECT interval_start AS window_start, queue_id, coalesce(sum(contacts_queued), 0) AS from_metrics

@@ -20,6 +20,14 @@ from deskpulse.operators import backlog, contacts, scorecard, unresolved, volume
 from deskpulse.operators.tickets import daily_cohort
 from deskpulse.plans import inputs
 from deskpulse.plans.publish import job_output, publish_day, publish_table, table_path
+from deskpulse.plans.backlog_jobs import BACKLOG_LEDGER_SQL
+from deskpulse.plans.call_jobs import CONTACTS_BY_QUEUE_SQL
+from deskpulse.plans.report_jobs import (
+    AGENT_SCORECARD_SQL,
+    HOURLY_VOLUME_SQL,
+    UNRESOLVED_BY_CHANNEL_SQL,
+    UNRESOLVED_DETAILS_SQL,
+)
 from deskpulse.plans.ticket_jobs import load_tickets
 from deskpulse.sources import calls as call_source
 from deskpulse.sources import directories
@@ -98,3 +106,21 @@ def daily_readout_job(
             back = publish_day(report, name, settings.report_day, root)
         written.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count"))
     return reduce(DataFrame.unionByName, written)
+
+
+def _report_count_sql() -> str:
+    reports = {
+        "contacts_by_queue": CONTACTS_BY_QUEUE_SQL,
+        "backlog_ledger": BACKLOG_LEDGER_SQL,
+        "agent_scorecard": AGENT_SCORECARD_SQL,
+        "unresolved_by_channel": UNRESOLVED_BY_CHANNEL_SQL,
+        "unresolved_details": UNRESOLVED_DETAILS_SQL,
+        "hourly_volume": HOURLY_VOLUME_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, count(*)::BIGINT AS row_count FROM ({sql})" for name, sql in reports.items()
+    )
+
+
+# DuckDB SQL: the number of rows of each of the six reports for the report day.
+DAILY_READOUT_JOB_SQL = _report_count_sql()

@@ -13,7 +13,7 @@ from deskpulse.operators import contacts, scorecard, unresolved, volume
 from deskpulse.operators.tickets import daily_cohort as cohort_of_day
 from deskpulse.operators.tickets import range_cohort
 from deskpulse.plans import inputs
-from deskpulse.plans.inputs import CALLS_CTE, QUEUE_DIRECTORY_CTE, TICKETS_CTE
+from deskpulse.plans.inputs import CALLS_CTE, METRIC_ROWS_CTE, QUEUE_DIRECTORY_CTE, TICKETS_CTE
 from deskpulse.plans.publish import job_output, publish_day, publish_days
 
 
@@ -308,3 +308,22 @@ long_form AS (
   SELECT d.report_date, 'Phone', p.hour, p.v FROM days d LEFT JOIN phone_hours p USING (report_date))
 SELECT report_date, channel, {_band_columns("v")}
 FROM long_form GROUP BY report_date, channel"""
+
+# The hour-band matrix with the Phone row from the landed metric pages.
+HOURLY_VOLUME_FROM_METRICS_SQL = f"""WITH {_COHORT_CTE}, {QUEUE_DIRECTORY_CTE}, {METRIC_ROWS_CTE},
+ticket_hours AS (
+  SELECT channel, hour(created_at {LOCAL})::INT AS hour, count(*) AS v FROM cohort
+  WHERE channel IN ('Email', 'Portal', 'Live Chat') GROUP BY ALL),
+phone_hours AS (
+  SELECT hour(interval_start {LOCAL})::INT AS hour, CAST(trunc(coalesce(sum(m.contacts_queued), 0)) AS BIGINT) AS calls
+  FROM contact_metrics m JOIN standard_queues s USING (queue_id)
+  WHERE (interval_start {LOCAL})::DATE = DATE '2025-06-10'
+    AND (s.queue_name IS NULL OR s.queue_name NOT IN ('Training Sandbox', 'Chat Overflow - Offshore', 'Chat Overflow - Onshore'))
+  GROUP BY 1),
+long_form AS (SELECT channel, hour, v FROM ticket_hours UNION ALL SELECT 'Phone', hour, calls FROM phone_hours),
+channels AS (SELECT DISTINCT channel FROM ticket_hours UNION SELECT 'Phone'),
+grid AS (
+  SELECT c.channel, h.hour::INT AS hour, coalesce(sum(l.v), 0)::BIGINT AS volume
+  FROM channels c CROSS JOIN range(24) h(hour) LEFT JOIN long_form l ON l.channel = c.channel AND l.hour = h.hour
+  GROUP BY ALL)
+SELECT channel, {_band_columns("volume")} FROM grid GROUP BY channel ORDER BY channel = 'Phone', channel"""

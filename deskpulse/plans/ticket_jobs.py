@@ -11,7 +11,7 @@ from deskpulse.config import DEFAULT_SETTINGS, ReportSettings
 from deskpulse.operators import approx, profile
 from deskpulse.operators import tickets as ops
 from deskpulse.plans import inputs
-from deskpulse.plans.inputs import SNAPSHOTS_CTE, TICKETS_CTE
+from deskpulse.plans.inputs import CURRENT_TICKETS_SQL, SNAPSHOTS_CTE, TICKETS_CTE
 from deskpulse.plans.publish import job_output, publish_table, table_path
 from deskpulse.sources import issues
 from deskpulse.sources.landing import read_landed
@@ -231,3 +231,40 @@ changes AS (SELECT * FROM ordered WHERE pos = 1 OR status IS DISTINCT FROM from_
 SELECT ticket_key, row_number() OVER (PARTITION BY ticket_key ORDER BY updated_at, fetched_at, page_id)::INT AS seq,
        from_status, status AS to_status, updated_at AS changed_at
 FROM changes"""
+
+# Merging later pages into the table built from earlier ones gives the table built from all pages.
+UPSERT_TICKETS_INCREMENTAL_SQL = CURRENT_TICKETS_SQL
+
+
+def _forecast_sql(cutoff: str, weeks: int = 8, days: int = 7) -> str:
+    return f"""{TICKETS_CTE},
+history AS (
+  SELECT channel, isodow(created_at {LOCAL})::INT AS weekday, count(*) AS tickets FROM tickets
+  WHERE project = '10000'
+    AND (created_at {LOCAL})::DATE >= DATE '{cutoff}' - INTERVAL {weeks * 7} DAY
+    AND (created_at {LOCAL})::DATE < DATE '{cutoff}'
+  GROUP BY ALL),
+horizon AS (
+  SELECT c.channel, d::DATE AS forecast_date, isodow(d)::INT AS weekday
+  FROM (SELECT DISTINCT channel FROM history) c
+  CROSS JOIN range(DATE '{cutoff}', DATE '{cutoff}' + INTERVAL {days} DAY, INTERVAL 1 DAY) r(d)),
+forecast AS (
+  SELECT h.channel, h.forecast_date, h.weekday, coalesce(s.tickets, 0) / {float(weeks)} AS expected_tickets,
+         {weeks} AS history_weeks
+  FROM horizon h LEFT JOIN history s ON h.channel IS NOT DISTINCT FROM s.channel AND h.weekday = s.weekday)"""
+
+
+TICKET_VOLUME_FORECAST_SQL = f"WITH {_forecast_sql('2025-12-01')}\nSELECT * FROM forecast"
+
+TICKET_FORECAST_ACCURACY_SQL = f"""WITH {_forecast_sql('2025-11-24')},
+actual AS (
+  SELECT channel, (created_at {LOCAL})::DATE AS forecast_date, count(*) AS n FROM tickets
+  WHERE project = '10000' AND (created_at {LOCAL})::DATE >= DATE '2025-11-24'
+    AND (created_at {LOCAL})::DATE < DATE '2025-12-01'
+  GROUP BY ALL),
+paired AS (
+  SELECT f.channel, f.expected_tickets, coalesce(a.n, 0) AS actual FROM forecast f
+  LEFT JOIN actual a ON f.channel IS NOT DISTINCT FROM a.channel AND f.forecast_date = a.forecast_date)
+SELECT channel, count(*)::INT AS days, sum(actual)::BIGINT AS actual_tickets, sum(expected_tickets) AS forecast_tickets,
+       avg(abs(expected_tickets - actual)) AS mean_abs_error, sum(expected_tickets) - sum(actual) AS total_error
+FROM paired GROUP BY channel"""

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from deskpulse.plans import backlog_jobs, call_jobs, inputs, report_jobs, ticket_jobs
+from deskpulse.plans import backlog_jobs, call_jobs, daily_readout, inputs, report_jobs, ticket_jobs
 from deskpulse.sources.landing import LANDED_TABLES
 
 PAIRS = {
@@ -66,8 +66,21 @@ PAIRS = {
     "agent_scorecard_daily": (report_jobs.agent_scorecard_daily, report_jobs.AGENT_SCORECARD_DAILY_SQL),
     "unresolved_details_export": (report_jobs.unresolved_details_export, report_jobs.UNRESOLVED_DETAILS_EXPORT_SQL),
     "hourly_volume_daily": (report_jobs.hourly_volume_daily, report_jobs.HOURLY_VOLUME_DAILY_SQL),
+    "hourly_volume_from_metrics": (report_jobs.hourly_volume_from_metrics, report_jobs.HOURLY_VOLUME_FROM_METRICS_SQL),
+    "upsert_tickets_incremental": (ticket_jobs.upsert_tickets_incremental, ticket_jobs.UPSERT_TICKETS_INCREMENTAL_SQL),
+    "ticket_volume_forecast": (ticket_jobs.ticket_volume_forecast, ticket_jobs.TICKET_VOLUME_FORECAST_SQL),
+    "ticket_forecast_accuracy": (ticket_jobs.ticket_forecast_accuracy, ticket_jobs.TICKET_FORECAST_ACCURACY_SQL),
+    "daily_readout_job": (daily_readout.daily_readout_job, daily_readout.DAILY_READOUT_JOB_SQL),
+}
+ORDERED = {
+    "agent_scorecard",
+    "unresolved_by_channel",
+    "hourly_volume",
+    "hourly_volume_from_metrics",
+    "contacts_by_queue",
+    "backlog_ledger",
+    "ledger_continuation",
 }
-ORDERED = {"agent_scorecard", "unresolved_by_channel", "hourly_volume", "contacts_by_queue", "backlog_ledger", "ledger_continuation"}
 
 
 def _norm(v):
