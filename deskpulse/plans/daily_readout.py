@@ -28,7 +28,7 @@ from deskpulse.plans.report_jobs import (
     UNRESOLVED_BY_CHANNEL_SQL,
     UNRESOLVED_DETAILS_SQL,
 )
-from deskpulse.plans.ticket_jobs import load_tickets
+from deskpulse.plans.ticket_jobs import refresh_tickets
 from deskpulse.sources import calls as call_source
 from deskpulse.sources import directories
 from deskpulse.sources.issues import TICKET_COLUMNS
@@ -49,15 +49,16 @@ def land_sources(spark: SparkSession, landing_dir: str, settings: ReportSettings
 
     Only the calls whose hour window starts on the report day are landed (as that
     day's partition of the call table), so a daily run reads and writes one day
-    of the call feed, not its whole history.  The ticket table needs every
-    snapshot, because the ledger and the current statuses depend on all of them.
+    of the call feed, not its whole history.  The ticket table reflects every
+    snapshot (the ledger and the current statuses depend on all of them), but is
+    refreshed from the previous day's version with the pages fetched since.
     """
     queues = publish_table(inputs.queue_directory(spark, landing_dir), "queue_directory", out_dir)
     agents = publish_table(inputs.agent_directory(spark, landing_dir), "agent_directory", out_dir)
     lo, hi = day_bounds(settings.report_day, settings.zone)
     day_calls = call_source.ingest_queued_calls(contacts.calls_in_range(inputs.calls(spark, landing_dir), lo, hi))
     calls = publish_day(day_calls, "calls", settings.report_day, out_dir)
-    tickets = load_tickets(spark, read_landed(spark, landing_dir, "issue_pages"), settings, out_dir)
+    tickets = refresh_tickets(spark, read_landed(spark, landing_dir, "issue_pages"), settings, settings.report_day, out_dir)
     return {"queues": queues, "agents": agents, "calls": calls, "tickets": tickets.select(*TICKET_COLUMNS)}
 
 
