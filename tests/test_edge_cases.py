@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.operators import backlog, contacts, volume
@@ -92,3 +93,44 @@ def test_mixed_offsets_land_in_the_report_zone(spark):
     cohort = daily_cohort(tickets, "10000", date(2023, 8, 20), ZONE)
     hours = volume.tickets_by_channel_hour(cohort, ["Email"], ZONE).collect()
     assert [(r.hour, r.tickets) for r in hours] == [(9, 3)]
+
+
+def _aging_brute_force(rows, start, days):
+    from zoneinfo import ZoneInfo
+
+    counts = {}
+    for _, _, _, created, _, resolved, *_ in rows:
+        if created is None:
+            continue
+        for i in range(days):
+            day = start + timedelta(days=i)
+            # Compare and subtract in UTC: aware datetimes sharing a tzinfo compare by wall clock.
+            closing = datetime.combine(day + timedelta(days=1), datetime.min.time(), ZoneInfo(ZONE)).astimezone(timezone.utc)
+            if created < closing and (resolved is None or resolved >= closing):
+                age = (closing - created) // timedelta(days=1)
+                band = "0-1" if age <= 1 else "2-7" if age <= 7 else "8-30" if age <= 30 else "31+"
+                counts[(day, band)] = counts.get((day, band), 0) + 1
+    return counts
+
+
+@pytest.mark.parametrize("seed", [7, 11, 23])
+def test_backlog_aging_matches_a_day_by_day_count(spark, seed):
+    import random
+    from zoneinfo import ZoneInfo
+
+    rng = random.Random(seed)
+    start, days = date(2023, 10, 28), 12  # spans the end of daylight saving time
+    midnights = [datetime.combine(start + timedelta(days=i), datetime.min.time(), ZoneInfo(ZONE)) for i in range(-40, days + 2)]
+
+    def instant():
+        base = rng.choice(midnights).astimezone(timezone.utc)
+        return base + rng.choice([timedelta(0), timedelta(microseconds=1), -timedelta(microseconds=1), timedelta(hours=rng.randint(0, 23))])
+
+    rows = []
+    for i in range(120):
+        created = instant()
+        resolved = None if rng.random() < 0.4 else instant()  # some resolve before they were created
+        rows.append(ticket(f"T-{i}", created, resolved))
+    tickets = spark.createDataFrame(rows, TICKETS_DDL)
+    got = {(r.day, r.band): r.open_tickets for r in backlog.backlog_aging(tickets, "10000", start, start + timedelta(days=days), ZONE).collect()}
+    assert got == _aging_brute_force(rows, start, days)
