@@ -75,3 +75,47 @@ def test_report_export_round_trip(spark, out_dir):
             spark.read.option("header", "true").schema(df.schema).csv(path)
         )
         assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+ISSUE_PAGES_DDL = "page_id bigint, search string, start_at int, fetched_at timestamp, status_code int, body string"
+
+
+def made_up_page(page_id, fetched_at, snapshots):
+    """A made-up search response holding the given (key, created, updated, resolved, status) snapshots."""
+    import json
+
+    issues = [
+        {
+            "key": key,
+            "fields": {
+                "project": {"id": "10000"},
+                "created": created,
+                "updated": updated,
+                "resolutiondate": resolved,
+                "status": {"name": status},
+            },
+        }
+        for key, created, updated, resolved, status in snapshots
+    ]
+    body = json.dumps({"startAt": 0, "maxResults": 100, "total": len(issues), "issues": issues})
+    return (page_id, "made-up search", 0, fetched_at, 200, body)
+
+
+def test_daily_flow_moves_counts_when_a_resolution_changes(spark, out_dir):
+    from deskpulse.streaming import tickets as ticket_streams
+
+    created = "2025-06-10T09:00:00.000-0400"
+    first = [made_up_page(1, T0, [("T-1", created, "2025-06-10T10:00:00.000-0400", "2025-06-10T10:00:00.000-0400", "Resolved")])]
+    # Reopened without a resolution, then resolved two days later; the reopen snapshot arrives last.
+    second = [
+        made_up_page(3, T0 + timedelta(days=3), [("T-1", created, "2025-06-12T08:00:00.000-0400", "2025-06-12T08:00:00.000-0400", "Resolved")]),
+        made_up_page(2, T0 + timedelta(days=4), [("T-1", created, "2025-06-11T08:00:00.000-0400", None, "Reopened")]),
+    ]
+    src = f"{out_dir}/source"
+    for batch in (first, second):
+        for page in batch:
+            spark.createDataFrame([page], ISSUE_PAGES_DDL).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(ISSUE_PAGES_DDL).option("maxFilesPerTrigger", 1).parquet(src)
+        ticket_streams.start_daily_flow(stream, f"{out_dir}/changes", f"{out_dir}/checkpoint", "America/New_York").awaitTermination()
+    flow = {(r.day.isoformat(), r.created, r.resolved) for r in ticket_streams.daily_flow_table(spark, f"{out_dir}/changes").collect()}
+    assert flow == {("2025-06-10", 1, 0), ("2025-06-12", 0, 1)}
