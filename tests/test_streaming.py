@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 from deskpulse.operators.contacts import hourly_contacts
@@ -119,3 +120,20 @@ def test_daily_flow_moves_counts_when_a_resolution_changes(spark, out_dir):
         ticket_streams.start_daily_flow(stream, f"{out_dir}/changes", f"{out_dir}/checkpoint", "America/New_York").awaitTermination()
     flow = {(r.day.isoformat(), r.created, r.resolved) for r in ticket_streams.daily_flow_table(spark, f"{out_dir}/changes").collect()}
     assert flow == {("2025-06-10", 1, 0), ("2025-06-12", 0, 1)}
+
+
+def test_json_lines_landing_reads_like_parquet(spark, data_root, out_dir):
+    from deskpulse.plans import call_jobs, ticket_jobs
+    from deskpulse.sources.landing import FORMAT_SETTING, LANDED_TABLES
+
+    parquet_dir, json_dir = f"{data_root}/odd", f"{out_dir}/json_landing"
+    for name in LANDED_TABLES:
+        spark.read.parquet(f"{parquet_dir}/{name}.parquet").write.json(f"{json_dir}/{name}.json")
+    jobs = [ticket_jobs.current_tickets, call_jobs.contacts_by_queue, call_jobs.scan_contact_metrics, call_jobs.scan_agent_directory]
+    expected = [Counter(tuple(r) for r in job(spark, parquet_dir).collect()) for job in jobs]
+    spark.conf.set(FORMAT_SETTING, "json")
+    try:
+        got = [Counter(tuple(r) for r in job(spark, json_dir).collect()) for job in jobs]
+    finally:
+        spark.conf.unset(FORMAT_SETTING)
+    assert got == expected
