@@ -62,6 +62,13 @@ def agent_scorecard_daily(
     return publish_days(card, "agent_scorecard", settings.backfill_start, settings.backfill_end, out_dir)
 
 
+def agent_scorecard_weekly(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The scorecard per assignee and week (starting Monday) of local creation dates in the backfill range."""
+    cohort = _backfill_cohort(spark, landing_dir, settings)
+    weekly = cohort.withColumn("week_start", F.date_sub(F.col("report_date"), F.weekday(F.col("report_date"))))
+    return _scorecard(weekly, settings, ["week_start", "assignee"], ordered=False)
+
+
 def unresolved_by_channel(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
@@ -327,3 +334,22 @@ grid AS (
   FROM channels c CROSS JOIN range(24) h(hour) LEFT JOIN long_form l ON l.channel = c.channel AND l.hour = h.hour
   GROUP BY ALL)
 SELECT channel, {_band_columns("volume")} FROM grid GROUP BY channel ORDER BY channel = 'Phone', channel"""
+
+AGENT_SCORECARD_WEEKLY_SQL = f"""WITH {TICKETS_CTE},
+cohort AS (SELECT *, date_trunc('week', (created_at {LOCAL})::DATE)::DATE AS week_start FROM tickets
+           WHERE project = '10000' AND (created_at {LOCAL})::DATE >= DATE '2025-03-01'
+             AND (created_at {LOCAL})::DATE < DATE '2025-12-01'),
+agg AS (
+  SELECT week_start, assignee, count(ticket_key) AS tickets_created,
+         count(ticket_key) FILTER (WHERE status = 'Resolved') AS tickets_closed,
+         avg((epoch_us(resolved_at) - epoch_us(created_at)) / 3.6e9)
+           FILTER (WHERE status = 'Resolved' AND resolved_at IS NOT NULL) AS mean_ttr
+  FROM cohort WHERE assignee IS NOT NULL GROUP BY ALL),
+scored AS (
+  SELECT week_start, assignee, tickets_created::BIGINT AS tickets_created, tickets_closed::BIGINT AS tickets_closed,
+         round_even(mean_ttr * 100, 0) / 100 AS avg_ttr_hours,
+         round_even((tickets_closed::DOUBLE / tickets_created) * 100 * 100, 0) / 100 AS close_ratio_pct
+  FROM agg)
+SELECT *, CAST(close_ratio_pct AS VARCHAR) || '%' AS close_ratio_text,
+       CASE WHEN close_ratio_pct >= 90 THEN 'green' WHEN close_ratio_pct >= 75 THEN 'amber' ELSE 'red' END AS band
+FROM scored"""

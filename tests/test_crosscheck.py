@@ -64,6 +64,7 @@ PAIRS = {
     "scan_issue_pages": (ticket_jobs.scan_issue_pages, ticket_jobs.SCAN_ISSUE_PAGES_SQL),
     "status_timeline": (ticket_jobs.status_timeline, ticket_jobs.STATUS_TIMELINE_SQL),
     "agent_scorecard_daily": (report_jobs.agent_scorecard_daily, report_jobs.AGENT_SCORECARD_DAILY_SQL),
+    "agent_scorecard_weekly": (report_jobs.agent_scorecard_weekly, report_jobs.AGENT_SCORECARD_WEEKLY_SQL),
     "unresolved_details_export": (report_jobs.unresolved_details_export, report_jobs.UNRESOLVED_DETAILS_EXPORT_SQL),
     "hourly_volume_daily": (report_jobs.hourly_volume_daily, report_jobs.HOURLY_VOLUME_DAILY_SQL),
     "hourly_volume_from_metrics": (report_jobs.hourly_volume_from_metrics, report_jobs.HOURLY_VOLUME_FROM_METRICS_SQL),
