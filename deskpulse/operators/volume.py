@@ -1,8 +1,8 @@
 """Hourly demand: tickets by channel and local hour, calls as the Phone row.
 
 The long form (channel, hour, volume) is the working shape.  The report matrix
-folds hours 0-6 and 19-23 into two bands, leaving 14 columns, and pivots with
-the band labels given up front, so no discovery job runs.
+folds hours 0-6 and 19-23 into two bands, leaving 14 columns, one conditional
+sum per band label given up front, so no discovery job runs.
 """
 
 from __future__ import annotations
@@ -68,12 +68,16 @@ def channel_hour_grid(ticket_hours: DataFrame, phone_hours: DataFrame, phone: st
 
 
 def fold_and_pivot(long: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Long (channel, hour, volume) to the 14-band matrix, zeros where nothing happened."""
-    banded = long.withColumn("band", hour_band(F.col("hour")))
-    wide = banded.groupBy(*by, "channel").pivot("band", list(BAND_COLUMNS)).agg(F.sum("volume"))
-    return wide.select(
-        *by, "channel", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in BAND_COLUMNS]
-    )
+    """Long (channel, hour, volume) to the 14-band matrix, zeros where nothing happened.
+
+    One conditional aggregation per band column: a single (map-side combined)
+    aggregation, where ``groupBy().pivot()`` would run two.
+    """
+    band = hour_band(F.col("hour"))
+    cells = [
+        F.coalesce(F.sum(F.when(band == F.lit(c), F.col("volume"))), F.lit(0)).cast("long").alias(c) for c in BAND_COLUMNS
+    ]
+    return long.groupBy(*by, "channel").agg(*cells)
 
 
 def channel_order(phone: str = "Phone") -> list[Column]:
