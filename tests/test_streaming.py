@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+import pytest
+
 from deskpulse.operators.contacts import hourly_contacts
 from deskpulse.sources.sinks import read_table, write_report
 from deskpulse.streaming import calls as call_streams
@@ -33,13 +35,14 @@ def run_two_parts(spark, parts, start):
         query.awaitTermination()
 
 
-def test_call_ingest_drops_copies_across_a_restart(spark, out_dir):
+@pytest.mark.parametrize("horizon", [None, 24 * 30])
+def test_call_ingest_drops_copies_across_a_restart(spark, out_dir, horizon):
     first = made_up_calls(0, 20)
     second = made_up_calls(20, 10) + first[:5]  # copies land again after the restart
     run_two_parts(
         spark,
         {"root": out_dir, "batches": [[first[:10], first[10:]], [second]]},
-        lambda s: call_streams.start_call_ingest(s, f"{out_dir}/calls", f"{out_dir}/checkpoint"),
+        lambda s: call_streams.start_call_ingest(s, f"{out_dir}/calls", f"{out_dir}/checkpoint", dedup_horizon_hours=horizon),
     )
     table = spark.read.schema(call_streams.CALL_SCHEMA).parquet(f"{out_dir}/calls")
     ids = [r.contact_id for r in table.collect()]
