@@ -106,19 +106,18 @@ def current_tickets(
 
 
 def upsert_tickets(
-    spark: SparkSession, table: DataFrame, new_pages: DataFrame, settings: ReportSettings, name: str, out_dir: str | None = None
+    table: DataFrame, new_pages: DataFrame, settings: ReportSettings, quarantine_name: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge newly fetched pages into a stored ticket table (with rank columns).
+    """Merge newly fetched pages into a ticket table (with rank columns); returns the merged table.
 
     A key's row is replaced only by a higher-ranked snapshot; new keys are
-    inserted and no key is deleted.  The merged table is written as a new version
-    and then becomes the table, so rerunning the same pages changes nothing.
+    inserted and no key is deleted, and merging pages already merged changes
+    nothing.  Unusable pages among the new ones are written to ``quarantine_name``.
     """
     parsed = issues.parse_pages(new_pages, settings.fields)
-    publish_table(issues.quarantine(parsed), f"{name}_quarantine", out_dir)
+    publish_table(issues.quarantine(parsed), quarantine_name, out_dir)
     fresh = ops.latest_snapshots(issues.snapshots(parsed, settings.fields))
-    merged = ops.latest_snapshots(table.unionByName(fresh))
-    return merged
+    return ops.latest_snapshots(table.unionByName(fresh))
 
 
 def upsert_tickets_incremental(
@@ -134,7 +133,8 @@ def upsert_tickets_incremental(
     base = ops.latest_snapshots(issues.snapshots(parsed, settings.fields))
     write_table(base, base_path)
     stored = read_table(spark, base_path, schema=base.schema)
-    merged = upsert_tickets(spark, stored, pages.where(F.col("fetched_at") >= cutoff), settings, "incremental_upsert", out_dir)
+    later = pages.where(F.col("fetched_at") >= cutoff)
+    merged = upsert_tickets(stored, later, settings, "incremental_upsert_quarantine", out_dir)
     return publish_table(merged, "incremental_tickets", out_dir).select(*issues.TICKET_COLUMNS)
 
 
