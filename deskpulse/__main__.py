@@ -32,6 +32,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and print its rows or its row count."""
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="deskpulse", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(jobs))

@@ -28,10 +28,12 @@ def percent_text(pct: Column) -> Column:
 
 
 def percent_value(text: Column) -> Column:
+    """The number in a percent text such as ``66.67%``; null when it is not a number."""
     return F.btrim(text, F.lit("%")).try_cast("double")
 
 
 def ratio_band(pct: Column, green_from: float, amber_from: float) -> Column:
+    """Colour band of a close ratio: green from ``green_from``, amber from ``amber_from``, else red."""
     return (
         F.when(pct >= F.lit(green_from), F.lit("green"))
         .when(pct >= F.lit(amber_from), F.lit("amber"))

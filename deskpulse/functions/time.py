@@ -43,10 +43,12 @@ def in_period(ts: Column, lo: datetime, hi: datetime) -> Column:
 
 
 def hour_floor(instant: datetime) -> datetime:
+    """The instant truncated to its hour."""
     return instant.replace(minute=0, second=0, microsecond=0)
 
 
 def hour_ceil(instant: datetime) -> datetime:
+    """The first whole hour at or after the instant."""
     floor = hour_floor(instant)
     return floor if floor == instant else floor + timedelta(hours=1)
 
@@ -85,6 +87,7 @@ def hour_start(ts: Column) -> Column:
 
 
 def epoch_seconds_to_instant(seconds: Column) -> Column:
+    """Epoch seconds as an instant."""
     return F.timestamp_seconds(seconds)
 
 
@@ -123,6 +126,7 @@ def hour_label(hour: Column) -> Column:
 
 
 def python_hour_label(hour: int) -> str:
+    """Label of an hour of day (0 -> 12am, 13 -> 1pm), for building column names."""
     twelve = hour % 12 or 12
     return f"{twelve}{'am' if hour < 12 else 'pm'}"
 

@@ -88,6 +88,7 @@ def backlog_ledger(
 
 
 def backlog_ledger_by_project(tickets: DataFrame, start: date, end: date, zone: str, opening: int = 0) -> DataFrame:
+    """The ledger of every non-null project, each with its own running balance from ``opening``."""
     flow = daily_ticket_flow(tickets, start, end, zone, by_project=True)
     return running_balance(flow, opening, by=["project"])
 

@@ -54,6 +54,7 @@ def calls_in_range(calls: DataFrame, lo, hi) -> DataFrame:
 
 
 def report_day_hourly_contacts(calls: DataFrame, day: date, zone: str) -> DataFrame:
+    """Hourly contacts whose window starts on the local report day."""
     lo, hi = day_bounds(day, zone)
     return hourly_contacts(calls_in_range(calls, lo, hi))
 
@@ -168,6 +169,7 @@ def phone_by_day_hour(
 
 
 def metrics_in_day(metrics: DataFrame, day: date, zone: str) -> DataFrame:
+    """Metric rows whose interval starts on the local report day."""
     lo, hi = day_bounds(day, zone)
     return metrics.where(in_period(F.col("interval_start"), lo, hi))
 

@@ -22,6 +22,7 @@ PAYLOAD_COLUMNS = tuple(c for c in TICKET_COLUMNS if c != "ticket_key")
 
 
 def snapshot_rank() -> Column:
+    """The ranking of snapshots: updated_at (null lowest), then fetched_at, then page_id."""
     return F.struct(*[F.col(c) for c in RANK_COLUMNS])
 
 
@@ -76,10 +77,12 @@ def range_cohort(tickets: DataFrame, project: str | None, start: date, end: date
 
 
 def ticket_ttr(tickets: DataFrame, resolved_status: str = "Resolved") -> DataFrame:
+    """Resolution hours of every ticket and whether its status counts as resolved."""
     return tickets.select("ticket_key", ttr_hours().alias("ttr_hours"), is_resolved(resolved_status).alias("is_resolved"))
 
 
 def ticket_local_times(tickets: DataFrame, zone: str) -> DataFrame:
+    """Local date and hour of each ticket's creation and resolution."""
     return tickets.select(
         "ticket_key",
         local_date(F.col("created_at"), zone).alias("created_date"),

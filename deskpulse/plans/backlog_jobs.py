@@ -18,6 +18,7 @@ def _ledger_name(settings: ReportSettings, start, end) -> str:
 
 
 def daily_ticket_flow(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Tickets created and resolved per local day of the ledger range, quiet days as zeros."""
     return backlog.daily_ticket_flow(
         inputs.tickets(spark, landing_dir, settings),
         settings.ledger_start,
@@ -46,12 +47,14 @@ def backlog_ledger(
 
 
 def backlog_ledger_by_project(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The ledger of the readout range for every project at once, each opened at zero."""
     return backlog.backlog_ledger_by_project(
         inputs.tickets(spark, landing_dir, settings), settings.ledger_start, settings.ledger_end, settings.zone, 0
     )
 
 
 def backlog_ledger_full_span(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The ledger over the whole landed history, every day included."""
     return backlog.backlog_ledger(
         inputs.tickets(spark, landing_dir, settings),
         settings.project,
@@ -82,6 +85,7 @@ def ledger_continuation(
 
 
 def backlog_aging(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Open tickets at the end of each day of the ledger range by age band."""
     return backlog.backlog_aging(
         inputs.tickets(spark, landing_dir, settings), settings.project, settings.ledger_start, settings.ledger_end, settings.zone
     )

@@ -23,15 +23,18 @@ def scan_queue_directory(spark: SparkSession, landing_dir: str, out_dir: str | N
 
 
 def standard_queues(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Queues of the reported types (STANDARD), with their listed names."""
     return inputs.reported_queues(spark, landing_dir, settings)
 
 
 def scan_agent_directory(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per agent id with its username, written as the agent directory table."""
     out_dir = job_output(spark, landing_dir, out_dir)
     return publish_table(inputs.agent_directory(spark, landing_dir), "agent_directory", out_dir)
 
 
 def validate_queue_directory(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Queue names shared by several reported queue ids, which the reports merge into one row."""
     return directories.shared_queue_names(inputs.reported_queues(spark, landing_dir, settings))
 
 
@@ -42,6 +45,7 @@ def scan_contact_metrics(spark: SparkSession, landing_dir: str, out_dir: str | N
 
 
 def metric_page_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Metric requests whose continuation page never landed, so their hour is incomplete."""
     return metrics.metric_page_gaps(read_landed(spark, landing_dir, "metric_pages"))
 
 
@@ -52,6 +56,7 @@ def ingest_queued_calls(spark: SparkSession, landing_dir: str, out_dir: str | No
 
 
 def duplicate_call_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Contacts delivered more than once by the call feed, for monitoring it."""
     return call_source.duplicate_call_deliveries(inputs.calls(spark, landing_dir))
 
 
@@ -62,11 +67,13 @@ def hourly_contacts(spark: SparkSession, landing_dir: str, out_dir: str | None =
 
 
 def contacts_in_standard_queues(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Hourly contacts of the report day in the reported queues."""
     hourly = ops.report_day_hourly_contacts(inputs.calls(spark, landing_dir), settings.report_day, settings.zone)
     return ops.in_queues(hourly, inputs.reported_queues(spark, landing_dir, settings))
 
 
 def enriched_contacts(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Hourly contacts of the report day with username and queue name, excluded queues removed."""
     hourly = ops.report_day_hourly_contacts(inputs.calls(spark, landing_dir), settings.report_day, settings.zone)
     return ops.enriched_contacts(
         hourly,
@@ -94,6 +101,7 @@ def contacts_by_queue(
 
 
 def phone_by_hour(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Calls of the report day per local hour: the Phone row of the hourly matrix."""
     return ops.phone_by_hour(
         inputs.calls(spark, landing_dir),
         inputs.reported_queues(spark, landing_dir, settings),
@@ -104,6 +112,7 @@ def phone_by_hour(spark: SparkSession, landing_dir: str, settings: ReportSetting
 
 
 def contacts_by_queue_from_metrics(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Queue totals of the report day from the landed metric pages."""
     return ops.contacts_by_queue_from_metrics(
         inputs.contact_metrics(spark, landing_dir),
         inputs.reported_queues(spark, landing_dir, settings),
@@ -114,6 +123,7 @@ def contacts_by_queue_from_metrics(spark: SparkSession, landing_dir: str, settin
 
 
 def phone_by_hour_from_metrics(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The Phone row by local hour from the landed metric pages."""
     return ops.phone_by_hour_from_metrics(
         inputs.contact_metrics(spark, landing_dir),
         inputs.reported_queues(spark, landing_dir, settings),
@@ -124,6 +134,7 @@ def phone_by_hour_from_metrics(spark: SparkSession, landing_dir: str, settings:
 
 
 def reconcile_calls_with_metrics(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Hours and queues where call records and landed metric values disagree."""
     return ops.reconcile_calls_with_metrics(
         ops.hourly_contacts(inputs.calls(spark, landing_dir)), inputs.contact_metrics(spark, landing_dir)
     )
@@ -155,34 +166,41 @@ def contacts_by_queue_daily(
 
 
 def busiest_queues_daily(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The three busiest queue names of each local day of the backfill range."""
     return ops.busiest_queues(_queue_totals_daily(spark, landing_dir, settings), top=3)
 
 
 def validate_call_references(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Calls whose queue is null or unlisted, or whose agent is unlisted."""
     return ops.validate_call_references(
         inputs.calls(spark, landing_dir), inputs.queue_directory(spark, landing_dir), inputs.agent_directory(spark, landing_dir)
     )
 
 
 def late_call_report(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Calls landing more than 1 and 48 hours late per local day, to size lateness limits."""
     return ops.late_call_report(inputs.calls(spark, landing_dir), settings.zone)
 
 
 def contacts_by_agent_daily(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Calls taken per agent and local day, with the agent's username."""
     return ops.contacts_by_agent_daily(inputs.calls(spark, landing_dir), inputs.agent_directory(spark, landing_dir), settings.zone)
 
 
 def approx_agents_per_queue(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Exact calls and an estimate of distinct answering agents per queue and local day."""
     return ops.approx_agents_per_queue(inputs.calls(spark, landing_dir), settings.zone)
 
 
 def call_volume_anomalies(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Queue hours whose calls exceed mean + 3 standard deviations of their weekday and hour."""
     return ops.call_volume_anomalies(
         spark, inputs.calls(spark, landing_dir), settings.backfill_start, settings.backfill_end, settings.zone
     )
 
 
 def weekly_demand_profile(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Average calls and new tickets per local weekday and hour, a staffing profile."""
     return demand_profile(
         spark,
         inputs.calls(spark, landing_dir),

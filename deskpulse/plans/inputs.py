@@ -11,6 +11,7 @@ from deskpulse.operators.tickets import current_tickets
 
 
 def queue_directory(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The queue directory: one row per queue id of every type."""
     return directories.scan_queue_directory(read_landed(spark, landing_dir, "queue_pages"))
 
 
@@ -20,6 +21,7 @@ def reported_queues(spark: SparkSession, landing_dir: str, settings: ReportSetti
 
 
 def agent_directory(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The agent directory: one row per agent id."""
     return directories.scan_agent_directory(read_landed(spark, landing_dir, "user_pages"))
 
 
@@ -29,14 +31,17 @@ def calls(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def contact_metrics(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed metric pages, each read once, as one row per metric result."""
     return metrics.scan_contact_metrics(read_landed(spark, landing_dir, "metric_pages"))
 
 
 def parsed_issue_pages(spark: SparkSession, landing_dir: str, settings: ReportSettings) -> DataFrame:
+    """Issue pages with their parsed body and the reason a page is unusable."""
     return issues.parse_pages(read_landed(spark, landing_dir, "issue_pages"), settings.fields)
 
 
 def snapshots(spark: SparkSession, landing_dir: str, settings: ReportSettings) -> DataFrame:
+    """One snapshot row per issue entry of every usable page."""
     return issues.snapshots(parsed_issue_pages(spark, landing_dir, settings), settings.fields)
 
 

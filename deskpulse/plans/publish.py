@@ -35,6 +35,7 @@ def job_output(spark: SparkSession, landing_dir: str, out_dir: str | None) -> st
 
 
 def table_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """Folder of the table ``name`` under ``out_dir`` (or the session's output folder)."""
     return f"{out_dir.rstrip('/')}/{name}" if out_dir else output_path(spark, name)
 
 
@@ -49,6 +50,7 @@ def publish_table(df: DataFrame, name: str, out_dir: str | None = None, order: S
 
 
 def partition_path(table: str, day: date) -> str:
+    """Folder of one report date of a table."""
     return f"{table}/report_date={day.isoformat()}"
 
 

@@ -48,6 +48,7 @@ def agent_scorecard(
 
 
 def agent_scorecard_by_project(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The report day's scorecard for every project at once, by project and assignee."""
     tickets = inputs.tickets(spark, landing_dir, settings)
     cohort = range_cohort(tickets, None, settings.report_day, settings.report_day + timedelta(days=1), settings.zone)
     return _scorecard(cohort, settings, ["project", "assignee"], ordered=False)
@@ -72,6 +73,7 @@ def agent_scorecard_weekly(spark: SparkSession, landing_dir: str, settings: Repo
 def unresolved_by_channel(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
+    """The report day's unresolved new tickets per channel, written for the day."""
     out_dir = job_output(spark, landing_dir, out_dir)
     table = unresolved.unresolved_by_channel(_cohort(spark, landing_dir, settings), settings.resolved_status, ordered=False)
     return publish_day(
@@ -80,6 +82,7 @@ def unresolved_by_channel(
 
 
 def unresolved_by_channel_daily(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Unresolved new tickets per channel for every local day of the backfill range."""
     return unresolved.unresolved_by_channel(
         _backfill_cohort(spark, landing_dir, settings), settings.resolved_status, by=("report_date",), ordered=False
     )
@@ -107,6 +110,7 @@ def unresolved_details_export(
 
 
 def tickets_by_channel_hour(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The report day's new Email, Portal and Live Chat tickets per local creation hour."""
     return volume.tickets_by_channel_hour(_cohort(spark, landing_dir, settings), settings.ticket_channels, settings.zone)
 
 
@@ -131,6 +135,7 @@ def _phone_hours_from_metrics(spark: SparkSession, landing_dir: str, settings: R
 
 
 def channel_hour_grid(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Long-form demand grid: ticket channels present plus Phone, all 24 hours, zero-filled."""
     return volume.channel_hour_grid(
         tickets_by_channel_hour(spark, landing_dir, settings), _phone_hours(spark, landing_dir, settings), settings.phone_channel
     )

@@ -34,6 +34,7 @@ def issue_page_quarantine(
 
 
 def short_issue_pages(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Usable pages holding fewer issues than the response said, a sign of lost tickets."""
     return issues.short_pages(inputs.parsed_issue_pages(spark, landing_dir, settings))
 
 
@@ -139,45 +140,55 @@ def upsert_tickets_incremental(
 
 
 def daily_cohort(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The project's tickets created on the report day: the base of the daily ticket reports."""
     return ops.daily_cohort(inputs.tickets(spark, landing_dir, settings), settings.project, settings.report_day, settings.zone)
 
 
 def ticket_ttr(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Resolution hours of every current ticket and whether it counts as resolved."""
     return ops.ticket_ttr(inputs.tickets(spark, landing_dir, settings), settings.resolved_status)
 
 
 def ticket_local_times(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Local creation and resolution date and hour of every current ticket."""
     return ops.ticket_local_times(inputs.tickets(spark, landing_dir, settings), settings.zone)
 
 
 def validate_tickets(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Current tickets breaking basic rules, one row per ticket and rule."""
     return ops.validate_tickets(inputs.tickets(spark, landing_dir, settings), settings.resolved_status)
 
 
 def reopened_tickets(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Tickets resolved in an earlier snapshot but not in their current one."""
     snaps = inputs.snapshots(spark, landing_dir, settings)
     return ops.reopened_tickets(snaps, ops.current_tickets(snaps), settings.resolved_status)
 
 
 def status_timeline(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each ticket's observed status changes in snapshot order."""
     return ops.status_timeline(inputs.snapshots(spark, landing_dir, settings))
 
 
 def created_per_day_by_channel(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """New tickets per local day, project and channel over the whole history."""
     return ops.created_per_day_by_channel(inputs.tickets(spark, landing_dir, settings), settings.zone)
 
 
 def resolved_per_day(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Tickets resolved per local day and project, whatever their status."""
     return ops.resolved_per_day(inputs.tickets(spark, landing_dir, settings), settings.zone)
 
 
 def approx_ttr_quantiles(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Approximate median and 90th percentile resolution hours per channel and month."""
     return approx.approx_ttr_quantiles(
         inputs.tickets(spark, landing_dir, settings), settings.project, settings.zone, settings.resolved_status
     )
 
 
 def approx_distinct_organizations(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Estimated distinct organizations raising tickets per local day and channel."""
     return approx.approx_distinct_organizations(inputs.tickets(spark, landing_dir, settings), settings.zone)
 
 

@@ -13,11 +13,13 @@ OUTPUT_SETTING = "deskpulse.output.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder, if one is set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     return root.rstrip("/") if root else None
 
 
 def output_root(spark: SparkSession) -> str:
+    """The folder under which jobs write their tables."""
     root = spark.conf.get(OUTPUT_SETTING, None)
     if root:
         return root.rstrip("/")
@@ -26,4 +28,5 @@ def output_root(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
+    """A path under the output folder."""
     return "/".join([output_root(spark), *parts])

@@ -131,6 +131,7 @@ def snapshots(parsed: DataFrame, fields: FieldMap = FieldMap()) -> DataFrame:
 
 
 def scan_issue_pages(issue_pages: DataFrame, fields: FieldMap = FieldMap()) -> DataFrame:
+    """Usable issue pages to one flat snapshot row per issue entry."""
     return snapshots(parse_pages(issue_pages, fields), fields)
 
 
@@ -145,4 +146,5 @@ def short_pages(parsed: DataFrame) -> DataFrame:
 
 
 def short_issue_pages(issue_pages: DataFrame) -> DataFrame:
+    """Usable pages holding fewer issues than their own counts imply."""
     return short_pages(parse_pages(issue_pages))

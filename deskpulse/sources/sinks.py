@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace the table at ``path`` with ``df``."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")

@@ -24,6 +24,7 @@ def landing_digest(pages: DataFrame) -> DataFrame:
 
 
 def start_metric_ingest(pages_stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the results of each first landing of a metric page to the table at ``table_path``."""
     first_landings = landing_digest(pages_stream).dropDuplicates(["landing"])
     rows = metric_rows(first_landings)
     writer = rows.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)

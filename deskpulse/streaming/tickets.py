@@ -44,6 +44,7 @@ def start_ticket_upserts(
     fields: FieldMap = FieldMap(),
     available_now: bool = True,
 ) -> StreamingQuery:
+    """Stream issue pages into the ticket log and the quarantine, one folder per micro-batch."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = issues.parse_pages(batch, fields).persist()
         write_table(issues.quarantine(parsed), f"{quarantine_path}/batch_id={batch_id}")
