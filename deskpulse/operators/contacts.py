@@ -33,14 +33,26 @@ from deskpulse.functions.time import (
 )
 
 
-def count_contacts(calls: DataFrame, *keys, name: str = "contacts_queued") -> DataFrame:
-    """Distinct contacts per group of ``keys`` (column names or expressions)."""
-    return calls.groupBy(*keys).agg(F.count_distinct("contact_id").alias(name))
+def count_contacts(calls: DataFrame, *keys, name: str = "contacts_queued", one_row_per_contact: bool = False) -> DataFrame:
+    """Distinct contacts per group of ``keys`` (column names or expressions).
+
+    With ``one_row_per_contact`` (input already de-duplicated, such as the call
+    table) a plain count is enough: it combines map-side and shuffles only group
+    totals.
+    """
+    measure = F.count(F.lit(1)) if one_row_per_contact else F.count_distinct("contact_id")
+    return calls.groupBy(*keys).agg(measure.alias(name))
 
 
-def hourly_contacts(calls: DataFrame) -> DataFrame:
+def hourly_contacts(calls: DataFrame, one_row_per_contact: bool = False) -> DataFrame:
     """Contacts per one-hour UTC window, queue and agent; null ids are groups of their own."""
-    return count_contacts(calls, hour_start(F.col("queued_at")).alias("window_start"), "queue_id", "agent_id")
+    return count_contacts(
+        calls,
+        hour_start(F.col("queued_at")).alias("window_start"),
+        "queue_id",
+        "agent_id",
+        one_row_per_contact=one_row_per_contact,
+    )
 
 
 def calls_in_range(calls: DataFrame, lo, hi) -> DataFrame:
@@ -104,10 +116,13 @@ def sum_by_queue_name(named: DataFrame, measure: str, *extra_keys: str) -> DataF
     )
 
 
-def contacts_by_queue(calls: DataFrame, standard: DataFrame, day: date, zone: str, excluded: Sequence[str]) -> DataFrame:
+def contacts_by_queue(
+    calls: DataFrame, standard: DataFrame, day: date, zone: str, excluded: Sequence[str], one_row_per_contact: bool = False
+) -> DataFrame:
     """Calls of the report day per queue name, busiest first."""
     lo, hi = day_bounds(day, zone)
-    per_queue = count_contacts(calls_in_range(calls, lo, hi).where(F.col("queue_id").isNotNull()), "queue_id")
+    in_day = calls_in_range(calls, lo, hi).where(F.col("queue_id").isNotNull())
+    per_queue = count_contacts(in_day, "queue_id", one_row_per_contact=one_row_per_contact)
     named = named_standard_totals(per_queue, standard, excluded)
     return sum_by_queue_name(named, "contacts_queued").select(
         "queue_name", F.col("contacts_queued").cast("long").alias("contacts_queued")
@@ -137,13 +152,16 @@ def busiest_queues(daily: DataFrame, top: int = 3) -> DataFrame:
     )
 
 
-def phone_by_hour(calls: DataFrame, standard: DataFrame, day: date, zone: str, excluded: Sequence[str]) -> DataFrame:
+def phone_by_hour(
+    calls: DataFrame, standard: DataFrame, day: date, zone: str, excluded: Sequence[str], one_row_per_contact: bool = False
+) -> DataFrame:
     """Calls of the report day per local hour, in listed queues after exclusions."""
     lo, hi = day_bounds(day, zone)
     per_queue_hour = count_contacts(
         calls_in_range(calls, lo, hi).where(F.col("queue_id").isNotNull()),
         hour_start(F.col("queued_at")).alias("window_start"),
         "queue_id",
+        one_row_per_contact=one_row_per_contact,
     )
     kept = named_standard_totals(per_queue_hour, standard, excluded)
     return kept.groupBy(local_hour(F.col("window_start"), zone).alias("hour")).agg(

@@ -68,10 +68,13 @@ def build_reports(landed: dict[str, DataFrame], settings: ReportSettings) -> dic
     standard = directories.queues_of_type(landed["queues"], settings.queue_types)
     cohort = daily_cohort(landed["tickets"], settings.project, day, zone)
     ticket_hours = volume.tickets_by_channel_hour(cohort, settings.ticket_channels, zone)
-    phone_hours = contacts.phone_by_hour(landed["calls"], standard, day, zone, settings.excluded_queue_names)
+    # The landed call table holds one row per contact, so plain counts suffice.
+    phone_hours = contacts.phone_by_hour(
+        landed["calls"], standard, day, zone, settings.excluded_queue_names, one_row_per_contact=True
+    )
     return {
         "contacts_by_queue": contacts.contacts_by_queue(
-            landed["calls"], standard, day, zone, settings.excluded_queue_names
+            landed["calls"], standard, day, zone, settings.excluded_queue_names, one_row_per_contact=True
         ),
         "backlog_ledger": backlog.backlog_ledger(
             landed["tickets"],

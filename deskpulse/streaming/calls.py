@@ -66,7 +66,8 @@ def start_hourly_contacts(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Two outputs from one micro-batch: keep it so the source and state are not read twice.
         batch.persist()
-        write_table(hourly_contacts(batch.where(delay <= limit)), f"{counts_path}/batch_id={batch_id}")
+        on_time = hourly_contacts(batch.where(delay <= limit), one_row_per_contact=True)
+        write_table(on_time, f"{counts_path}/batch_id={batch_id}")
         write_table(batch.where(delay > limit), f"{late_path}/batch_id={batch_id}")
         batch.unpersist()
 
