@@ -73,3 +73,13 @@ def test_issue_bodies_are_parsed_once(spark, folder):
     for df in (issues.snapshots(parsed), issues.quarantine(parsed), issues.short_pages(parsed)):
         details = plan(df).split("\n\n", 1)[1]
         assert details.count("from_json(") == 1
+
+
+def test_plain_counts_over_one_row_per_contact(spark, folder):
+    from deskpulse.sources.calls import ingest_queued_calls
+
+    calls = ingest_queued_calls(inputs.calls(spark, folder))
+    exact = contacts.hourly_contacts(calls)
+    plain = contacts.hourly_contacts(calls, one_row_per_contact=True)
+    assert sorted(map(repr, exact.collect())) == sorted(map(repr, plain.collect()))
+    assert "count(distinct" not in plan(plain) and "count(distinct" in plan(exact)
