@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,13 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("_id"), whole_text(F.col(text_col)).alias("_text")).withColumn("_sum", F.xxhash64("_text"))
 
 
+def keyed_with(docs: DataFrame, id_col: str, text_col: str, other_col: str) -> DataFrame:
+    """``keyed`` with one more column as the text ``_with``; null is the empty text there."""
+    return docs.select(F.col(id_col).alias("_id"), whole_text(F.col(text_col)).alias("_text"), whole_text(F.col(other_col).cast("string")).alias("_with")).withColumn(
+        "_sum", F.xxhash64("_text")
+    )
+
+
 def same_document(left: DataFrame, right: DataFrame) -> Column:
     """Join condition on the document keys; null ids match each other."""
     return left["_id"].eqNullSafe(right["_id"]) & (left["_sum"] == right["_sum"])
@@ -39,6 +47,21 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
+def line_key(line: Column) -> Column:
+    """What makes two lines the same: white space at both ends and the case of A-Z do not count."""
+    return ascii_lower(F.btrim(line, F.lit(ASCII_SPACE)))
+
+
+def bound(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)`` with ``value`` computed once, however often the result names it."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` narrow rows; else the planner shuffles it."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def run_folder(spark: SparkSession) -> str:
     """A new folder for one run's intermediate tables, where every executor reaches it."""
     return f"{checkpoint_root(spark) or output_root(spark)}/llm-runs/{uuid.uuid4().hex}"

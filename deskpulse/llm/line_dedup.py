@@ -15,15 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.common import ASCII_SPACE, ascii_lower, keyed, same_document
-
-
-def line_key(line: Column) -> Column:
-    """What makes two lines the same: white space at both ends and the case of A-Z do not count."""
-    return ascii_lower(F.btrim(line, F.lit(ASCII_SPACE)))
+from deskpulse.llm.common import keyed, line_key, same_document
 
 
 def _document_counts(min_docs: int):

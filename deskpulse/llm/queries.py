@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm import html_text, language_id, line_dedup, packing, secret_scan, token_counts
+from deskpulse.llm import decontamination, html_text, language_id, line_dedup, packing, quality_rules, secret_scan, token_counts
 from deskpulse.llm.common import whole_text
 from deskpulse.plans.publish import job_output
 
@@ -90,3 +90,22 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     pieces = packing.pack(_table(spark, folder, "documents"), tokenizer)
     return pieces.select("doc_id", "start", "length", checksum("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats benchmark items, in runs of ten words."""
+    found = decontamination.benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document passes the quality rules, with the figures behind the verdict."""
+    judged = quality_rules.judge_documents(_table(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_removed")
