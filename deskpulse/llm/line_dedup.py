@@ -17,8 +17,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-from deskpulse.llm.common import keyed, line_key, same_document
+from deskpulse.llm.common import keyed, line_key, run_folder, same_document, stored
 
 
 def _document_counts(min_docs: int):
@@ -54,7 +55,7 @@ def _document_counts(min_docs: int):
     return count
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _bitmap(n_lines: pd.Series, dropped: pd.Series) -> pd.Series:
     def pack(n: int, positions: np.ndarray) -> bytes:
         keep = np.ones(n, dtype=bool)
@@ -64,7 +65,7 @@ def _bitmap(n_lines: pd.Series, dropped: pd.Series) -> pd.Series:
     return pd.Series([pack(n, p) for n, p in zip(n_lines, dropped)], dtype=object)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _apply(text: pd.Series, keep: pd.Series) -> pd.Series:
     def kept(lines: list[str], bitmap: bytes) -> str:
         bits = np.unpackbits(np.frombuffer(zlib.decompress(bitmap), dtype=np.uint8), count=len(lines))
@@ -80,13 +81,10 @@ def shared_line_bitmaps(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_
     Empty lines and lines of white space are never dropped.  Rows repeated in
     full are one document.
     """
-    lines = (
-        keyed(docs, id_col, text_col)
-        .select("_id", "_sum", F.posexplode(F.split("_text", "\n")).alias("pos", "line"))
-        .withColumn("line", line_key(F.col("line")))
-        .where("line != ''")
-        .withColumn("line", F.unhex(F.md5("line")))
-    )
+    split = keyed(docs, id_col, text_col).select("_id", "_sum", F.split("_text", "\n").alias("lines"))
+    keys = split.select("_id", "_sum", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("pos", "line")).withColumn("line", line_key(F.col("line")))
+    # Sampling the ranges, counting and looking up all read the digests, so the texts are split once and the digests stored.
+    lines = stored(keys.where("line != ''").withColumn("line", F.unhex(F.md5("line"))), run_folder(docs.sparkSession), "lines")
     ordered = lines.select("line", F.xxhash64("_id", "_sum").alias("doc"), "pos").repartitionByRange("line", "doc").sortWithinPartitions("line", "doc", "pos")
     common = (
         ordered.select("line", "doc")
@@ -96,11 +94,8 @@ def shared_line_bitmaps(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_
         .where(F.col("n_docs") >= min_docs)
         .select("line")
     )
-    dropped = lines.join(common, "line", "left_semi").groupBy("_id", "_sum").agg(F.collect_set("pos").alias("dropped"))
-    sizes = keyed(docs, id_col, text_col).select("_id", "_sum", (F.regexp_count("_text", F.lit("\n")) + 1).alias("n_lines")).distinct()
-    return dropped.join(sizes, same_document(dropped, sizes)).select(
-        dropped["_id"], dropped["_sum"], F.size("dropped").cast("long").alias("n_dropped"), _bitmap("n_lines", "dropped").alias("keep")
-    )
+    dropped = lines.join(common, "line", "left_semi").groupBy("_id", "_sum").agg(F.first("n_lines").alias("n_lines"), F.collect_set("pos").alias("dropped"))
+    return dropped.select("_id", "_sum", F.size("dropped").cast("long").alias("n_dropped"), _bitmap("n_lines", "dropped").alias("keep"))
 
 
 def without_shared_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

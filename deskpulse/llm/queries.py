@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm import decontamination, html_text, language_id, line_dedup, packing, quality_rules, secret_scan, token_counts
+from deskpulse.llm import decontamination, html_text, language_id, line_dedup, near_dedup, packing, quality_rules, secret_scan, token_counts
 from deskpulse.llm.common import whole_text
 from deskpulse.plans.publish import job_output
 
@@ -109,3 +109,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document passes the quality rules, with the figures behind the verdict."""
     judged = quality_rules.judge_documents(_table(spark, folder, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_removed")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-copies that each document belongs to, named by its smallest document id."""
+    return near_dedup.near_copies(_table(spark, folder, "documents")).select("doc_id", "class_id")
