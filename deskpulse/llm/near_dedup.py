@@ -29,13 +29,20 @@ from deskpulse.llm.shingles import MASK, MULTIPLIER, mix, shingles
 BANDS, ROWS = 25, 5
 CELLS = 1 << 16  # document frequencies are counted in as many hashed cells
 COMMON_SHARE = 0.1  # shingles in a smaller share of the documents weigh in full
-TEXTS = 256  # texts hashed at a time
+CHARACTERS = 1 << 19  # texts are hashed together up to this length
 EMPTY = np.uint64(MASK)
 
 
 def _groups(texts: list[str]) -> Iterator[list[str]]:
-    for i in range(0, len(texts), TEXTS):
-        yield texts[i : i + TEXTS]
+    held, size = [], 0
+    for text in texts:
+        if held and size + len(text) > CHARACTERS:
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text)
+    if held:
+        yield held
 
 
 def _cell_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,14 +167,15 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
     weights = shingle_weights(texts)
     keys = texts.select("_sum", band_keys(F.col("_text"), weights).alias("keys"))
     banded = stored(keys.where(F.size("keys") > 0), folder, "bands")
-    rows = banded.select("_sum", "keys", F.posexplode("keys").alias("band", "key"))
-    # Buckets with two different texts; copies of one text count once.
-    shared = rows.groupBy("key").agg(F.min("_sum").alias("low"), F.max("_sum").alias("high")).where("low != high").select("key")
 
     def after(n: int) -> Column:
         return F.get("keys", (F.col("band") + n) % BANDS)
 
-    members = stored(rows.join(shared, "key", "left_semi").select("key", "_sum", after(1).alias("next"), after(2).alias("then")).distinct(), folder, "members")
+    exploded = banded.select("_sum", "keys", F.posexplode("keys").alias("band", "key"))
+    rows = exploded.select("_sum", "key", after(1).alias("next"), after(2).alias("then"))
+    # Buckets with two different texts; copies of one text count once.
+    shared = rows.groupBy("key").agg(F.min("_sum").alias("low"), F.max("_sum").alias("high")).where("low != high").select("key")
+    members = stored(rows.join(shared, "key", "left_semi").distinct(), folder, "members")
     sizes = members.groupBy("key").agg(F.count("*").alias("n"))
     company = members.join(sizes, "key").groupBy("_sum").agg(F.sum("n").alias("n"))
     leaders = members.join(company, "_sum").groupBy("key").agg(F.max(F.struct("n", "_sum"))["_sum"].alias("leader"))

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm import decontamination, html_text, language_id, line_dedup, near_dedup, packing, quality_rules, secret_scan, token_counts
+from deskpulse.llm import decontamination, html_text, language_id, line_dedup, near_dedup, packing, quality_rules, secret_scan, suffix_dedup, token_counts
 from deskpulse.llm.common import whole_text
 from deskpulse.plans.publish import job_output
 
@@ -114,3 +114,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-copies that each document belongs to, named by its smallest document id."""
     return near_dedup.near_copies(_table(spark, folder, "documents")).select("doc_id", "class_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes that occur again, and the digest of what stays."""
+    cleaned = suffix_dedup.without_repeated_passages(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
