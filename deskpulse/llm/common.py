@@ -21,12 +21,13 @@ def whole_text(text: Column) -> Column:
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``_id``, ``_sum`` (hash of the text) and ``_text`` of each document.
+    """``_id``, ``_sum`` (hash of the text), ``_text`` and ``_rest`` (a struct of all other columns) of each document.
 
     ``_id`` and ``_sum`` together name a document: rows repeated in full share
     their results, and rows that only share an id, or have none, stay apart.
     """
-    return docs.select(F.col(id_col).alias("_id"), whole_text(F.col(text_col)).alias("_text")).withColumn("_sum", F.xxhash64("_text"))
+    rest = F.struct(*[docs[name] for name in docs.columns if name != text_col]).alias("_rest")
+    return docs.select(F.col(id_col).alias("_id"), whole_text(F.col(text_col)).alias("_text"), rest).withColumn("_sum", F.xxhash64("_text"))
 
 
 def keyed_with(docs: DataFrame, id_col: str, text_col: str, other_col: str) -> DataFrame:

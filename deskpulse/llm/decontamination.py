@@ -82,7 +82,7 @@ def benchmark_matches(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
 ) -> DataFrame:
-    """``doc_id``, ``text``, ``n_words``, ``n_hit`` and ``items`` for each row of ``docs``.
+    """``doc_id``, ``text``, ``n_words``, ``n_hit``, ``items`` and ``rest`` (a struct of the other columns) for each row of ``docs``.
 
     A word is hit when it lies inside an occurrence of a window of ``size``
     words of an item; ``items`` are the ids of the items with such windows, as
@@ -98,7 +98,7 @@ def benchmark_matches(
     found = candidates(windows, postings, within).join(broadcast_if_small(windows), "window")
     by_doc = found.groupBy("_id", "_sum").agg(F.collect_set(F.struct("begin", "item", "terms")).alias("found"))
     texts = keyed(docs, id_col, text_col)
-    joined = texts.join(by_doc.hint("shuffle_hash"), same_document(texts, by_doc), "left").select(texts["_id"], "_text", "found")
+    joined = texts.join(by_doc.hint("shuffle_hash"), same_document(texts, by_doc), "left").select(texts["_id"], "_text", "_rest", "found")
 
     def occurs(doc: Column, match: Column) -> Column:
         if not within:
@@ -118,4 +118,5 @@ def benchmark_matches(
         F.regexp_count("_text", F.lit(WORD)).cast("long").alias("n_words"),
         F.coalesce(F.size(F.array_distinct(F.flatten(F.transform("hits", covered)))), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.array_sort(F.array_distinct(F.transform("hits", lambda m: m["item"]))), none).alias("items"),
+        F.col("_rest").alias("rest"),
     )

@@ -99,8 +99,9 @@ def shared_line_bitmaps(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_
 
 
 def without_shared_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``text`` without the shared lines, ``n_lines`` before and ``n_dropped``, one row for each input row.
+    """``doc_id``, ``text`` without the shared lines, ``n_lines`` before, ``n_dropped`` and ``rest``, one row for each input row.
 
+    ``rest`` is a struct of the row's other columns.
     A null text is one empty line and stays an empty text.  The remaining lines
     keep their order and their own spelling.  An empty table gives an empty result.
     """
@@ -112,4 +113,5 @@ def without_shared_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc
         _apply("_text", "keep").alias("text"),
         (F.regexp_count("_text", F.lit("\n")) + 1).cast("long").alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
+        texts["_rest"].alias("rest"),
     )

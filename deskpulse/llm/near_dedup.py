@@ -22,7 +22,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from deskpulse.llm.common import broadcast_if_small, keyed, run_folder, stored
+from deskpulse.llm.common import broadcast_if_small, keyed, run_folder, same_document, stored, whole_text
 from deskpulse.llm.components import components
 from deskpulse.llm.shingles import MASK, MULTIPLIER, mix, shingles
 
@@ -154,7 +154,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, weights: np.ndarray, threshold:
 
 
 def near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``_sum`` (hash of the text) and ``class_id`` of every row.
+    """``doc_id``, ``_sum`` (hash of the text), ``component`` (a number for the class) and ``class_id`` of every row.
 
     Texts linked by a similarity of ``threshold`` or more, directly or through
     others, are one class, named by its smallest document id; equal texts always
@@ -193,4 +193,15 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
     places = components(links, folder)
     named = texts.select("_id", "_sum").join(places, F.col("_sum") == F.col("node"), "left").select("_id", "_sum", F.coalesce("component", "_sum").alias("component"))
     names = named.groupBy("component").agg(F.min("_id").alias("class_id"))
-    return named.join(names, "component").select(F.col("_id").alias("doc_id"), "_sum", "class_id")
+    return named.join(names, "component").select(F.col("_id").alias("doc_id"), "_sum", "component", "class_id")
+
+
+def without_near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The row of each class of near-copies with the smallest document id, in the columns of ``docs``.
+
+    Of rows repeated in full one stays; a null text stays null.
+    """
+    first = near_copies(docs, threshold, id_col, text_col).groupBy("component").agg(F.min(F.struct("doc_id", "_sum")).alias("first")).select(F.col("first.doc_id").alias("_id"), "first._sum")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("_id"), F.xxhash64(whole_text(F.col(text_col))).alias("_sum"))
+    kept = rows.join(first.hint("shuffle_hash"), same_document(rows, first), "left_semi")
+    return kept.dropDuplicates(["_id", "_sum"]).select("row.*")
