@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,6 +63,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def text_groups(texts: list[str], characters: int = 1 << 19) -> Iterator[list[str]]:
+    """The texts in groups of about ``characters``, to bound what is computed on at a time; a longer text is a group of its own."""
+    held, size = [], 0
+    for text in texts:
+        if held and size + len(text) > characters:
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text)
+    if held:
+        yield held
+
+
 def run_folder(spark: SparkSession) -> str:
     """A new folder for one run's intermediate tables, where every executor reaches it."""
     return f"{checkpoint_root(spark) or output_root(spark)}/llm-runs/{uuid.uuid4().hex}"

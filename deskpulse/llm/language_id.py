@@ -19,9 +19,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.llm.common import text_groups
+
 UNKNOWN = "und"
 START = b"   "  # context before the first byte and end of text
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 
 def _byte_classes() -> np.ndarray:
@@ -45,8 +47,8 @@ def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Counts of four-byte sequences, as big-endian numbers, by language."""
     for batch in batches:
-        for lang, rows in batch.groupby("lang"):
-            data = _joined(rows["text"].tolist())[0].astype(np.int64)
+        for lang, texts in ((lang, texts) for lang, rows in batch.groupby("lang") for texts in text_groups(rows["text"].tolist())):
+            data = _joined(texts)[0].astype(np.int64)
             grams, counts = np.unique(data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:], return_counts=True)
             yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
 
@@ -135,7 +137,7 @@ def predict_language(text: Column, model: LanguageModel | None) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def score(texts: pd.Series) -> pd.DataFrame:
-        lengths = model.code_lengths(texts.fillna("").tolist())
+        lengths = np.vstack([model.code_lengths(group) for group in text_groups(texts.fillna("").tolist())])
         best = lengths.argmin(axis=1)
         odds = np.exp2(lengths.min(axis=1, keepdims=True) - lengths)
         return pd.DataFrame({"lang": np.array(model.languages, dtype=object)[best], "score": 1 / odds.sum(axis=1)})

@@ -22,34 +22,21 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from deskpulse.llm.common import broadcast_if_small, keyed, run_folder, same_document, stored, whole_text
+from deskpulse.llm.common import broadcast_if_small, keyed, run_folder, same_document, stored, text_groups, whole_text
 from deskpulse.llm.components import components
 from deskpulse.llm.shingles import MASK, MULTIPLIER, mix, shingles
 
 BANDS, ROWS = 25, 5
 CELLS = 1 << 16  # document frequencies are counted in as many hashed cells
 COMMON_SHARE = 0.1  # shingles in a smaller share of the documents weigh in full
-CHARACTERS = 1 << 19  # texts are hashed together up to this length
 EMPTY = np.uint64(MASK)
 
 
-def _groups(texts: list[str]) -> Iterator[list[str]]:
-    held, size = [], 0
-    for text in texts:
-        if held and size + len(text) > CHARACTERS:
-            yield held
-            held, size = [], 0
-        held.append(text)
-        size += len(text)
-    if held:
-        yield held
-
-
 def _cell_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """In how many texts of the partition each cell occurs, and under cell -1 the number of texts."""
     total, n = np.zeros(CELLS, dtype=np.int64), 0
     for batch in batches:
-        for texts in _groups(batch["_text"].tolist()):
+        for texts in text_groups(batch["_text"].tolist()):
             hashes, text = shingles(texts)
             found = np.unique(text * CELLS + (hashes % np.uint64(CELLS)).astype(np.int64))
             total += np.bincount(found % CELLS, minlength=CELLS)
@@ -110,7 +97,7 @@ def band_keys(text: Column, weights: np.ndarray) -> Column:
     @F.pandas_udf("array<bigint>")
     def keys(texts: pd.Series) -> pd.Series:
         found: list[np.ndarray] = []
-        for group in _groups(texts.tolist()):
+        for group in text_groups(texts.tolist()):
             draws = signatures(group, weights)
             bands = np.zeros((len(group), BANDS), dtype=np.uint64)
             for row in range(ROWS):
@@ -126,7 +113,7 @@ def band_keys(text: Column, weights: np.ndarray) -> Column:
 def _shingle_set(texts: pd.Series) -> pd.Series:
     """The low halves of a text's shingle hashes, sorted, with repeats."""
     found: list[bytes] = []
-    for group in _groups(texts.tolist()):
+    for group in text_groups(texts.tolist()):
         hashes, text = shingles(group)
         cuts = np.searchsorted(text, np.arange(1, len(group)))
         found += [np.sort(part.astype(np.uint32)).tobytes() for part in np.split(hashes, cuts)]

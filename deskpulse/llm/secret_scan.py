@@ -27,6 +27,7 @@ SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 EDGE = len(ALPHABET)
+PRIOR = 20  # how many pairs the single characters' frequencies count for
 
 
 def _codes(token: str) -> np.ndarray:
@@ -58,12 +59,16 @@ def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit_markov(tokens: DataFrame) -> np.ndarray:
-    """Log2 probabilities of each character after each other one; counts start at one."""
+    """Log2 probabilities of each character after each other one.
+
+    Rare pairs lean on how frequent their second character is anywhere, which is counted from one.
+    """
     found = tokens.mapInPandas(_pair_counts, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.ones((EDGE + 1) ** 2)
+    counts = np.zeros((EDGE + 1) ** 2)
     counts[found["pair"].to_numpy(dtype=np.int64)] += found["n"].to_numpy(dtype=np.int64)
     counts = counts.reshape(EDGE + 1, EDGE + 1)
-    return np.log2(counts / counts.sum(axis=1, keepdims=True))
+    anywhere = (counts.sum(axis=0) + 1) / (counts.sum() + EDGE + 1)
+    return np.log2((counts + PRIOR * anywhere) / (counts.sum(axis=1, keepdims=True) + PRIOR))
 
 
 def find_secrets(text: str, ratio: np.ndarray, limit: float) -> list[tuple[str, int, int]]:

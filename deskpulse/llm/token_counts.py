@@ -70,8 +70,8 @@ def count_tokens(docs: DataFrame, model_path: str, cache_path: str, id_col: str
     missing = digests.join(known, "content", "left_anti").groupBy("content").agg(F.min("doc_id").alias("copy"))
     texts = docs.select(F.col(id_col).alias("id"), whole_text(F.col(text_col)).alias("text"), content_digest(F.col(text_col)).alias("digest"))
     chosen = texts.join(missing.hint("shuffle_hash"), (F.col("digest") == F.col("content")) & F.col("id").eqNullSafe(F.col("copy"))).select("content", "text")
-    counted = chosen.mapInPandas(_encoder(model), "content binary, n_tokens bigint")
+    counted = chosen.mapInPandas(_encoder(model), "content binary, n_tokens bigint").distinct()
     counted.select("content", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache_path)
-    # A text may have been counted more than once, by repeated rows or by two runs at a time.
+    # Two runs at a time may both have counted a text.
     counts = read_cache(spark, cache_path).where(F.col("tokenizer") == version).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
     return digests.join(counts, "content").select("doc_id", "n_bytes", "n_tokens")
