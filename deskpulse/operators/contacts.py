@@ -254,23 +254,45 @@ def contacts_by_agent_daily(calls: DataFrame, agents: DataFrame, zone: str) -> D
     return with_agent_names(per_agent, agents).select("day", "agent_id", "username", "calls")
 
 
-def validate_call_references(calls: DataFrame, queues: DataFrame, agents: DataFrame) -> DataFrame:
-    """Calls with a null queue, or a queue or agent id missing from the directories."""
-    per_queue = count_contacts(calls, "queue_id", name="calls")
-    null_queue = per_queue.where(F.col("queue_id").isNull()).select(
-        F.lit("null_queue").alias("check"), F.lit(None).cast("string").alias("ref_id"), "calls"
+def abandoned_calls(calls: DataFrame, standard: DataFrame, start: date, end: date, zone: str, excluded: Sequence[str]) -> DataFrame:
+    """Per local day and queue name, the calls that no agent answered and their share, that day and over seven days.
+
+    The weekly share divides sums over the day and the six calendar days before
+    it, as far as they lie in the range.
+    """
+    lo, hi = range_bounds(start, end, zone)
+    contacts = (
+        calls.where(in_period(F.col("queued_at"), lo, hi) & F.col("queue_id").isNotNull())
+        .groupBy(local_date(F.col("queued_at"), zone).alias("day"), "queue_id", "contact_id")
+        .agg(F.max(F.col("agent_id").isNull().cast("long")).alias("abandoned"))
     )
-    unknown_queue = (
-        per_queue.where(F.col("queue_id").isNotNull())
-        .join(queues.select("queue_id"), "queue_id", "left_anti")
-        .select(F.lit("unknown_queue").alias("check"), F.col("queue_id").alias("ref_id"), "calls")
+    per_queue = contacts.groupBy("day", "queue_id").agg(F.count(F.lit(1)).alias("calls"), F.sum("abandoned").alias("abandoned"))
+    named = named_standard_totals(per_queue, standard, excluded).where(F.col("queue_name").isNotNull())
+    daily = named.groupBy("day", "queue_name").agg(F.sum("calls").alias("calls"), F.sum("abandoned").alias("abandoned"))
+    week = Window.partitionBy("queue_name").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    return daily.select(
+        "day",
+        "queue_name",
+        "calls",
+        "abandoned",
+        (F.col("abandoned") / F.col("calls") * 100).alias("abandoned_pct"),
+        (F.sum("abandoned").over(week) / F.sum("calls").over(week) * 100).alias("abandoned_pct_7d"),
+    )
+
+
+def validate_call_references(calls: DataFrame, queues: DataFrame, agents: DataFrame) -> DataFrame:
+    """Calls with a null queue, or a queue or agent id missing from the directories, from one pass over the calls."""
+    refs = F.array(
+        F.struct(F.lit("queue").alias("kind"), F.col("queue_id").alias("ref_id")),
+        F.struct(F.lit("agent").alias("kind"), F.col("agent_id").alias("ref_id")),
     )
-    unknown_agent = (
-        count_contacts(calls.where(F.col("agent_id").isNotNull()), "agent_id", name="calls")
-        .join(agents.select("agent_id"), "agent_id", "left_anti")
-        .select(F.lit("unknown_agent").alias("check"), F.col("agent_id").alias("ref_id"), "calls")
+    named = calls.select("contact_id", F.inline(refs)).where((F.col("kind") == "queue") | F.col("ref_id").isNotNull())
+    listed = queues.select(F.lit("queue").alias("kind"), F.col("queue_id").alias("ref_id")).unionByName(
+        agents.select(F.lit("agent").alias("kind"), F.col("agent_id").alias("ref_id"))
     )
-    return null_queue.unionByName(unknown_queue).unionByName(unknown_agent).where(F.col("calls") > 0)
+    unknown = count_contacts(named, "kind", "ref_id", name="calls").join(listed, ["kind", "ref_id"], "left_anti")
+    check = F.when(F.col("ref_id").isNull(), F.lit("null_queue")).otherwise(F.concat(F.lit("unknown_"), F.col("kind")))
+    return unknown.select(check.alias("check"), "ref_id", "calls")
 
 
 def late_call_report(calls: DataFrame, zone: str) -> DataFrame:

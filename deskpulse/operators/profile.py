@@ -105,7 +105,7 @@ def forecast_accuracy(
 
     The forecast is made as of ``cutoff`` from the weeks before it and compared
     with the new tickets actually created on each day of [cutoff, + horizon):
-    one row per channel with the totals, the mean absolute error per day and the
+    one row per channel, those first seen in that time included, with the totals, the mean absolute error per day and the
     error of the total.
     """
     predicted = ticket_volume_forecast(spark, tickets, project, cutoff, zone, history_weeks, horizon_days).alias("f")
@@ -119,12 +119,16 @@ def forecast_accuracy(
     joined = predicted.join(
         actual,
         F.col("f.channel").eqNullSafe(F.col("a.channel")) & (F.col("f.forecast_date") == F.col("a.forecast_date")),
-        "left",
-    ).select("f.channel", "f.expected_tickets", F.coalesce(F.col("a.actual"), F.lit(0)).alias("actual"))
+        "full",
+    ).select(
+        F.coalesce("f.channel", "a.channel").alias("channel"),
+        F.coalesce("f.expected_tickets", F.lit(0.0)).alias("expected_tickets"),
+        F.coalesce("a.actual", F.lit(0)).alias("actual"),
+    )
     return joined.groupBy("channel").agg(
-        F.count(F.lit(1)).cast("int").alias("days"),
+        F.lit(horizon_days).alias("days"),
         F.sum("actual").cast("long").alias("actual_tickets"),
         F.sum("expected_tickets").alias("forecast_tickets"),
-        F.avg(F.abs(F.col("expected_tickets") - F.col("actual"))).alias("mean_abs_error"),
+        (F.sum(F.abs(F.col("expected_tickets") - F.col("actual"))) / horizon_days).alias("mean_abs_error"),
         (F.sum("expected_tickets") - F.sum("actual")).alias("total_error"),
     )

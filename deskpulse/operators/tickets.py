@@ -21,11 +21,6 @@ RANK_COLUMNS = ("updated_at", "fetched_at", "page_id")
 PAYLOAD_COLUMNS = tuple(c for c in TICKET_COLUMNS if c != "ticket_key")
 
 
-def snapshot_rank() -> Column:
-    """The ranking of snapshots: updated_at (null lowest), then fetched_at, then page_id."""
-    return F.struct(*[F.col(c) for c in RANK_COLUMNS])
-
-
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """Per ticket key the highest-ranked snapshot, with its fetched_at and page_id."""
     rank = [F.col(c).alias(f"rank_{c}") for c in RANK_COLUMNS]
@@ -110,17 +105,19 @@ def resolved_per_day(tickets: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def reopened_tickets(snapshots: DataFrame, tickets: DataFrame, resolved_status: str = "Resolved") -> DataFrame:
-    """Tickets resolved in an earlier snapshot but not in their current one."""
-    resolved_before = (
-        snapshots.where(F.col("status") == F.lit(resolved_status))
-        .groupBy("ticket_key")
-        .agg(F.max("updated_at").alias("last_resolved_at"))
-    )
-    current = tickets.where(is_unresolved(resolved_status)).select(
-        "ticket_key", F.col("status").alias("current_status"), F.col("updated_at").alias("reopened_at")
+def reopened_tickets(snapshots: DataFrame, resolved_status: str = "Resolved") -> DataFrame:
+    """Tickets resolved in an earlier snapshot but not in their current one, from one pass over the snapshots."""
+    resolved = is_resolved(resolved_status)
+    return (
+        snapshots.groupBy("ticket_key")
+        .agg(
+            F.max(F.struct(*RANK_COLUMNS, "status")).alias("latest"),
+            F.max(F.when(resolved, F.col("updated_at"))).alias("last_resolved_at"),
+            F.max(resolved).alias("was_resolved"),
+        )
+        .where(F.col("was_resolved") & ~F.col("latest.status").eqNullSafe(F.lit(resolved_status)))
+        .select("ticket_key", "last_resolved_at", F.col("latest.status").alias("current_status"), F.col("latest.updated_at").alias("reopened_at"))
     )
-    return resolved_before.join(current, "ticket_key").select("ticket_key", "last_resolved_at", "current_status", "reopened_at")
 
 
 def status_timeline(snapshots: DataFrame) -> DataFrame:

@@ -170,6 +170,18 @@ def busiest_queues_daily(spark: SparkSession, landing_dir: str, settings: Report
     return ops.busiest_queues(_queue_totals_daily(spark, landing_dir, settings), top=3)
 
 
+def abandoned_calls(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Share of callers who left before an agent answered, per queue and day with its weekly trend."""
+    return ops.abandoned_calls(
+        inputs.calls(spark, landing_dir),
+        inputs.reported_queues(spark, landing_dir, settings),
+        settings.backfill_start,
+        settings.backfill_end,
+        settings.zone,
+        settings.excluded_queue_names,
+    )
+
+
 def validate_call_references(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Calls whose queue is null or unlisted, or whose agent is unlisted."""
     return ops.validate_call_references(

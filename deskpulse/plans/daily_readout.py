@@ -19,7 +19,7 @@ from deskpulse.functions.time import day_bounds
 from deskpulse.operators import backlog, contacts, scorecard, unresolved, volume
 from deskpulse.operators.tickets import daily_cohort
 from deskpulse.plans import inputs
-from deskpulse.plans.publish import job_output, publish_day, publish_table, table_path
+from deskpulse.plans.publish import job_output, of_project, publish_day, publish_table, table_path
 from deskpulse.plans.backlog_jobs import BACKLOG_LEDGER_SQL
 from deskpulse.plans.call_jobs import CONTACTS_BY_QUEUE_SQL
 from deskpulse.plans.report_jobs import (
@@ -107,7 +107,8 @@ def daily_readout_job(
             ledger_name = f"backlog_ledger/project={settings.project}/range={settings.ledger_start}_{settings.ledger_end}"
             back = publish_table(report, ledger_name, root)
         else:
-            back = publish_day(report, name, settings.report_day, root)
+            table = name if name == "contacts_by_queue" else of_project(name, settings.project)
+            back = publish_day(report, table, settings.report_day, root)
         written.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count"))
     return reduce(DataFrame.unionByName, written)
 

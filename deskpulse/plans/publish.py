@@ -11,6 +11,7 @@ import re
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,12 +69,37 @@ def publish_day(df: DataFrame, name: str, day: date, out_dir: str | None = None,
     return back.orderBy(*order) if order else back
 
 
+def _stored_days(table: DataFrame, start: date, end: date) -> set[date]:
+    """The report dates in [start, end) that have rows: at most one value a day of the range."""
+    days = table.where((F.col("report_date") >= F.lit(start)) & (F.col("report_date") < F.lit(end))).select("report_date").distinct()
+    return {row["report_date"] for row in days.collect()}
+
+
 def publish_days(df: DataFrame, name: str, start: date, end: date, out_dir: str | None = None) -> DataFrame:
-    """Write ``df`` (with ``report_date``) replacing only the dates it holds; return [start, end) read back."""
+    """Replace every report date in [start, end) of table ``name`` with the rows of ``df``; return them read back.
+
+    Dates that had rows before and have none now are overwritten with nothing,
+    so a rerun leaves exactly the new rows.
+    """
     spark = df.sparkSession
     path = table_path(spark, name, out_dir)
-    columns = df.columns
+    try:
+        before = _stored_days(read_table(spark, path, schema=df.schema), start, end)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        before = set()
+    if before:
+        df = df.persist()
+        for day in sorted(before - _stored_days(df, start, end)):
+            write_table(df.drop("report_date").limit(0), partition_path(path, day))
     write_partitions(df, path, ["report_date"])
+    if before:
+        df.unpersist()
     back = read_table(spark, path, schema=df.schema)
-    back = back.where((F.col("report_date") >= F.lit(start)) & (F.col("report_date") < F.lit(end)))
-    return back.select(*columns)
+    return back.where((F.col("report_date") >= F.lit(start)) & (F.col("report_date") < F.lit(end))).select(*df.columns)
+
+
+def of_project(name: str, project: str) -> str:
+    """The table ``name`` of one project, so that runs for different projects never replace each other's rows."""
+    return f"{name}/project={project}"

@@ -14,7 +14,7 @@ from deskpulse.operators.tickets import daily_cohort as cohort_of_day
 from deskpulse.operators.tickets import range_cohort
 from deskpulse.plans import inputs
 from deskpulse.plans.inputs import CALLS_CTE, METRIC_ROWS_CTE, QUEUE_DIRECTORY_CTE, TICKETS_CTE
-from deskpulse.plans.publish import job_output, publish_day, publish_days
+from deskpulse.plans.publish import job_output, of_project, publish_day, publish_days
 
 
 def _cohort(spark: SparkSession, landing_dir: str, settings: ReportSettings) -> DataFrame:
@@ -44,7 +44,7 @@ def agent_scorecard(
     """The scorecard of the report day's new tickets, written for the day."""
     out_dir = job_output(spark, landing_dir, out_dir)
     card = _scorecard(_cohort(spark, landing_dir, settings), settings, ["assignee"], ordered=False)
-    return publish_day(card, "agent_scorecard", settings.report_day, out_dir, order=scorecard_order())
+    return publish_day(card, of_project("agent_scorecard", settings.project), settings.report_day, out_dir, order=scorecard_order())
 
 
 def agent_scorecard_by_project(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -60,7 +60,7 @@ def agent_scorecard_daily(
     """The scorecard for every local day of the backfill range, written by report date."""
     out_dir = job_output(spark, landing_dir, out_dir)
     card = _scorecard(_backfill_cohort(spark, landing_dir, settings), settings, ["report_date", "assignee"], ordered=False)
-    return publish_days(card, "agent_scorecard", settings.backfill_start, settings.backfill_end, out_dir)
+    return publish_days(card, of_project("agent_scorecard", settings.project), settings.backfill_start, settings.backfill_end, out_dir)
 
 
 def agent_scorecard_weekly(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -77,15 +77,19 @@ def unresolved_by_channel(
     out_dir = job_output(spark, landing_dir, out_dir)
     table = unresolved.unresolved_by_channel(_cohort(spark, landing_dir, settings), settings.resolved_status, ordered=False)
     return publish_day(
-        table, "unresolved_by_channel", settings.report_day, out_dir, order=[F.desc("unresolved_count"), F.col("channel")]
+        table, of_project("unresolved_by_channel", settings.project), settings.report_day, out_dir, order=[F.desc("unresolved_count"), F.col("channel")]
     )
 
 
-def unresolved_by_channel_daily(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Unresolved new tickets per channel for every local day of the backfill range."""
-    return unresolved.unresolved_by_channel(
+def unresolved_by_channel_daily(
+    spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
+) -> DataFrame:
+    """Unresolved new tickets per channel for every local day of the backfill range, written by report date."""
+    out_dir = job_output(spark, landing_dir, out_dir)
+    table = unresolved.unresolved_by_channel(
         _backfill_cohort(spark, landing_dir, settings), settings.resolved_status, by=("report_date",), ordered=False
     )
+    return publish_days(table, of_project("unresolved_by_channel", settings.project), settings.backfill_start, settings.backfill_end, out_dir)
 
 
 def unresolved_details(
@@ -94,7 +98,7 @@ def unresolved_details(
     """The report day's unresolved tickets, exported for the day."""
     out_dir = job_output(spark, landing_dir, out_dir)
     rows = unresolved.unresolved_details(_cohort(spark, landing_dir, settings), settings.resolved_status)
-    return publish_day(rows, "unresolved_details", settings.report_day, out_dir)
+    return publish_day(rows, of_project("unresolved_details", settings.project), settings.report_day, out_dir)
 
 
 def unresolved_details_export(
@@ -106,7 +110,7 @@ def unresolved_details_export(
         inputs.tickets(spark, landing_dir, settings), settings.project, settings.export_start, settings.export_end, settings.zone
     )
     rows = unresolved.unresolved_details(cohort, settings.resolved_status, by=("report_date",))
-    return publish_days(rows, "unresolved_details", settings.export_start, settings.export_end, out_dir)
+    return publish_days(rows, of_project("unresolved_details", settings.project), settings.export_start, settings.export_end, out_dir)
 
 
 def tickets_by_channel_hour(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -147,7 +151,7 @@ def hourly_volume(
     """The channel by hour-band matrix of the report day, written for the day."""
     out_dir = job_output(spark, landing_dir, out_dir)
     matrix = volume.fold_and_pivot(channel_hour_grid(spark, landing_dir, settings))
-    return publish_day(matrix, "hourly_volume", settings.report_day, out_dir, order=volume.channel_order(settings.phone_channel))
+    return publish_day(matrix, of_project("hourly_volume", settings.project), settings.report_day, out_dir, order=volume.channel_order(settings.phone_channel))
 
 
 def hourly_volume_from_metrics(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -177,7 +181,7 @@ def hourly_volume_daily(
     )
     days = date_spine(spark, settings.backfill_start, settings.backfill_end, "report_date")
     matrix = volume.hourly_volume_daily(ticket_hours, phone_hours, days, settings.phone_channel)
-    return publish_days(matrix, "hourly_volume", settings.backfill_start, settings.backfill_end, out_dir)
+    return publish_days(matrix, of_project("hourly_volume", settings.project), settings.backfill_start, settings.backfill_end, out_dir)
 
 
 # DuckDB SQL cross-checks over the landed tables (default settings).

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_SETTINGS, ReportSettings
-from deskpulse.operators import approx, profile
+from deskpulse.operators import approx, profile, review
 from deskpulse.operators import tickets as ops
 from deskpulse.plans import inputs
 from deskpulse.plans.inputs import CURRENT_TICKETS_SQL, SNAPSHOTS_CTE, TICKETS_CTE
@@ -58,13 +58,17 @@ TICKET_TABLE_DDL = (
 )
 
 
-def _latest_version_before(spark: SparkSession, table: str, day):
-    """The latest ``report_date`` version of ``table`` before ``day`` (one value), or None."""
+def _latest_version_before(spark: SparkSession, table: str, merged_pages: str, day):
+    """The latest report date before ``day`` with both a ticket version and its merged pages (one value), or None.
+
+    A run that stopped between the two writes leaves a version without its pages, which does not count.
+    """
     try:
-        versions = read_table(spark, table, schema=f"{TICKET_TABLE_DDL}, report_date date")
+        versions = read_table(spark, table, schema=f"{TICKET_TABLE_DDL}, report_date date").select("report_date").distinct()
+        pages = read_table(spark, merged_pages, schema="page_id bigint, report_date date").select("report_date").distinct()
     except AnalysisException:
         return None
-    return versions.where(F.col("report_date") < F.lit(day)).agg(F.max("report_date")).first()[0]
+    return versions.join(pages, "report_date").where(F.col("report_date") < F.lit(day)).agg(F.max("report_date")).first()[0]
 
 
 def refresh_tickets(
@@ -82,7 +86,7 @@ def refresh_tickets(
     """
     table = table_path(spark, "ticket_versions", out_dir)
     merged_pages = table_path(spark, "merged_pages", out_dir)
-    previous_day = _latest_version_before(spark, table, day)
+    previous_day = _latest_version_before(spark, table, merged_pages, day)
     pages, base, seen = issue_pages, None, None
     if previous_day is not None:
         base = read_table(spark, partition_path(table, previous_day), schema=TICKET_TABLE_DDL)
@@ -161,8 +165,26 @@ def validate_tickets(spark: SparkSession, landing_dir: str, settings: ReportSett
 
 def reopened_tickets(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Tickets resolved in an earlier snapshot but not in their current one."""
+    return ops.reopened_tickets(inputs.snapshots(spark, landing_dir, settings), settings.resolved_status)
+
+
+def customer_review(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Monthly review of each customer organization over the landed history."""
+    tickets = inputs.tickets(spark, landing_dir, settings)
+    return review.customer_review(tickets, settings.project, settings.history_start, settings.history_end, settings.zone, settings.resolved_status)
+
+
+def split_labels(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Ticket labels that differ only in spelling, which split one person's scorecard or drop tickets from reports."""
+    return review.split_labels(inputs.tickets(spark, landing_dir, settings))
+
+
+def readout_restatements(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each past day's ticket figures as known the day after and now, to see which sent reports no longer hold."""
     snaps = inputs.snapshots(spark, landing_dir, settings)
-    return ops.reopened_tickets(snaps, ops.current_tickets(snaps), settings.resolved_status)
+    return review.readout_restatements(
+        spark, snaps, settings.project, settings.backfill_start, settings.backfill_end, settings.zone, settings.resolved_status
+    )
 
 
 def status_timeline(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -323,8 +345,8 @@ actual AS (
     AND (created_at {LOCAL})::DATE < DATE '2025-12-01'
   GROUP BY ALL),
 paired AS (
-  SELECT f.channel, f.expected_tickets, coalesce(a.n, 0) AS actual FROM forecast f
-  LEFT JOIN actual a ON f.channel IS NOT DISTINCT FROM a.channel AND f.forecast_date = a.forecast_date)
-SELECT channel, count(*)::INT AS days, sum(actual)::BIGINT AS actual_tickets, sum(expected_tickets) AS forecast_tickets,
-       avg(abs(expected_tickets - actual)) AS mean_abs_error, sum(expected_tickets) - sum(actual) AS total_error
+  SELECT coalesce(f.channel, a.channel) AS channel, coalesce(f.expected_tickets, 0) AS expected_tickets, coalesce(a.n, 0) AS actual FROM forecast f
+  FULL JOIN actual a ON f.channel IS NOT DISTINCT FROM a.channel AND f.forecast_date = a.forecast_date)
+SELECT channel, 7 AS days, sum(actual)::BIGINT AS actual_tickets, sum(expected_tickets) AS forecast_tickets,
+       sum(abs(expected_tickets - actual)) / 7 AS mean_abs_error, sum(expected_tickets) - sum(actual) AS total_error
 FROM paired GROUP BY channel"""

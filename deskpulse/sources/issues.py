@@ -8,7 +8,6 @@ with a reason instead of failing the load.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,33 +41,25 @@ def body_schema(fields: FieldMap = FieldMap()) -> str:
         f"{fields.t1_transfer_date}: STRING"
     )
     return (
-        "startAt BIGINT, maxResults BIGINT, total BIGINT, "
-        f"issues ARRAY<STRUCT<key: STRING, fields: STRUCT<{issue_fields}>>>"
+        "startAt: BIGINT, maxResults: BIGINT, total: BIGINT, "
+        f"issues: ARRAY<STRUCT<key: STRING, fields: STRUCT<{issue_fields}>>>"
     )
 
 
-def spread_pages(issue_pages: DataFrame) -> DataFrame:
-    """Spread the pages over all cores before the JSON parse when the scan yields fewer splits.
+def parse_body(body: Column, fields: FieldMap = FieldMap()) -> Column:
+    """The parsed search response; null unless the body is exactly one JSON object.
 
-    Parsing the bodies is the expensive step; a landing of a few large row groups
-    would otherwise parse in a few tasks.  A landing of many files already has
-    enough splits and is left as it is (no shuffle).
+    The parser alone would ignore text after the object.  As the only element of
+    an array, such text, or a second object, shows.
     """
-    if issue_pages.isStreaming:
-        return issue_pages
-    try:
-        cores = issue_pages.sparkSession.sparkContext.defaultParallelism
-        splits = issue_pages.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        # Spark Connect sessions expose no partition counts; leave the plan as it is.
-        return issue_pages
-    return issue_pages if splits >= cores else issue_pages.repartition(cores)
+    entries = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"ARRAY<STRUCT<{body_schema(fields)}>>")
+    return F.get(F.transform(F.array(entries), lambda found: F.when(F.size(found) == 1, F.get(found, 0))), 0)
 
 
 def parse_pages(issue_pages: DataFrame, fields: FieldMap = FieldMap()) -> DataFrame:
     """Pages with the parsed body in ``doc`` and ``reason`` (null when the page is usable)."""
-    doc = F.from_json(F.col("body"), body_schema(fields))
-    parsed = spread_pages(issue_pages).select("page_id", "search", "start_at", "fetched_at", "status_code", "body", doc.alias("doc"))
+    doc = parse_body(F.col("body"), fields)
+    parsed = issue_pages.select("page_id", "search", "start_at", "fetched_at", "status_code", "body", doc.alias("doc"))
     reason = (
         F.when(F.col("status_code").isNull() | (F.col("status_code") != 200), F.lit("http_error"))
         .when(F.col("body").isNull(), F.lit("missing_body"))
@@ -80,8 +71,8 @@ def parse_pages(issue_pages: DataFrame, fields: FieldMap = FieldMap()) -> DataFr
 def _rows_where(parsed: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
     """Rows of ``parsed`` meeting a condition on the parsed body, parsing each body once.
 
-    A plain filter on the parsed body would be pushed below the parse (and below
-    the spread of the pages) and run ``from_json`` a second time; generating the
+    A plain filter on the parsed body would be pushed below the parse
+    and run ``from_json`` a second time; generating the
     kept rows from a conditional one-element array keeps the parse in one place.
     """
     kept = F.explode_outer(F.when(condition, F.array(F.struct(*columns))))
@@ -108,7 +99,7 @@ def snapshots(parsed: DataFrame, fields: FieldMap = FieldMap()) -> DataFrame:
 
     The usable test sits inside the exploded expression, and rows are filtered
     only after the explode: a filter on the parsed body would be pushed below the
-    parse and run ``from_json`` again (and before the pages are spread).
+    parse and run ``from_json`` again.
     """
     usable_issues = F.when(F.col("reason").isNull(), F.col("doc.issues"))
     entries = parsed.select("page_id", "fetched_at", F.explode_outer(usable_issues).alias("issue"))

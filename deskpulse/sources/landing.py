@@ -3,8 +3,8 @@
 A landing folder holds one table per source, as Parquet (``<name>.parquet``,
 the default) or as JSON lines (``<name>.json``, one page per line), chosen by the
 session setting ``deskpulse.landing.format``.  JSON is read with the declared
-schema below, never inferred, so a malformed line yields nulls instead of a
-different table shape.
+schema below, never inferred, and a malformed line fails the job instead of
+losing its record.
 """
 
 from __future__ import annotations
@@ -37,5 +37,5 @@ def read_landed(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     fmt = spark.conf.get(FORMAT_SETTING, "parquet")
     path = f"{landing_dir.rstrip('/')}/{name}.{fmt}"
     if fmt == "json":
-        return spark.read.schema(LANDED_SCHEMAS[name]).json(path)
+        return spark.read.schema(LANDED_SCHEMAS[name]).option("mode", "FAILFAST").json(path)
     return spark.read.parquet(path)

@@ -24,10 +24,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("report_date",), fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df``.
 
-    Rows are clustered by the partition columns first, so each partition is
-    written by one task as one file instead of one file per task.
+    Rows are clustered by the partition columns first, so that a partition is
+    written as few files; adaptive execution splits a large one over several tasks.
     """
-    writer = df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).format(fmt)
+    writer = df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.save(path)

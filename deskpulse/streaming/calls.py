@@ -1,12 +1,9 @@
 """Streaming ingest of the call feed and hourly contact counts with a lateness limit.
 
 Redelivered copies are dropped with streaming ``dropDuplicates`` on
-``contact_id``.  A copy may land any time later, so by default the
-de-duplication state has no watermark: it holds one key per contact, spread over
-the shuffle partitions (use the RocksDB state store for large feeds).  Given a
-``dedup_horizon_hours``, state is kept only that long after a contact's arrival
-(``dropDuplicatesWithinWatermark`` on ``landed_at``): bounded state, but a copy
-landing later than the horizon is kept as a new row.
+``contact_id``.  A copy may land any time later, so the de-duplication state has
+no watermark: it holds one key per contact, spread over the shuffle partitions
+(use the RocksDB state store for large feeds).
 """
 
 from __future__ import annotations
@@ -21,12 +18,9 @@ from deskpulse.sources.calls import CALL_COLUMNS
 from deskpulse.sources.sinks import read_table, write_table
 
 
-def unique_contacts(calls_stream: DataFrame, dedup_horizon_hours: int | None = None) -> DataFrame:
-    """The stream with each contact once (within the horizon, when one is given)."""
-    calls = calls_stream.select(*CALL_COLUMNS)
-    if dedup_horizon_hours is None:
-        return calls.dropDuplicates(["contact_id"])
-    return calls.withWatermark("landed_at", f"{int(dedup_horizon_hours)} hours").dropDuplicatesWithinWatermark(["contact_id"])
+def unique_contacts(calls_stream: DataFrame) -> DataFrame:
+    """The stream with each contact once, however late its copies land."""
+    return calls_stream.select(*CALL_COLUMNS).dropDuplicates(["contact_id"])
 
 
 def start_call_ingest(
@@ -34,10 +28,9 @@ def start_call_ingest(
     table_path: str,
     checkpoint: str,
     available_now: bool = True,
-    dedup_horizon_hours: int | None = None,
 ) -> StreamingQuery:
     """Append each new contact once to the call table at ``table_path``."""
-    unique = unique_contacts(calls_stream, dedup_horizon_hours)
+    unique = unique_contacts(calls_stream)
     writer = unique.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
     writer = writer.outputMode("append")
     if available_now:
@@ -52,14 +45,13 @@ def start_hourly_contacts(
     checkpoint: str,
     lateness_hours: int = 48,
     available_now: bool = True,
-    dedup_horizon_hours: int | None = None,
 ) -> StreamingQuery:
     """Maintain hourly contact counts; calls landing more than ``lateness_hours`` late go to ``late_path``.
 
     Each micro-batch writes its partial counts and its late rows into folders
     named by batch id; the counts table is the sum of the partial counts.
     """
-    unique = unique_contacts(calls_stream, dedup_horizon_hours)
+    unique = unique_contacts(calls_stream)
     limit = F.lit(lateness_hours * MICROS_PER_HOUR)
     delay = F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("queued_at"))
 
