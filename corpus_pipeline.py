@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.llm import decontamination, language_id, line_dedup, near_dedup, packing
-from deskpulse.llm.common import run_folder, stored
+from deskpulse.llm.common import bound_text_batches, run_folder, stored
 
 
 def _documents(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -25,28 +25,33 @@ def _documents(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; texts without letters go."""
+    bound_text_batches(spark)
     found = language_id.predict_language(F.col("text"), language_id.fit_languages(docs))
     return docs.where(found["lang"] != language_id.UNKNOWN)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that ten or more documents have."""
+    bound_text_batches(spark)
     return _documents(line_dedup.without_shared_lines(docs), docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near-copies, the one with the smallest id."""
+    bound_text_batches(spark)
     return near_dedup.without_near_copies(docs)
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no ten words in a row of a benchmark item."""
+    bound_text_batches(spark)
     found = decontamination.benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return _documents(found.where("n_hit = 0"), docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens in training sequences."""
+    bound_text_batches(spark)
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

@@ -14,6 +14,10 @@ from deskpulse.session import checkpoint_root, output_root
 # The white space of line and word rules: space, tab, line feed, vertical tab, form feed, carriage return.
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
+BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+DEFAULT_BATCH_ROWS = "10000"
+TEXT_BATCH_ROWS = 500
+
 
 def whole_text(text: Column) -> Column:
     """The text, with null as the empty text."""
@@ -76,6 +80,15 @@ def text_groups(texts: list[str], characters: int = 1 << 19) -> Iterator[list[st
         yield held
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Send rows to Python in batches small enough for long texts, unless the session sets a size of its own.
+
+    Spark's default counts rows only up to ten thousand, which may be any number of bytes.
+    """
+    if spark.conf.get(BATCH_ROWS_SETTING) == DEFAULT_BATCH_ROWS:
+        spark.conf.set(BATCH_ROWS_SETTING, str(TEXT_BATCH_ROWS))
+
+
 def run_folder(spark: SparkSession) -> str:
     """A new folder for one run's intermediate tables, where every executor reaches it."""
     return f"{checkpoint_root(spark) or output_root(spark)}/llm-runs/{uuid.uuid4().hex}"

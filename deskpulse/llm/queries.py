@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.llm import decontamination, html_text, language_id, line_dedup, near_dedup, packing, quality_rules, secret_scan, suffix_dedup, token_counts
-from deskpulse.llm.common import whole_text
+from deskpulse.llm.common import bound_text_batches, whole_text
 from deskpulse.plans.publish import job_output
 
 MODEL_CONTEXT = 4096  # tokens that fit a model's context
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    bound_text_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
