@@ -14,10 +14,10 @@ from datetime import date, timedelta
 from pyspark.sql import SparkSession
 
 from deskpulse.config import DEFAULT_SETTINGS
-from deskpulse.plans import backlog_jobs, call_jobs, daily_readout, report_jobs, ticket_jobs
+from deskpulse.plans import backlog_jobs, call_jobs, daily_readout, morning_readouts, report_jobs, ticket_jobs
 from deskpulse.sources.sinks import write_report
 
-JOB_MODULES = (call_jobs, ticket_jobs, report_jobs, backlog_jobs, daily_readout)
+JOB_MODULES = (call_jobs, ticket_jobs, report_jobs, backlog_jobs, daily_readout, morning_readouts)
 
 
 def available_jobs() -> dict:

@@ -10,9 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.time import day_bounds, local_date
+from deskpulse.functions.time import MICROS_PER_HOUR, day_bounds, local_date, local_midnight
 from deskpulse.operators.tickets import PAYLOAD_COLUMNS, RANK_COLUMNS, is_resolved, is_unresolved, range_cohort, ttr_hours
 
+CURVE_HOURS = (1, 4, 8, 24, 72, 168, 720)
 LABEL_FIELDS = ("assignee", "channel", "organization", "component")
 # Every character with Unicode's White_Space property, as a character class.
 UNICODE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
@@ -68,6 +69,35 @@ def split_labels(tickets: DataFrame) -> DataFrame:
     return labelled.join(main.where("n > 1"), ["field", "label"]).select("field", "spelling", "tickets", "main_spelling")
 
 
+def time_to_resolve_curve(tickets: DataFrame, project: str, end: date, zone: str, hours: tuple[int, ...] = CURVE_HOURS) -> DataFrame:
+    """Per channel, the estimated share of tickets still unresolved after each number of hours.
+
+    The Kaplan-Meier estimate: tickets open at the start of ``end`` count for as
+    long as they were watched, so slow tickets are not left out.  ``at_risk`` are
+    the tickets watched for longer.  Tickets resolved before their creation are
+    left out.  Tickets are counted per age first and ranked within each hour of
+    age, so that a channel with most of the tickets is not one task's work.
+    """
+    limit = F.lit(local_midnight(end, zone))
+    watched = tickets.where((F.col("project") == project) & F.col("channel").isNotNull() & (F.col("created_at") < limit))
+    closed = F.coalesce(F.col("resolved_at") < limit, F.lit(False))
+    age = F.unix_micros(F.when(closed, F.col("resolved_at")).otherwise(limit)) - F.unix_micros("created_at")
+    aged = watched.select("channel", age.alias("age"), closed.alias("closed")).where("age >= 0")
+    ages = aged.groupBy("channel", "age").agg(F.count_if("closed").alias("resolved"), F.count("*").alias("n"))
+    banded = ages.withColumn("band", F.ceil(F.col("age") / MICROS_PER_HOUR))  # a whole number of hours closes its band
+
+    older = Window.partitionBy("channel").orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = banded.groupBy("channel", "band").agg(F.sum("n").alias("in_band"))
+    before = bands.select("channel", "band", F.coalesce(F.sum("in_band").over(older), F.lit(0)).alias("older"))
+    as_old = Window.partitionBy("channel", "band").orderBy(F.desc("age")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = banded.withColumn("as_old", F.sum("n").over(as_old)).join(before, ["channel", "band"])
+    stayed = 1 - F.col("resolved") / (F.col("older") + F.col("as_old"))
+    shares = [F.coalesce(F.product(F.when(F.col("band") <= h, stayed)), F.lit(1.0)).alias(f"share_{h}") for h in hours]
+    left = [F.coalesce(F.sum(F.when(F.col("band") > h, F.col("n"))), F.lit(0)).alias(f"left_{h}") for h in hours]
+    points = [F.struct(F.lit(h).alias("hours"), F.col(f"share_{h}").alias("share_open"), F.col(f"left_{h}").alias("at_risk")) for h in hours]
+    return steps.groupBy("channel").agg(*shares, *left).select("channel", F.inline(F.array(*points)))
+
+
 def readout_restatements(spark: SparkSession, snapshots: DataFrame, project: str, start: date, end: date, zone: str, resolved_status: str) -> DataFrame:
     """Each report day's ticket figures as known at the end of the day after, and as known now.
 

@@ -179,6 +179,11 @@ def split_labels(spark: SparkSession, landing_dir: str, settings: ReportSettings
     return review.split_labels(inputs.tickets(spark, landing_dir, settings))
 
 
+def time_to_resolve_curve(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per channel, the share of tickets still unresolved after 1 hour up to 30 days, open tickets included."""
+    return review.time_to_resolve_curve(inputs.tickets(spark, landing_dir, settings), settings.project, settings.history_end, settings.zone)
+
+
 def readout_restatements(spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each past day's ticket figures as known the day after and now, to see which sent reports no longer hold."""
     snaps = inputs.snapshots(spark, landing_dir, settings)
@@ -297,7 +302,24 @@ counted AS (
   WHERE page_id IN (SELECT page_id FROM usable_pages))
 SELECT page_id, search, fetched_at, expected, landed FROM counted WHERE known AND landed < expected"""
 
-SCAN_ISSUE_PAGES_SQL = f"WITH {SNAPSHOTS_CTE}\nSELECT * FROM snapshots"
+TIME_TO_RESOLVE_CURVE_SQL = f"""WITH {TICKETS_CTE},
+watched AS (
+  SELECT channel, created_at, TIMESTAMPTZ '2025-12-01 00:00:00-05' AS until,
+         coalesce(resolved_at < TIMESTAMPTZ '2025-12-01 00:00:00-05', false) AS closed, resolved_at
+  FROM tickets WHERE project = '10000' AND channel IS NOT NULL AND created_at < TIMESTAMPTZ '2025-12-01 00:00:00-05'),
+aged AS (
+  SELECT channel, closed, epoch_us(CASE WHEN closed THEN resolved_at ELSE until END) - epoch_us(created_at) AS age
+  FROM watched WHERE NOT closed OR resolved_at >= created_at),
+steps AS (
+  SELECT channel, age, count(*) FILTER (WHERE closed) AS resolved,
+         sum(count(*)) OVER (PARTITION BY channel ORDER BY age DESC) AS as_old, count(*) AS n
+  FROM aged GROUP BY channel, age)
+SELECT channel, hours::INT AS hours,
+       coalesce(product(1 - resolved / as_old) FILTER (WHERE age <= hours * 3600000000), 1) AS share_open,
+       coalesce(sum(n) FILTER (WHERE age > hours * 3600000000), 0)::BIGINT AS at_risk
+FROM steps CROSS JOIN (SELECT unnest([1, 4, 8, 24, 72, 168, 720]) AS hours) GROUP BY channel, hours"""
+
+SCAN_ISSUE_PAGES_SQL =f"WITH {SNAPSHOTS_CTE}\nSELECT * FROM snapshots"
 
 STATUS_TIMELINE_SQL = f"""WITH {SNAPSHOTS_CTE},
 observed AS (

@@ -12,25 +12,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A header row, quotes doubled inside quoted text and no trimming: what spreadsheets read back unchanged.
+FORMAT_OPTIONS = {"csv": {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}}
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.save(path)
+    df.write.mode("overwrite").format(fmt).options(**FORMAT_OPTIONS.get(fmt, {})).save(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("report_date",), fmt: str = "parquet") -> None:
+def write_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str] = ("report_date",), fmt: str = "parquet", clustered: bool = False
+) -> None:
     """Replace only the partitions present in ``df``.
 
     Rows are clustered by the partition columns first, so that a partition is
-    written as few files; adaptive execution splits a large one over several tasks.
+    written as few files; adaptive execution splits a large one over several
+    tasks.  Rows that are ``clustered`` already are written as they stand.
     """
-    writer = df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.save(path)
+    rows = df if clustered else df.hint("rebalance", *partition_by)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).format(fmt)
+    writer.options(**FORMAT_OPTIONS.get(fmt, {})).save(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None, fmt: str = "parquet") -> DataFrame:

@@ -62,6 +62,7 @@ PAIRS = {
     "reconcile_calls_with_metrics": (call_jobs.reconcile_calls_with_metrics, call_jobs.RECONCILE_CALLS_WITH_METRICS_SQL),
     "call_volume_anomalies": (call_jobs.call_volume_anomalies, call_jobs.CALL_VOLUME_ANOMALIES_SQL),
     "scan_issue_pages": (ticket_jobs.scan_issue_pages, ticket_jobs.SCAN_ISSUE_PAGES_SQL),
+    "time_to_resolve_curve": (ticket_jobs.time_to_resolve_curve, ticket_jobs.TIME_TO_RESOLVE_CURVE_SQL),
     "status_timeline": (ticket_jobs.status_timeline, ticket_jobs.STATUS_TIMELINE_SQL),
     "agent_scorecard_daily": (report_jobs.agent_scorecard_daily, report_jobs.AGENT_SCORECARD_DAILY_SQL),
     "agent_scorecard_weekly": (report_jobs.agent_scorecard_weekly, report_jobs.AGENT_SCORECARD_WEEKLY_SQL),
