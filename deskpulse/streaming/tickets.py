@@ -6,25 +6,21 @@ the ticket log, in a folder named by batch id (a replayed batch overwrites its
 own folder).  The current table is the highest-ranked row per key over the log,
 so a late, older snapshot never overrides a newer one.
 
-Daily flow: a per-ticket state (``applyInPandasWithState``) holds the rank and
-the counted days of the ticket's best snapshot.  When a better snapshot arrives
-the operator emits -1 for the days it counted before and +1 for the new ones;
-the flow is the sum of these changes per project and day.
+Daily flow: a streaming aggregation holds the rank and the counted days of each
+ticket's best snapshot.  Every micro-batch writes the tickets it saw; a ticket's
+newer row takes the place of its earlier ones, so a revised resolution moves the
+count from the old day to the new one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from deskpulse.config import FieldMap
 from deskpulse.functions.time import local_date
-from deskpulse.operators.tickets import latest_snapshots
+from deskpulse.operators.tickets import RANK_COLUMNS, latest_snapshots
 from deskpulse.sources import issues
 from deskpulse.sources.sinks import read_table, write_table
 
@@ -68,77 +64,41 @@ def quarantine_table(spark: SparkSession, quarantine_path: str) -> DataFrame:
     return read_table(spark, quarantine_path, schema=QUARANTINE_SCHEMA).drop("batch_id")
 
 
-FLOW_CHANGE_SCHEMA = "project string, day date, created bigint, resolved bigint"
-FLOW_STATE_SCHEMA = (
-    "has_updated boolean, updated_us bigint, fetched_us bigint, page_id bigint, "
-    "project string, created_day date, resolved_day date"
+FLOW_LOG_SCHEMA = (
+    "ticket_key string, latest struct<updated_at: timestamp, fetched_at: timestamp, page_id: bigint, "
+    "project: string, created_day: date, resolved_day: date>, batch_id bigint"
 )
 
 
-def _rank(has_updated, updated_us, fetched_us, page_id) -> tuple:
-    return (bool(has_updated), int(updated_us) if has_updated else 0, int(fetched_us), int(page_id))
-
-
-def _flow_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit retractions and additions when a ticket's best snapshot changes."""
-    best = None
-    if state.exists:
-        has_u, upd, fet, pid, project, cday, rday = state.get
-        best = (_rank(has_u, upd, fet, pid), project, cday, rday)
-    old = best
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            rank = _rank(row.has_updated, row.updated_us, row.fetched_us, row.page_id)
-            if best is None or rank > best[0]:
-                best = (rank, _none(row.project), _none(row.created_day), _none(row.resolved_day))
-    if best is old:
-        return
-    rows = []
-    for sign, snap in ((-1, old), (1, best)):
-        if snap is None or snap[1] is None:
-            continue
-        if snap[2] is not None:
-            rows.append((snap[1], snap[2], sign, 0))
-        if snap[3] is not None:
-            rows.append((snap[1], snap[3], 0, sign))
-    rank = best[0]
-    state.update((rank[0], rank[1], rank[2], rank[3], best[1], best[2], best[3]))
-    if rows:
-        yield pd.DataFrame(rows, columns=["project", "day", "created", "resolved"])
-
-
-def _none(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
 def start_daily_flow(
     pages_stream: DataFrame, changes_path: str, checkpoint: str, zone: str, fields: FieldMap = FieldMap(), available_now: bool = True
 ) -> StreamingQuery:
-    """Keep per-ticket state and append count changes per project and local day."""
+    """Keep each ticket's highest-ranked snapshot as state; write the tickets seen in a micro-batch to its folder."""
     snaps = issues.snapshots(issues.parse_pages(pages_stream, fields), fields).select(
         "ticket_key",
-        F.col("updated_at").isNotNull().alias("has_updated"),
-        F.unix_micros("updated_at").alias("updated_us"),
-        F.unix_micros("fetched_at").alias("fetched_us"),
-        "page_id",
+        *RANK_COLUMNS,
         "project",
         local_date(F.col("created_at"), zone).alias("created_day"),
         local_date(F.col("resolved_at"), zone).alias("resolved_day"),
     )
-    changes = snaps.groupBy("ticket_key").applyInPandasWithState(
-        _flow_changes, FLOW_CHANGE_SCHEMA, FLOW_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = changes.writeStream.format("parquet").option("path", changes_path).option("checkpointLocation", checkpoint)
-    writer = writer.outputMode("append")
+    latest = snaps.groupBy("ticket_key").agg(F.max(F.struct(*RANK_COLUMNS, "project", "created_day", "resolved_day")).alias("latest"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch, f"{changes_path}/batch_id={batch_id}")
+
+    writer = latest.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def daily_flow_table(spark: SparkSession, changes_path: str) -> DataFrame:
-    """Created and resolved counts per project and day: the sum of all changes, zero rows dropped."""
-    changes = read_table(spark, changes_path, schema=FLOW_CHANGE_SCHEMA)
-    flow = changes.groupBy("project", "day").agg(
-        F.sum("created").cast("long").alias("created"), F.sum("resolved").cast("long").alias("resolved")
+    """Created and resolved counts per project and local day; only a ticket's latest row counts."""
+    log = read_table(spark, changes_path, schema=FLOW_LOG_SCHEMA)
+    current = log.groupBy("ticket_key").agg(F.max("latest").alias("latest")).select("latest.*").where(F.col("project").isNotNull())
+    moves = F.array(
+        F.struct(F.col("created_day").alias("day"), F.lit(1).alias("created"), F.lit(0).alias("resolved")),
+        F.struct(F.col("resolved_day").alias("day"), F.lit(0).alias("created"), F.lit(1).alias("resolved")),
     )
-    return flow.where((F.col("created") > 0) | (F.col("resolved") > 0))
+    counted = current.select("project", F.inline(moves)).where(F.col("day").isNotNull())
+    return counted.groupBy("project", "day").agg(F.sum("created").alias("created"), F.sum("resolved").alias("resolved"))
