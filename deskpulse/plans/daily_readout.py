@@ -28,11 +28,8 @@ from deskpulse.plans.report_jobs import (
     UNRESOLVED_BY_CHANNEL_SQL,
     UNRESOLVED_DETAILS_SQL,
 )
-from deskpulse.plans.ticket_jobs import refresh_tickets
 from deskpulse.sources import calls as call_source
 from deskpulse.sources import directories
-from deskpulse.sources.issues import TICKET_COLUMNS
-from deskpulse.sources.landing import read_landed
 
 REPORTS = (
     "contacts_by_queue",
@@ -45,21 +42,18 @@ REPORTS = (
 
 
 def land_sources(spark: SparkSession, landing_dir: str, settings: ReportSettings, out_dir: str) -> dict[str, DataFrame]:
-    """Write the directories, the report day's calls and the ticket table; return them read back.
+    """Write the directories and the report day's calls; return them read back.
 
     Only the calls whose hour window starts on the report day are landed (as that
     day's partition of the call table), so a daily run reads and writes one day
-    of the call feed, not its whole history.  The ticket table reflects every
-    snapshot (the ledger and the current statuses depend on all of them), but is
-    refreshed from the previous day's version with the pages fetched since.
+    of the call feed, not its whole history.
     """
     queues = publish_table(inputs.queue_directory(spark, landing_dir), "queue_directory", out_dir)
     agents = publish_table(inputs.agent_directory(spark, landing_dir), "agent_directory", out_dir)
     lo, hi = day_bounds(settings.report_day, settings.zone)
     day_calls = call_source.ingest_queued_calls(contacts.calls_in_range(inputs.calls(spark, landing_dir), lo, hi))
     calls = publish_day(day_calls, "calls", settings.report_day, out_dir)
-    tickets = refresh_tickets(spark, read_landed(spark, landing_dir, "issue_pages"), settings, settings.report_day, out_dir)
-    return {"queues": queues, "agents": agents, "calls": calls, "tickets": tickets.select(*TICKET_COLUMNS)}
+    return {"queues": queues, "agents": agents, "calls": calls}
 
 
 def build_reports(landed: dict[str, DataFrame], settings: ReportSettings) -> dict[str, DataFrame]:
@@ -100,7 +94,8 @@ def daily_readout_job(
     """Run the readout for the report day; one row per report with its number of rows."""
     out_dir = job_output(spark, landing_dir, out_dir)
     root = table_path(spark, "daily_readout", out_dir)
-    landed = land_sources(spark, landing_dir, settings, root)
+    # All ticket reports share one stored table; only pages that landed since its last version are parsed.
+    landed = land_sources(spark, landing_dir, settings, root) | {"tickets": inputs.tickets(spark, landing_dir, settings, out_dir)}
     written = []
     for name, report in build_reports(landed, settings).items():
         if name == "backlog_ledger":

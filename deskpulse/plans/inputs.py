@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.config import ReportSettings
 from deskpulse.sources import directories, issues, metrics
 from deskpulse.sources.landing import read_landed
-from deskpulse.operators.tickets import current_tickets
+from deskpulse.plans.ticket_table import stored_tickets
 
 
 def queue_directory(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -45,9 +45,9 @@ def snapshots(spark: SparkSession, landing_dir: str, settings: ReportSettings) -
     return issues.snapshots(parsed_issue_pages(spark, landing_dir, settings), settings.fields)
 
 
-def tickets(spark: SparkSession, landing_dir: str, settings: ReportSettings) -> DataFrame:
-    """The current ticket table: the latest snapshot of each ticket key."""
-    return current_tickets(snapshots(spark, landing_dir, settings))
+def tickets(spark: SparkSession, landing_dir: str, settings: ReportSettings, out_dir: str | None = None) -> DataFrame:
+    """The current ticket table: the latest snapshot of each ticket key, from the stored table."""
+    return stored_tickets(spark, landing_dir, settings.fields, out_dir).select(*issues.TICKET_COLUMNS)
 
 
 # DuckDB SQL restating the canonical inputs over the landed tables (registered as

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from deskpulse.operators import approx, profile, review
 from deskpulse.operators import tickets as ops
 from deskpulse.plans import inputs
 from deskpulse.plans.inputs import CURRENT_TICKETS_SQL, SNAPSHOTS_CTE, TICKETS_CTE
-from deskpulse.plans.publish import job_output, partition_path, publish_day, publish_table, table_path
+from deskpulse.plans.publish import job_output, publish_table, table_path
 from deskpulse.sources import issues
 from deskpulse.sources.landing import read_landed
 from deskpulse.sources.sinks import read_table, write_table
@@ -38,76 +37,11 @@ def short_issue_pages(spark: SparkSession, landing_dir: str, settings: ReportSet
     return issues.short_pages(inputs.parsed_issue_pages(spark, landing_dir, settings))
 
 
-def load_tickets(
-    spark: SparkSession, issue_pages: DataFrame, settings: ReportSettings, out_dir: str | None = None
-) -> DataFrame:
-    """Quarantine unusable pages, write the ticket table, return it read back."""
-    parsed = issues.parse_pages(issue_pages, settings.fields)
-    publish_table(issues.quarantine(parsed), "issue_page_quarantine", out_dir)
-    current = ops.latest_snapshots(issues.snapshots(parsed, settings.fields))
-    # The stored table keeps the rank of each row, so later loads can upsert into it.
-    stored = publish_table(current, "tickets", out_dir)
-    return stored.select(*issues.TICKET_COLUMNS)
-
-
-# The stored ticket table: the ticket columns plus the rank of each row's snapshot.
-TICKET_TABLE_DDL = (
-    "ticket_key string, project string, channel string, created_at timestamp, updated_at timestamp, "
-    "resolved_at timestamp, assignee string, t1_transfer_date string, status string, organization string, "
-    "component string, fetched_at timestamp, page_id bigint"
-)
-
-
-def _latest_version_before(spark: SparkSession, table: str, merged_pages: str, day):
-    """The latest report date before ``day`` with both a ticket version and its merged pages (one value), or None.
-
-    A run that stopped between the two writes leaves a version without its pages, which does not count.
-    """
-    try:
-        versions = read_table(spark, table, schema=f"{TICKET_TABLE_DDL}, report_date date").select("report_date").distinct()
-        pages = read_table(spark, merged_pages, schema="page_id bigint, report_date date").select("report_date").distinct()
-    except AnalysisException:
-        return None
-    return versions.join(pages, "report_date").where(F.col("report_date") < F.lit(day)).agg(F.max("report_date")).first()[0]
-
-
-def refresh_tickets(
-    spark: SparkSession, issue_pages: DataFrame, settings: ReportSettings, day, out_dir: str
-) -> DataFrame:
-    """The ticket table as of ``day``, stored as that day's version; returns it read back.
-
-    Starts from the latest version stored for an earlier day and parses only the
-    pages that version has not merged yet (an anti-join on ``page_id``, which
-    reads one column of the landing), so a daily run parses the new pages
-    instead of the whole history, also when pages land late.  Merging keeps the
-    highest-ranked snapshot per key, so the result equals the table built from
-    all pages.  Without an earlier version every page is parsed.  Unusable pages
-    among the parsed ones go to that day's quarantine.
-    """
-    table = table_path(spark, "ticket_versions", out_dir)
-    merged_pages = table_path(spark, "merged_pages", out_dir)
-    previous_day = _latest_version_before(spark, table, merged_pages, day)
-    pages, base, seen = issue_pages, None, None
-    if previous_day is not None:
-        base = read_table(spark, partition_path(table, previous_day), schema=TICKET_TABLE_DDL)
-        seen = read_table(spark, partition_path(merged_pages, previous_day), schema="page_id bigint")
-        pages = issue_pages.join(seen, "page_id", "left_anti")
-    parsed = issues.parse_pages(pages, settings.fields)
-    publish_day(issues.quarantine(parsed), "issue_page_quarantine", day, out_dir)
-    fresh = ops.latest_snapshots(issues.snapshots(parsed, settings.fields))
-    merged = fresh if base is None else ops.latest_snapshots(base.unionByName(fresh))
-    current = publish_day(merged, "ticket_versions", day, out_dir)
-    new_ids = pages.select("page_id")
-    publish_day(new_ids if seen is None else seen.unionByName(new_ids), "merged_pages", day, out_dir)
-    return current.select(*issues.TICKET_COLUMNS)
-
-
 def current_tickets(
     spark: SparkSession, landing_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
-    """The current ticket table, one row per ticket key, latest update wins."""
-    out_dir = job_output(spark, landing_dir, out_dir)
-    return load_tickets(spark, read_landed(spark, landing_dir, "issue_pages"), settings, out_dir)
+    """The current ticket table, one row per ticket key, latest update wins; new pages are merged into it first."""
+    return inputs.tickets(spark, landing_dir, settings, out_dir)
 
 
 def upsert_tickets(

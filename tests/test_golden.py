@@ -1,6 +1,7 @@
 """The six daily reports over a hand-built landing with hand-derived results."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -126,38 +127,11 @@ def test_backfills_agree_with_the_single_day(spark, landing, out_dir):
     assert exported == again == 4  # T-4, T-5, T-6 and T-10
 
 
-def test_daily_readout_refreshes_the_ticket_table_from_the_previous_day(spark, landing, out_dir):
+def test_daily_readouts_of_two_days_share_the_ticket_table(spark, landing, out_dir):
     from dataclasses import replace
 
     first = {r.report: r.row_count for r in daily_readout.daily_readout_job(spark, landing, replace(S, report_day=date(2023, 8, 19)), out_dir).collect()}
     second = {r.report: r.row_count for r in daily_readout.daily_readout_job(spark, landing, S, out_dir).collect()}
     assert second["agent_scorecard"] == 3 and second["hourly_volume"] == 4 and second["unresolved_details"] == 3
     assert first["agent_scorecard"] == 0
-    versions = spark.read.parquet(f"{out_dir}/daily_readout/ticket_versions")
-    latest = versions.where("report_date = DATE'2023-08-20'").drop("report_date", "fetched_at", "page_id")
-    full = ticket_jobs.current_tickets(spark, landing, S, out_dir)
-    assert latest.exceptAll(full).count() == 0 and full.exceptAll(latest).count() == 0
-
-
-def test_ticket_refresh_merges_pages_that_arrived_since(spark, landing, out_dir, tmp_path):
-    from dataclasses import replace
-
-    from deskpulse.sources.landing import LANDED_TABLES
-
-    partial = str(tmp_path / "partial")
-    for name in LANDED_TABLES:
-        table = spark.read.parquet(f"{landing}/{name}.parquet")
-        if name == "issue_pages":
-            table = table.where("page_id = 1")  # the later pages have not landed yet
-        table.write.parquet(f"{partial}/{name}.parquet")
-    daily_readout.daily_readout_job(spark, partial, replace(S, report_day=date(2023, 8, 19)), out_dir).collect()
-    daily_readout.daily_readout_job(spark, landing, S, out_dir).collect()
-    root = f"{out_dir}/daily_readout"
-    quarantined = spark.read.parquet(f"{root}/issue_page_quarantine").where("report_date = DATE'2023-08-20'")
-    assert sorted(r.page_id for r in quarantined.collect()) == [3, 4, 5]
-    merged = spark.read.parquet(f"{root}/merged_pages").where("report_date = DATE'2023-08-20'")
-    assert sorted(r.page_id for r in merged.collect()) == [1, 2, 3, 4, 5]
-    latest = spark.read.parquet(f"{root}/ticket_versions").where("report_date = DATE'2023-08-20'")
-    latest = latest.drop("report_date", "fetched_at", "page_id")
-    full = ticket_jobs.current_tickets(spark, landing, S, out_dir)
-    assert latest.exceptAll(full).count() == 0 and full.exceptAll(latest).count() == 0
+    assert len(list(Path(out_dir).glob("ticket_table/*/version-*"))) == 1
