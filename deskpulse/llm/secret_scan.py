@@ -75,9 +75,13 @@ def find_secrets(text: str, ratio: np.ndarray, limit: float) -> list[tuple[str,
     """Spans (kind, start, end) of one text in code points, end exclusive, by start and then kind."""
     spans = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)] + [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(spans)
+    known = sorted(spans, key=lambda span: span[1])
+    passed = reach = 0  # known spans that start before the token's end, and where the last of them ends
     for m in TOKEN.finditer(text):
-        if any(start < m.end() and m.start() < end for _, start, end in known):
+        while passed < len(known) and known[passed][1] < m.end():
+            reach = max(reach, known[passed][2])
+            passed += 1
+        if reach > m.start():
             continue
         codes = _codes(m[0])
         if ratio[codes[:-1], codes[1:]].mean() > limit:

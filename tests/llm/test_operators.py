@@ -293,3 +293,16 @@ def test_page_text(spark):
 def test_decision_tree_learns_its_table():
     features, labels = html_text.labelled_blocks()
     assert [html_text.is_article(html_text.default_tree(), row) for row in features] == labels.tolist()
+
+
+def test_random_tokens_never_overlap_known_secrets():
+    """Texts made up for the test, with secrets of all kinds next to and inside each other."""
+    parts = ["token=", "AKIA" + "B2" * 8, "0123456789abcdef" * 2, "/x_y-z", "zzzzqqqqxxxx", " ", "\n", "é"]
+    generator = np.random.default_rng(5)
+    always = np.ones((secret_scan.EDGE + 1, secret_scan.EDGE + 1))
+    for _ in range(500):
+        text = "".join(generator.choice(parts, size=20))
+        spans = secret_scan.find_secrets(text, always, 0.0)
+        known = [(start, end) for kind, start, end in spans if kind != "random"]
+        free = [m.span() for m in secret_scan.TOKEN.finditer(text) if all(end <= m.start() or m.end() <= start for start, end in known)]
+        assert [(start, end) for kind, start, end in spans if kind == "random"] == free
