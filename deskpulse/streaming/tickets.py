@@ -4,7 +4,8 @@ Ticket table: every micro-batch of issue pages is parsed; unusable pages go to
 the quarantine output and each key's best snapshot of the batch is appended to
 the ticket log, in a folder named by batch id (a replayed batch overwrites its
 own folder).  The current table is the highest-ranked row per key over the log,
-so a late, older snapshot never overrides a newer one.
+so a late, older snapshot never overrides a newer one.  Every so many batches the
+log so far is merged into a table of its own, and readers start from there.
 
 Daily flow: a streaming aggregation holds the rank and the counted days of each
 ticket's best snapshot.  Every micro-batch writes the tickets it saw; a ticket's
@@ -14,6 +15,7 @@ count from the old day to the new one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,7 @@ TICKET_LOG_SCHEMA = (
     "resolved_at timestamp, assignee string, t1_transfer_date string, status string, organization string, "
     "component string, fetched_at timestamp, page_id bigint, batch_id bigint"
 )
+MERGE_EVERY = 50  # micro-batches between two merges of the ticket log
 QUARANTINE_SCHEMA = "page_id bigint, search string, fetched_at timestamp, status_code int, reason string, batch_id bigint"
 
 
@@ -39,13 +42,17 @@ def start_ticket_upserts(
     checkpoint: str,
     fields: FieldMap = FieldMap(),
     available_now: bool = True,
+    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Stream issue pages into the ticket log and the quarantine, one folder per micro-batch."""
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = issues.parse_pages(batch, fields).persist()
         write_table(issues.quarantine(parsed), f"{quarantine_path}/batch_id={batch_id}")
         write_table(latest_snapshots(issues.snapshots(parsed, fields)), f"{log_path}/batch_id={batch_id}")
         parsed.unpersist()
+        if (batch_id + 1) % merge_every == 0:
+            write_table(_latest_rows(batch.sparkSession, log_path), f"{_merged_path(log_path)}/batch_id={batch_id}")
 
     writer = pages_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -53,10 +60,33 @@ def start_ticket_upserts(
     return writer.start()
 
 
+def _merged_path(log_path: str) -> str:
+    return f"{log_path}_merged"
+
+
+def _latest_rows(spark: SparkSession, log_path: str) -> DataFrame:
+    """Each ticket's highest-ranked row: the last merged table and the log's batches since.
+
+    A merged table counts once the log has a later batch; until then a restarted
+    stream may still be replacing it.
+    """
+    log = read_table(spark, log_path, schema=TICKET_LOG_SCHEMA)
+    try:
+        merged = read_table(spark, _merged_path(log_path), schema=TICKET_LOG_SCHEMA)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return latest_snapshots(log)
+    newest = log.agg(F.max("batch_id")).first()[0]
+    start = merged.where(F.col("batch_id") < F.lit(newest)).agg(F.max("batch_id")).first()[0]
+    if start is None:
+        return latest_snapshots(log)
+    return latest_snapshots(merged.where(F.col("batch_id") == start).unionByName(log.where(F.col("batch_id") > start)))
+
+
 def ticket_table(spark: SparkSession, log_path: str) -> DataFrame:
     """The current ticket table over the ticket log."""
-    log = read_table(spark, log_path, schema=TICKET_LOG_SCHEMA).drop("batch_id")
-    return latest_snapshots(log).select(*issues.TICKET_COLUMNS)
+    return _latest_rows(spark, log_path).select(*issues.TICKET_COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, quarantine_path: str) -> DataFrame:

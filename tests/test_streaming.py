@@ -123,6 +123,30 @@ def test_daily_flow_moves_counts_when_a_resolution_changes(spark, out_dir):
     assert flow == {("2025-06-10", 1, 0), ("2025-06-12", 0, 1)}
 
 
+def test_ticket_log_is_merged_every_few_batches(spark, out_dir):
+    from deskpulse.streaming import tickets as ticket_streams
+
+    created, src, log = "2025-06-10T09:00:00.000-0400", f"{out_dir}/source", f"{out_dir}/log"
+    for n in range(5):
+        # T-0 changes on every page, and each page has a ticket of its own.
+        updated = f"2025-06-1{n}T12:00:00.000-0400"
+        page = made_up_page(n, T0 + timedelta(days=n), [("T-0", created, updated, None, f"Step {n}"), (f"T-{n + 1}", created, updated, None, "Open")])
+        spark.createDataFrame([page], ISSUE_PAGES_DDL).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(ISSUE_PAGES_DDL).parquet(src)
+        ticket_streams.start_ticket_upserts(stream, log, f"{out_dir}/quarantine", f"{out_dir}/checkpoint", merge_every=2).awaitTermination()
+    expected = {"T-0": "Step 4"} | {f"T-{n + 1}": "Open" for n in range(5)}
+    table = ticket_streams.ticket_table(spark, log)
+    assert {r.ticket_key: r.status for r in table.collect()} == expected and table.count() == len(expected)
+    # Without the batches that are merged already, the table is the same.
+    merged = spark.read.parquet(f"{log}_merged")
+    assert sorted(r.batch_id for r in merged.select("batch_id").distinct().collect()) == [1, 3]
+    spark.createDataFrame([], ticket_streams.TICKET_LOG_SCHEMA).drop("batch_id").write.mode("overwrite").parquet(f"{log}/batch_id=0")
+    assert {r.ticket_key: r.status for r in ticket_streams.ticket_table(spark, log).collect()} == expected
+    # A merged table of the newest batch may be incomplete, so it is not read.
+    merged.where("batch_id = 3").drop("batch_id").limit(1).write.parquet(f"{log}_merged/batch_id=4")
+    assert {r.ticket_key: r.status for r in ticket_streams.ticket_table(spark, log).collect()} == expected
+
+
 def test_json_lines_landing_reads_like_parquet(spark, data_root, out_dir):
     from deskpulse.plans import call_jobs, ticket_jobs
     from deskpulse.sources.landing import FORMAT_SETTING, LANDED_TABLES
