@@ -24,7 +24,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from deskpulse.llm.common import run_folder, stored, whole_text
-from deskpulse.llm.shingles import INVERSES, MULTIPLIER, POWERS, STRETCH, mix
+from deskpulse.llm.shingles import INVERSES, POWERS, STRETCH, mix
 
 GRAM = 32
 SHALLOW = 24  # bytes sorted by multikey quicksort, a multiple of 8
