@@ -6,9 +6,11 @@ a text, so that two texts draw alike as often as they are alike.  Runs of draws
 form bands; texts that share a band are candidates, and every link is verified
 on the texts' whole shingle weights.
 
-Within a band's bucket texts are compared with the one that shares most buckets
-with others, not with each other.  Texts that this does not place are then
-compared with their neighbours in the order of the following bands.
+Within a band's bucket texts are first compared with the one that shares most
+buckets with others, and those that this does not place with their neighbours in
+the order of the following bands.  That joins most texts of a large bucket in one
+class.  Every two texts of a bucket that are still in different classes are then
+compared with each other, so no link between texts that share a band is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ BANDS, ROWS = 25, 5
 CELLS = 1 << 16  # document frequencies are counted in as many hashed cells
 COMMON_SHARE = 0.1  # shingles in a smaller share of the documents weigh in full
 EMPTY = np.uint64(MASK)
+BLOCK = 256  # texts of a bucket compared with as many others at a time
+COLUMNS = 4096  # shingles that a comparison of two blocks holds at a time
 
 
 def _cell_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -140,6 +144,75 @@ def _verified(pairs: DataFrame, sets: DataFrame, weights: np.ndarray, threshold:
     return pairs.join(left, "a").join(right, "b").where(similarity("a_set", "b_set") >= threshold).select("a", "b")
 
 
+def _linked_classes(rows: pd.DataFrame, weights: np.ndarray, threshold: float) -> pd.DataFrame:
+    """Which classes the strays among ``rows`` are linked to: every stray is compared with every other row."""
+    sets = [np.frombuffer(x, np.uint32) for x in rows["shingles"]]
+    sizes = np.array([len(x) for x in sets])
+    owner, kinds = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+    new = np.flatnonzero(np.r_[True, (kinds[1:] != kinds[:-1]) | (owner[1:] != owner[:-1])])
+    times = np.arange(len(kinds)) - np.repeat(new, np.diff(np.r_[new, len(kinds)]))  # a text's second copy of a shingle only meets other second copies
+    value = weights[kinds % CELLS]
+    total = np.bincount(owner, value, minlength=len(sets))
+    stray = rows["stray"].to_numpy()
+    number = np.cumsum(stray) - 1
+    number[~stray] = np.cumsum(~stray)[~stray] - 1
+    column = np.unique(kinds.astype(np.uint64) | times.astype(np.uint64) << np.uint64(32), return_inverse=True)[1]
+    of_stray = stray[owner]
+    both = (np.bincount(column[of_stray], minlength=column.max() + 1) > 0) & (np.bincount(column[~of_stray], minlength=column.max() + 1) > 0)
+    column, met = (np.cumsum(both) - 1)[column], both[column]
+    shared = np.zeros((int(stray.sum()), int((~stray).sum())))
+    for begin in range(0, int(both.sum()), COLUMNS):
+        here = met & (column >= begin) & (column < begin + COLUMNS)
+        left, right = np.zeros((shared.shape[0], COLUMNS)), np.zeros((shared.shape[1], COLUMNS))
+        one, other = here & of_stray, here & ~of_stray
+        left[number[owner[one]], column[one] - begin] = value[one]
+        right[number[owner[other]], column[other] - begin] = 1
+        shared += left @ right.T
+    a, b = np.nonzero(shared >= threshold * (total[stray][:, None] + total[~stray] - shared))
+    classes = rows["class"].to_numpy()
+    found = pd.DataFrame({"a": classes[stray][a], "b": classes[~stray][b]})
+    return found[found["a"] != found["b"]].drop_duplicates()
+
+
+def _links_between(members: DataFrame, places: DataFrame, sets: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """Links (a, b) between classes whose texts share a bucket.
+
+    Texts outside a bucket's largest class are its strays and meet all texts of
+    the bucket; the others are one class already.  Large buckets are compared in
+    blocks of about ``BLOCK`` strays and ``BLOCK`` texts, each of them on its own.
+    A bucket of two texts has been compared before.
+    """
+    placed = members.select("key", "_sum").distinct().join(places.withColumnRenamed("node", "_sum"), "_sum", "left").select("key", "_sum", F.coalesce("component", "_sum").alias("class"))
+    classes = placed.groupBy("key", "class").agg(F.count("*").alias("n"))
+    buckets = classes.groupBy("key").agg(F.max(F.struct("n", "class")).alias("largest"), F.sum("n").alias("n")).where("n > 2 and largest.n < n")
+    blocks = buckets.select("key", F.col("largest.class").alias("largest"), F.ceil(F.col("n") / BLOCK).alias("wide"), F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("high"))
+    mixed = placed.join(blocks, "key")
+
+    def dealt(rows: DataFrame, stray: bool, own: str, others: str) -> DataFrame:
+        """Each row once for every block of the other side."""
+        return rows.select("key", "_sum", "class", F.lit(stray).alias("stray"), F.pmod(F.xxhash64("_sum"), own).alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1)).alias(others))
+
+    met = dealt(mixed.where("class != largest"), True, "high", "wide").unionByName(dealt(mixed, False, "wide", "high")).join(sets, "_sum")
+    place = ["key", "high", "wide"]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for batch in batches:
+            for _, rows in batch.groupby(place, sort=False):
+                if held and (held[0][place].iloc[0] != rows[place].iloc[0]).any():
+                    yield from compared(pd.concat(held))
+                    held = []
+                held.append(rows)
+        if held:
+            yield from compared(pd.concat(held))
+
+    def compared(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        if rows["stray"].nunique() == 2:
+            yield _linked_classes(rows, weights, threshold)
+
+    return met.repartition(*place).sortWithinPartitions(*place).mapInPandas(compare, "a bigint, b bigint").distinct()
+
+
 def near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``_sum`` (hash of the text), ``component`` (a number for the class) and ``class_id`` of every row.
 
@@ -176,8 +249,9 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
     ordered = neighbours.select(F.least("_sum", "other").alias("a"), F.greatest("_sum", "other").alias("b")).distinct()
     known = ordered.join(placed.withColumnRenamed("leader", "a_leader"), "a", "left").join(placed.select(F.col("a").alias("b"), F.col("leader").alias("b_leader")), "b", "left")
     open_pairs = known.where(~F.col("a_leader").eqNullSafe(F.col("b_leader")) | F.col("a_leader").isNull()).select("a", "b")
-    links = to_leaders.union(_verified(open_pairs, sets, weights, threshold))
-    places = components(links, folder)
+    links = stored(to_leaders.union(_verified(open_pairs, sets, weights, threshold)), folder, "links")
+    rest = _links_between(members, components(links, f"{folder}/first"), sets, weights, threshold)
+    places = components(links.union(rest), f"{folder}/all")
     named = texts.select("_id", "_sum").join(places, F.col("_sum") == F.col("node"), "left").select("_id", "_sum", F.coalesce("component", "_sum").alias("component"))
     names = named.groupBy("component").agg(F.min("_id").alias("class_id"))
     return named.join(names, "component").select(F.col("_id").alias("doc_id"), "_sum", "component", "class_id")

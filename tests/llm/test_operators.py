@@ -113,6 +113,32 @@ def test_near_copies(spark, no_docs):
     assert near_dedup.near_copies(no_docs).count() == 0 and near_dedup.without_near_copies(no_docs).count() == 0
 
 
+def test_near_copies_that_miss_their_leader(spark):
+    """Pairs of variants of one text, alike within a pair and mostly just below the threshold to all others."""
+    rng = random.Random(3)
+    base = [f"word{i}" for i in range(1600)]
+    texts = []
+    for pair in range(200):
+        words = list(base)
+        for place in rng.sample(range(0, 1600, 8), 21):
+            words[place] = f"pair{pair}x{place}"
+        other = list(words)
+        for place in rng.sample(range(4, 1600, 8), 33):
+            other[place] = f"other{pair}x{place}"
+        texts += [" ".join(words), " ".join(other)]
+    sets = [set(near_dedup.shingles([text])[0].tolist()) for text in texts]
+    want = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if want[a] != want[b] and (shared := len(sets[a] & sets[b])) >= 0.8 * (len(sets[a]) + len(sets[b]) - shared):
+                low, high = sorted((want[a], want[b]))
+                want = [low if x == high else x for x in want]
+    assert len(set(want)) > 50
+    docs = spark.createDataFrame([*enumerate(texts), *((1000 + i, f"filler {i}") for i in range(5000))], "doc_id bigint, text string")
+    found = near_dedup.near_copies(docs).where("doc_id < 1000").orderBy("doc_id").collect()
+    assert [r.class_id for r in found] == want
+
+
 def test_weighted_jaccard():
     weights = np.ones(near_dedup.CELLS)
     weights[7] = 0.5
