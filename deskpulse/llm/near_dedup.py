@@ -37,20 +37,27 @@ COLUMNS = 4096  # shingles that a comparison of two blocks holds at a time
 
 
 def _cell_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many texts of the partition each cell occurs, and under cell -1 the number of texts."""
-    total, n = np.zeros(CELLS, dtype=np.int64), 0
+    """In how many texts of the partition each cell occurs, and under cell -1 the number of texts; each row counts for its ``share``."""
+    total, n = np.zeros(CELLS), 0.0
     for batch in batches:
+        shares, begin = batch["share"].to_numpy(), 0
         for texts in text_groups(batch["_text"].tolist()):
             hashes, text = shingles(texts)
             found = np.unique(text * CELLS + (hashes % np.uint64(CELLS)).astype(np.int64))
-            total += np.bincount(found % CELLS, minlength=CELLS)
-            n += len(texts)
+            total += np.bincount(found % CELLS, shares[begin + found // CELLS], minlength=CELLS)
+            begin += len(texts)
+        n += shares.sum()
     yield pd.DataFrame({"cell": np.r_[-1, np.arange(CELLS)], "n": np.r_[n, total]})
 
 
 def shingle_weights(texts: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each cell, 1 for shingles in up to ``COMMON_SHARE`` of the documents and less beyond."""
-    found = texts.select("_text").mapInPandas(_cell_counts, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas().set_index("cell")["n"]
+    """Inverse document frequency of each cell, 1 for shingles in up to ``COMMON_SHARE`` of the different texts and less beyond.
+
+    The copies of a text share one count, so how often a text was copied does not matter.
+    """
+    copies = texts.groupBy("_sum").agg(F.count("*").alias("copies")).where("copies > 1")
+    shared = texts.select("_sum", "_text").join(broadcast_if_small(copies), "_sum", "left").select("_text", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    found = shared.mapInPandas(_cell_counts, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas().set_index("cell")["n"].round()  # whole numbers but for float errors
     counts = found.reindex(range(CELLS), fill_value=0).to_numpy()
     share = (counts + 1) / (found.get(-1, 0) + 2)
     return np.clip(np.log(share) / np.log(COMMON_SHARE), 0.01, 1.0)

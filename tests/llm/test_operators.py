@@ -139,6 +139,14 @@ def test_near_copies_that_miss_their_leader(spark):
     assert [r.class_id for r in found] == want
 
 
+def test_edited_copy_of_a_text_with_many_copies(spark):
+    words = [f"word{i}" for i in range(300)]
+    edited = [f"new{i}" if i % 50 == 25 and i < 250 else word for i, word in enumerate(words)]  # 271 of 321 shingles are shared
+    texts = [" ".join(edited), *[" ".join(words)] * 100, *(f"filler {i}" for i in range(199))]
+    found = near_dedup.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert found.where("class_id = 0").count() == 101
+
+
 def test_weighted_jaccard():
     weights = np.ones(near_dedup.CELLS)
     weights[7] = 0.5
