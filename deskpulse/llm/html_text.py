@@ -19,7 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|title|svg|iframe|textarea|select|button|object|math"
+HIDDEN = set("script style noscript template title svg iframe textarea select button object math".split())
+HIDDEN_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>", re.IGNORECASE) for name in HIDDEN}
 # Elements that begin and end a block of text.
 BLOCK = set(
     "html head body p div h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th section article main "
@@ -34,7 +35,7 @@ ASIDE_NAMES = re.compile(
     re.IGNORECASE,
 )
 MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*+>.*?(?:</(?P=hidden)\s*+>|\Z)|<[!?][^>]*+>"""
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>"""
     r"""|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
@@ -77,13 +78,23 @@ def text_blocks(page: str) -> list[Block]:
             linked += len(text.split()) if in_link else 0
 
     at = 0
-    for tag in MARKUP.finditer(page):
+    unended: set[str] = set()  # hidden elements without an end tag in the rest of the page
+    while tag := MARKUP.search(page, at):
         add(page[at : tag.start()])
         at = tag.end()
         if tag["name"] is None:
             continue
         name, ends = tag["name"].lower(), bool(tag["end"])
-        if name == "a":
+        if name in HIDDEN:
+            empty = name in ("svg", "math") and tag["rest"].endswith("/")
+            if not ends and not empty and name not in unended:
+                if end := HIDDEN_ENDS[name].search(page, at):
+                    at = end.end()
+                elif name in ("script", "style"):
+                    at = len(page)  # a page cut off inside code
+                else:
+                    unended.add(name)
+        elif name == "a":
             in_link = not ends
         elif name == "br":
             parts.append(" ")

@@ -324,6 +324,16 @@ def test_page_text(spark):
     assert [r.text for r in pages.select(html_text.extract_text(F.col("html")).alias("text")).collect()] == ["A & B\nOne bolder word here <b>\nTwo.", "", "", ""]
 
 
+def test_hidden_elements_end_where_they_should():
+    def words(page):
+        return " ".join(block.text for block in html_text.text_blocks(page))
+
+    assert words("<p>one <svg-icon name=x></svg-icon>two</p><button-group>three</button-group><p>four") == "one two three four"
+    assert words("<p>one <svg class=x />two <svg><text>no</text></svg>three</p>") == "one two three"
+    assert words("<p>one <button>two</p><p>three</p>") == "one two three"
+    assert words("<p>one</p><SCRIPT>if (a > b) no</script ><p>two</p><script>var no") == "one two"
+
+
 def test_decision_tree_learns_its_table():
     features, labels = html_text.labelled_blocks()
     assert [html_text.is_article(html_text.default_tree(), row) for row in features] == labels.tolist()
