@@ -63,24 +63,22 @@ def text_measures(text: Column) -> Column:
     )
 
 
-def furniture_words(docs: DataFrame, min_docs: int, max_share: float, id_col: str, text_col: str, host_col: str) -> DataFrame:
+def furniture_words(docs: DataFrame, min_docs: int, id_col: str, text_col: str, host_col: str) -> DataFrame:
     """``_id``, ``_sum`` and ``n_removed``, the words in lines that too many documents of the host have.
 
-    A line is above the limit when at least ``min_docs`` distinct documents and
-    more than ``max_share`` of all distinct documents of the host have it.
+    A line is above the limit when at least ``min_docs`` distinct documents of the
+    host have it, however many documents the host has.
     Copies of one text are one document, or a page would be furniture to its own copies.
     """
     hosts = keyed_with(docs, id_col, text_col, host_col).withColumnRenamed("_with", "host")
     lines = hosts.select("_id", "_sum", "host", F.explode(F.split("_text", "\n")).alias("line")).where(F.col("line").rlike(HAS_WORD))
     hashed = lines.select("_id", "_sum", "host", F.xxhash64(line_key(F.col("line"))).alias("line"), F.size(words(F.col("line"))).alias("n"))
-    sizes = hosts.select("host", "_sum").distinct().groupBy("host").agg(F.count("*").alias("n_docs"))
-    spread = hashed.select("host", "line", "_sum").distinct().groupBy("host", "line").agg(F.count("*").alias("n_with")).where(F.col("n_with") >= min_docs)
-    common = spread.join(sizes, "host").where(F.col("n_with") > F.col("n_docs") * max_share).select("host", "line")
+    common = hashed.select("host", "line", "_sum").distinct().groupBy("host", "line").agg(F.count("*").alias("n_with")).where(F.col("n_with") >= min_docs).select("host", "line")
     return hashed.join(common, ["host", "line"], "left_semi").groupBy("_id", "_sum", "host").agg(F.sum("n").alias("n_removed"))
 
 
 def judge_documents(
-    docs: DataFrame, min_docs: int = 10, max_share: float = 0.05, min_left: float = 0.5, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source"
+    docs: DataFrame, min_docs: int = 10, min_left: float = 0.5, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source"
 ) -> DataFrame:
     """The measures of each row, ``n_removed``, ``base_failed`` and ``kept``.
 
@@ -91,7 +89,7 @@ def judge_documents(
     host's.  Repeated rows are judged alike.  An empty table gives an empty result.
     """
     measured = keyed_with(docs, id_col, text_col, host_col).select("_id", "_sum", F.col("_with").alias("host"), F.inline(F.array(text_measures(F.col("_text")))))
-    removed = furniture_words(docs, min_docs, max_share, id_col, text_col, host_col)
+    removed = furniture_words(docs, min_docs, id_col, text_col, host_col)
     same = measured["_id"].eqNullSafe(removed["_id"]) & (measured["_sum"] == removed["_sum"]) & (measured["host"] == removed["host"])
     joined = measured.join(removed, same, "left").select(measured["*"], F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

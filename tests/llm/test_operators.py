@@ -219,6 +219,14 @@ def test_furniture_rejects_depleted_documents(spark):
     assert {r.doc_id: r.kept for r in quality_rules.judge_documents(docs).collect()} == {i: i % 2 == 0 for i in range(20)}
 
 
+def test_furniture_of_a_large_host(spark):
+    """A menu in 12 of 412 documents is furniture."""
+    menu = "\n".join(prose(i, 6).replace("\n", " ") for i in range(10))
+    texts = [f"{menu}\n{prose(50 + i, 5)}" for i in range(12)] + [prose(100 + i, 40) for i in range(400)]
+    docs = spark.createDataFrame([(i, text, "site") for i, text in enumerate(texts)], "doc_id bigint, text string, source string")
+    assert {r.doc_id for r in quality_rules.judge_documents(docs).where("not kept").collect()} == set(range(12))
+
+
 def test_token_counts(docs, rows, no_docs, out_dir):
     import sentencepiece
 
