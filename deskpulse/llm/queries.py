@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm import decontamination, html_text, language_id, line_dedup, near_dedup, packing, quality_rules, secret_scan, suffix_dedup, token_counts
+from deskpulse.llm import byte_bpe, clusters, decontamination, html_text, language_id, line_dedup, near_dedup, packing, quality_rules, ranked_search, secret_scan, suffix_dedup, token_counts
 from deskpulse.llm.common import bound_text_batches, whole_text
 from deskpulse.plans.publish import job_output
 
@@ -121,3 +121,26 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in passages of 200 bytes that occur again, and the digest of what stays."""
     cleaned = suffix_dedup.without_repeated_passages(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, with digests of its ids and of the bytes that they decode to."""
+    ranks = _tokenizer("byte_bpe_50k.tiktoken")
+    encoded = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode_texts(F.col("text"), ranks).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of eight centroids for each embedding, with its distance and the sums of distances."""
+    found = clusters.cluster_vectors(_table(spark, folder, "embeddings"), id_col="vec_id", vector_col="embedding")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=10)
