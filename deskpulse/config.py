@@ -21,6 +21,25 @@ class FieldMap:
     t1_transfer_date: str = "customfield_10300"
 
 
+@dataclass(frozen=True)
+class WorkingWeek:
+    """When the desk works, on the clock of ``zone``: from ``opens`` up to ``closes`` (whole hours of the day, 24 for its end)."""
+
+    zone: str = "America/New_York"
+    opens: int = 8
+    closes: int = 18
+    weekdays: tuple[int, ...] = (1, 2, 3, 4, 5)  # 1 = Monday
+    holidays: tuple[date, ...] = (
+        date(2025, 2, 17),
+        date(2025, 5, 26),
+        date(2025, 6, 19),
+        date(2025, 7, 4),
+        date(2025, 9, 1),
+        date(2025, 11, 27),
+        date(2025, 12, 25),
+    )
+
+
 @dataclass(frozen=True)
 class ReportSettings:
     zone: str = "America/New_York"
@@ -41,6 +60,7 @@ class ReportSettings:
     green_from: float = 90.0
     amber_from: float = 75.0
     fields: FieldMap = field(default_factory=FieldMap)
+    working_week: WorkingWeek = field(default_factory=WorkingWeek)
     # Backlog ledger of the daily readout.
     ledger_start: date = date(2025, 8, 18)
     ledger_end: date = date(2025, 9, 4)
@@ -64,6 +84,9 @@ class ReportSettings:
     # Weeks of daily history the ticket forecast learns from, and days it predicts.
     forecast_history_weeks: int = 8
     forecast_days: int = 7
+    # Range of the metric calendar, as dates are written in request files.
+    calendar_start: str = "01-Feb-2025"
+    calendar_end: str = "01-Dec-2025"
 
 
 DEFAULT_SETTINGS = ReportSettings()

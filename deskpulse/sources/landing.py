@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-LANDED_TABLES = ("queue_pages", "user_pages", "metric_pages", "issue_pages", "queued_calls")
+LANDED_TABLES = ("queue_pages", "user_pages", "metric_pages", "issue_pages", "queued_calls", "ticket_changes", "directory_listings")
 FORMAT_SETTING = "deskpulse.landing.format"
 
 # Declared schemas of the landed tables.
@@ -29,6 +29,8 @@ LANDED_SCHEMAS = {
     "queued_calls": (
         "contact_id bigint, queued_at timestamp, queue_id string, agent_id string, channel string, landed_at timestamp"
     ),
+    "ticket_changes": "change_id bigint, ticket_key string, changed_at timestamp, field string, from_value string, to_value string",
+    "directory_listings": "page_id bigint, listed_at timestamp, kind string, entries array<struct<Id: string, Name: string>>",
 }
 
 

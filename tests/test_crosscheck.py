@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from deskpulse.plans import backlog_jobs, call_jobs, daily_readout, inputs, report_jobs, ticket_jobs
+from deskpulse.plans import backlog_jobs, call_jobs, daily_readout, history_jobs, inputs, report_jobs, ticket_jobs
 from deskpulse.sources.landing import LANDED_TABLES
 
 PAIRS = {
@@ -72,6 +72,10 @@ PAIRS = {
     "upsert_tickets_incremental": (ticket_jobs.upsert_tickets_incremental, ticket_jobs.UPSERT_TICKETS_INCREMENTAL_SQL),
     "ticket_volume_forecast": (ticket_jobs.ticket_volume_forecast, ticket_jobs.TICKET_VOLUME_FORECAST_SQL),
     "ticket_forecast_accuracy": (ticket_jobs.ticket_forecast_accuracy, ticket_jobs.TICKET_FORECAST_ACCURACY_SQL),
+    "working_hours_ttr": (history_jobs.working_hours_ttr, history_jobs.WORKING_HOURS_TTR_SQL),
+    "calls_as_named_then": (history_jobs.calls_as_named_then, history_jobs.CALLS_AS_NAMED_THEN_SQL),
+    "missing_metric_hours": (history_jobs.missing_metric_hours, history_jobs.MISSING_METRIC_HOURS_SQL),
+    "peak_open_tickets": (history_jobs.peak_open_tickets, history_jobs.PEAK_OPEN_TICKETS_SQL),
     "daily_readout_job": (daily_readout.daily_readout_job, daily_readout.DAILY_READOUT_JOB_SQL),
 }
 ORDERED = {

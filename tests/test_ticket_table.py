@@ -89,3 +89,24 @@ def test_a_run_that_stops_midway_leaves_the_last_version(spark, landing, out_dir
         with pytest.raises(RuntimeError, match="stopped for the test"):
             inputs.tickets(spark, folder, S, out_dir)
     assert rows(inputs.tickets(spark, folder, S, out_dir)) == from_all_pages(spark, folder)
+
+
+def test_new_pages_rewrite_only_the_buckets_of_their_tickets(spark, landing, out_dir, monkeypatch):
+    folder, land = landing
+    monkeypatch.setattr(ticket_table, "SNAPSHOTS_PER_BUCKET", 1)
+    inputs.tickets(spark, folder, S, out_dir)
+
+    def bucket_files():
+        return set(Path(out_dir).glob("ticket_table/*/version-*/tickets/bucket=*"))
+
+    first = bucket_files()
+    assert len(first) > 3
+    land("page_id = 2")
+    assert rows(inputs.tickets(spark, folder, S, out_dir)) == from_all_pages(spark, folder)
+    keys = {r.ticket_key for r in inputs.snapshots(spark, folder, S).where("page_id = 2").collect()}
+    second = bucket_files() - first
+    assert 0 < len(second) <= len(keys) < len(first)
+    names = {path.name for path in second}
+    assert ticket_table.expired_buckets(spark, folder, S.fields, out_dir) == []
+    expired = ticket_table.expired_buckets(spark, folder, S.fields, out_dir, keep=1)
+    assert sorted(expired) == sorted(str(path) for path in first if path.name in names)
