@@ -45,16 +45,28 @@ def byte_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
 
 
 def encode_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
-    """Token ids of each whole text and ``end_id``, as little-endian numbers of ``id_type`` bytes, in one binary value."""
+    """Token ids of each whole text and ``end_id``, as little-endian numbers of ``id_type`` bytes, in one binary value.
+
+    The fast encoder gives up on runs of about a million white-space characters;
+    such texts are encoded by the tokenizer file's own library.
+    """
     ranks, special = byte_vocabulary(tokenizer_path)
-    dtype = id_type(len(ranks) + len(special))
+    dtype, definition = id_type(len(ranks) + len(special)), Path(tokenizer_path).read_text(encoding="utf-8")
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
         import tiktoken
+        from tokenizers import Tokenizer
 
         encoding = tiktoken.Encoding("bytes", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        return pd.Series([np.append(encoding.encode_to_numpy(t, allowed_special="all"), end_id).astype(dtype).tobytes() for t in texts], dtype=object)
+
+        def ids(text: str) -> np.ndarray:
+            try:
+                return encoding.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                return np.array(Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids)
+
+        return pd.Series([np.append(ids(text), end_id).astype(dtype).tobytes() for text in texts], dtype=object)
 
     return encode(text)
 

@@ -267,11 +267,11 @@ def test_byte_tokens_of_odd_texts(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = ["a<|endoftext|>b", "  two  spaces \n\n\t end  ", "it's WE'LL 12³ ½ ٣", "日本語 ​ x　", "😀👩‍👩‍👧 é", "\r\n \x00\x1c "]
+    texts = ["a<|endoftext|>b", "  two  spaces \n\n\t end  ", "it's WE'LL 12³ ½ ٣", "日本語 ​ x　", "😀👩‍👩‍👧 é", "\r\n \x00\x1c ", " " * 1_500_000 + "x", "\n" * 1_500_000 + "x"]
     encoded = spark.createDataFrame([(t,) for t in texts], "text string").select("text", packing.encode_ids(F.col("text"), path, 0).alias("ids")).collect()
     tokenizer = Tokenizer.from_file(path)
     for row in encoded:
-        assert np.frombuffer(row.ids, "<u2").tolist() == [*tokenizer.encode(row.text, add_special_tokens=False).ids, 0], row.text
+        assert np.frombuffer(row.ids, "<u2").tolist() == [*tokenizer.encode(row.text, add_special_tokens=False).ids, 0], row.text[:80]
 
 
 def test_fullest_window():
@@ -358,3 +358,21 @@ def test_random_tokens_never_overlap_known_secrets():
         known = [(start, end) for kind, start, end in spans if kind != "random"]
         free = [m.span() for m in secret_scan.TOKEN.finditer(text) if all(end <= m.start() or m.end() <= start for start, end in known)]
         assert [(start, end) for kind, start, end in spans if kind == "random"] == free
+
+
+def test_removed_words_of_repeated_rows(spark):
+    """Each distinct line counts by the texts of its host that have it; repeated rows get the figures of one."""
+    menu = [prose(i, 6).replace("\n", " ").strip() for i in range(3)]
+    texts = [("\n".join([*menu[: 1 + i % 3], menu[0].upper(), prose(300 + i, 30 if i % 2 else 15)]), "a" if i % 4 else "b") for i in range(48)]
+    rows = [(i, text, host) for i, (text, host) in enumerate(texts)] + [(5, *texts[5]), (5, *texts[5]), (900, *texts[5])]
+    with_line = Counter()
+    for text, host in set(texts):
+        with_line.update({(host, line.strip().lower()) for line in text.split("\n") if line.strip()})
+    want = Counter()
+    for doc_id, text, host in rows:
+        removed = sum(len(line.split()) for line in text.split("\n") if with_line[host, line.strip().lower()] >= 10)
+        n = len(text.split())
+        want[doc_id, removed, n >= 20 and n - removed >= max(20, n / 2)] += 1
+    got = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert Counter((r.doc_id, r.n_removed, r.kept) for r in got.collect()) == want
+    assert len({kept for _, _, kept in want}) == 2 and sum(removed for _, removed, _ in want) > 100
