@@ -69,12 +69,14 @@ def furniture_words(docs: DataFrame, min_docs: int, id_col: str, text_col: str,
     A line is above the limit when at least ``min_docs`` distinct documents of the
     host have it, however many documents the host has.
     Copies of one text are one document, or a page would be furniture to its own copies.
+    Repeated rows remove the words of one of them.
     """
     hosts = keyed_with(docs, id_col, text_col, host_col).withColumnRenamed("_with", "host")
-    lines = hosts.select("_id", "_sum", "host", F.explode(F.split("_text", "\n")).alias("line")).where(F.col("line").rlike(HAS_WORD))
-    hashed = lines.select("_id", "_sum", "host", F.xxhash64(line_key(F.col("line"))).alias("line"), F.size(words(F.col("line"))).alias("n"))
+    lines = hosts.select("_id", "_sum", "host", F.posexplode(F.split("_text", "\n")).alias("at", "line")).where(F.col("line").rlike(HAS_WORD))
+    hashed = lines.select("_id", "_sum", "host", "at", F.xxhash64(line_key(F.col("line"))).alias("line"), F.size(words(F.col("line"))).alias("n"))
     common = hashed.select("host", "line", "_sum").distinct().groupBy("host", "line").agg(F.count("*").alias("n_with")).where(F.col("n_with") >= min_docs).select("host", "line")
-    return hashed.join(common, ["host", "line"], "left_semi").groupBy("_id", "_sum", "host").agg(F.sum("n").alias("n_removed"))
+    places = hashed.join(common, ["host", "line"], "left_semi").groupBy("_id", "_sum", "host").agg(F.collect_set(F.struct("at", "n")).alias("places"))
+    return places.select("_id", "_sum", "host", F.aggregate("places", F.lit(0), lambda total, place: total + place["n"]).alias("n_removed"))
 
 
 def judge_documents(
