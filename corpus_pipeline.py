@@ -24,10 +24,17 @@ def _documents(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters go."""
+    """Documents whose language can be told, with ``lang`` filled in where it was missing; texts without letters go.
+
+    The languages are learned from the documents that have ``lang``.  Without any,
+    no language can be told apart from another, and every document stays as it is.
+    """
     bound_text_batches(spark)
-    found = language_id.predict_language(F.col("text"), language_id.fit_languages(docs))
-    return docs.where(found["lang"] != language_id.UNKNOWN)
+    model = language_id.fit_languages(docs)
+    if model is None:
+        return docs
+    found = docs.withColumn("_found", language_id.predict_language(F.col("text"), model)["lang"]).where(F.col("_found") != language_id.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
