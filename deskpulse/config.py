@@ -71,6 +71,8 @@ class ReportSettings:
     # Whole landed history.
     history_start: date = date(2025, 2, 1)
     history_end: date = date(2025, 12, 1)
+    # First Monday of the history: volume shifts are sought in whole weeks.
+    shifts_start: date = date(2025, 2, 3)
     # Backfill range of the daily reports.
     backfill_start: date = date(2025, 3, 1)
     backfill_end: date = date(2025, 12, 1)

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from deskpulse.plans import backlog_jobs, call_jobs, daily_readout, history_jobs, inputs, report_jobs, ticket_jobs
+from deskpulse.plans import backlog_jobs, call_jobs, daily_readout, history_jobs, inputs, insight_jobs, report_jobs, ticket_jobs
 from deskpulse.sources.landing import LANDED_TABLES
 
 PAIRS = {
@@ -76,6 +76,8 @@ PAIRS = {
     "calls_as_named_then": (history_jobs.calls_as_named_then, history_jobs.CALLS_AS_NAMED_THEN_SQL),
     "missing_metric_hours": (history_jobs.missing_metric_hours, history_jobs.MISSING_METRIC_HOURS_SQL),
     "peak_open_tickets": (history_jobs.peak_open_tickets, history_jobs.PEAK_OPEN_TICKETS_SQL),
+    "frequent_status_paths": (insight_jobs.frequent_status_paths, insight_jobs.FREQUENT_STATUS_PATHS_SQL),
+    "queues_sharing_staff": (insight_jobs.queues_sharing_staff, insight_jobs.QUEUES_SHARING_STAFF_SQL),
     "daily_readout_job": (daily_readout.daily_readout_job, daily_readout.DAILY_READOUT_JOB_SQL),
 }
 ORDERED = {
@@ -90,6 +92,8 @@ ORDERED = {
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, dt.datetime):
