@@ -376,3 +376,35 @@ def test_removed_words_of_repeated_rows(spark):
     got = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
     assert Counter((r.doc_id, r.n_removed, r.kept) for r in got.collect()) == want
     assert len({kept for _, _, kept in want}) == 2 and sum(removed for _, removed, _ in want) > 100
+
+
+LONG = "When the water fell, people went back to their houses and found the floors covered in sand, and the old clock still going."
+
+
+@pytest.mark.parametrize(
+    "page, lost",
+    [
+        (f"<form action=/><h1>Sand</h1><p>{LONG}</p><p>Yes.</p><p>{LONG}</p></form>", []),
+        (f"<div class='layout has-sidebar'><h1>Sand</h1><p>{LONG}</p><p>Yes.</p></div>", []),
+        (f"<div class='elementor-widget-container'><h1>Sand</h1></div><div class='elementor-widget-container'><p>{LONG}</p></div>", []),
+        (f"<body><div class=menu-open><ul><li><a href=/>Start</a></li></ul><h1>Sand</h1><p>{LONG}</p></div>", ["Start"]),
+        (f"<p>{LONG}</p><img alt='it's here'><p>{LONG} Twice.</p><p>It's over, and that's all there is to say.</p>", []),
+        (f"<h2>Sand</h2><p>{LONG}</p><h3>Clocks</h3><p>{LONG}</p><ul><li>one</li><li>two more</li></ul><p>{LONG}</p>", []),
+        (f"<h2>Sand</h2><p>{LONG}</p><p>{LONG}</p><ul>" + "<li><a href=/x>What the harbour master said when the storm had passed</a></li>" * 5 + "</ul>", ["What the harbour master said when the storm had passed"] * 5),
+        (f"<article><h1>Sand</h1><p>{LONG}</p></article><div class=comment-list><article><p>{LONG} {LONG} I agree.</p></article></div>", [f"{LONG} {LONG} I agree."]),
+    ],
+)
+def test_pages_that_the_tree_has_not_seen(page, lost):
+    """Layouts made up for the test; all blocks but those in ``lost`` are article text."""
+    found = html_text.main_text(page, html_text.default_tree()).split("\n")
+    blocks = [block.text for block in html_text.text_blocks(page)]
+    assert found == [text for text in blocks if text not in lost] and len(blocks) == len(found) + len(lost)
+
+
+def test_the_tree_reads_links_and_neighbours():
+    used, trees = set(), [html_text.default_tree()]
+    while trees:
+        if isinstance(tree := trees.pop(), tuple):
+            used.add(html_text.FEATURES[tree[0]])
+            trees += tree[2:]
+    assert "link_density" in used and used & {"words_before", "words_after", "link_density_before", "link_density_after"}
