@@ -61,7 +61,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds passwords, keys and tokens, by kind."""
     docs = _table(spark, folder, "documents")
     random_model = secret_scan.fit_markov(secret_scan.random_strings(spark))
-    ordinary_model = secret_scan.fit_markov(secret_scan.ordinary_tokens(docs))
+    ordinary_model = secret_scan.fit_markov(secret_scan.ordinary_identifiers(spark).union(secret_scan.ordinary_tokens(docs)))
     found = docs.select("doc_id", secret_scan.secret_spans(F.col("text"), random_model, ordinary_model).alias("found"))
 
     def joined(spans: Column) -> Column:

@@ -408,3 +408,38 @@ def test_the_tree_reads_links_and_neighbours():
             used.add(html_text.FEATURES[tree[0]])
             trees += tree[2:]
     assert "link_density" in used and used & {"words_before", "words_after", "link_density_before", "link_density_after"}
+
+
+def test_identifiers_are_ordinary_and_digests_are_not(spark):
+    """Strings of both kinds, made of words and numbers that the models have not seen."""
+    docs = spark.createDataFrame([(i, prose(i, 300)) for i in range(30)], "doc_id bigint, text string")
+    ordinary = secret_scan.fit_markov(secret_scan.ordinary_identifiers(spark).union(secret_scan.ordinary_tokens(docs)))
+    models = secret_scan.fit_markov(secret_scan.random_strings(spark)), ordinary
+    words = "harbour river wooden castle market garden bridge weather purple kitchen morning letter silver winter bottle candle".split()
+    assert not set(words) & set(secret_scan.IDENTIFIER_WORDS)
+    known = ["MAX_NUMBER_OF_CONNECTIONS", "/usr/local/share/applications/config", "test_that_everything_works_fine", "-" * 25]
+    plain = secret_scan.ordinary_identifiers(spark, words, 2000).union(spark.createDataFrame([(t,) for t in known], "token string"))
+    random_ones = secret_scan.random_strings(spark, 22_000).exceptAll(secret_scan.random_strings(spark))
+
+    def reported(tokens):
+        found = tokens.where(F.char_length("token") >= secret_scan.MIN_TOKEN).select(F.size(secret_scan.secret_spans(F.concat(F.lit("see "), "token"), *models)).alias("n"))
+        return found.agg(F.avg((F.col("n") > 0).cast("int"))).first()[0]
+
+    assert reported(plain) < 0.002 and reported(random_ones) > 0.99
+
+
+def test_base_secrets_equal_plain_matching():
+    """Assignments made up for the test; every alternative, quote and length around the limits."""
+    rng = random.Random(8)
+    parts = ["password", "PassWd", "secret", "token", "api_key", "apikey", "'", '"', " ", ":", "=", "=:", "abc", "12345678", "x/y+z=", "AKIA", "B2B2B2B2B2B2", "deadbeef" * 4, "é", "\n"]
+    for _ in range(2000):
+        text = "".join(rng.choices(parts, k=12))
+        spans, at = [], 0
+        pattern = re.compile(r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+        while match := pattern.search(text, at):
+            spans += [("assign", *match.span())] if len(match[2]) >= 8 else []
+            at = match.end()
+        spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+        never = np.full((secret_scan.EDGE + 1, secret_scan.EDGE + 1), -1.0)
+        assert secret_scan.find_secrets(text, never, 0.0) == sorted(spans, key=lambda s: (s[1], secret_scan.KINDS.index(s[0])))
