@@ -10,6 +10,10 @@ Each group's suffixes are then sorted deep-shallow: multikey quicksort on
 eight-byte characters to a shallow depth, and blind tries for those that still
 agree, which branch only where suffixes differ.  Suffixes that end in the same
 leaf are passages that occur again.
+
+A passage that very many documents share meets different text at its edges in each
+of them, so the anchors there have fragments without end.  Their suffixes are not
+gathered to be sorted but counted by hash, in as many tasks as there are.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from deskpulse.llm.shingles import INVERSES, POWERS, STRETCH, mix
 GRAM = 32
 SHALLOW = 24  # bytes sorted by multikey quicksort, a multiple of 8
 BYTE_LIMITS = np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)  # numbers below the i-th have their highest byte at i or lower
+LARGEST_GROUP = 10_000  # different fragments of an anchor that are sorted together
 SORTED_BYTES = 1 << 21  # fragments sorted at a time, if no group is larger
 
 
@@ -186,6 +191,21 @@ def _in_parts(rows: pd.DataFrame, length: int) -> Iterator[pd.DataFrame]:
         yield _ranges(rows.iloc[begin:end], length)
 
 
+def _counted(loaded: DataFrame, length: int) -> DataFrame:
+    """Ranges of repeated suffixes, like those of ``_sort``, without gathering an anchor's fragments."""
+    at = F.col("at")
+    suffix = F.substring("bytes", at + 1, F.lit(length))
+    identity = ["key", "distance", "hash", "other_hash"]
+    suffixes = loaded.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("run").cast("int") - 1))).select(
+        "key", "digest", "many", "at", (F.col("anchor") - at).alias("distance"), F.xxhash64(suffix).alias("hash"), F.hash(suffix).alias("other_hash")
+    )
+    repeated = suffixes.groupBy(*identity).agg((F.max("many") | (F.count("*") > 1)).alias("repeated")).where("repeated")
+    places = suffixes.join(repeated, identity, "left_semi").groupBy("key", "digest").agg(F.collect_set("at").alias("places"))
+    edges = [F.array_sort(F.filter("places", lambda place: ~F.array_contains("places", place + step))).alias(name) for name, step in (("first", -1), ("last", 1))]
+    ranges = places.select("key", "digest", *edges).select("key", "digest", F.inline(F.arrays_zip("first", "last")))
+    return ranges.select("key", "digest", F.col("first").cast("long"), F.col("last").cast("long"))
+
+
 def _without(length: int):
     @F.pandas_udf("kept binary, n_removed bigint, n_spans bigint")
     def remove(text: pd.Series, copied: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -221,17 +241,24 @@ def without_repeated_passages(docs: DataFrame, length: int = 200, id_col: str =
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(F.col(text_col)).alias("text")).withColumn("sum", F.xxhash64("text")).withColumn("doc", F.xxhash64("doc_id", "sum"))
     cut = stored(texts.select("doc", "sum", "text").mapInArrow(_cut(length), FRAGMENT), folder, "fragments")
     # Copies of a text are one occurrence here; they are removed whole at the end.
-    occurrence = F.hash("sum", "start")
+    occurrence = F.xxhash64("sum", "start")
     anchors = cut.groupBy("key").agg(F.min(occurrence).alias("low"), F.max(occurrence).alias("high")).where("low != high").select("key")
     shared = stored(cut.join(anchors, "key", "left_semi"), folder, "shared")
     kinds = shared.groupBy("key", "digest").agg(F.min(F.struct("doc", "sum", "start", "run", "anchor")).alias("at"), (F.min(occurrence) != F.max(occurrence)).alias("many"))
-    kinds = stored(kinds.select("key", "digest", "at.*", "many", F.count("*").over(W.partitionBy("key")).alias("kinds")), folder, "kinds")
-    wanted = kinds.where("kinds > 1").groupBy("doc", "sum").agg(F.collect_set(F.struct("key", "digest", "start", "run", "anchor", "many")).alias("wanted"))
+    kinds = stored(kinds.select("key", "digest", "at.*", "many"), folder, "kinds")
+    sized = stored(kinds.join(kinds.groupBy("key").agg(F.count("*").alias("kinds")), "key"), folder, "sized")
     by_doc = texts.repartition("doc", "sum")
-    pieces = by_doc.join(wanted.hint("shuffle_hash"), ["doc", "sum"]).select(F.col("text").cast("binary").alias("data"), F.explode("wanted").alias("w"))
-    loaded = pieces.select("w.*", F.substring("data", (F.col("w.start") + 1).cast("int"), (F.col("w.run") + length - 1).cast("int")).alias("bytes")).drop("start")
-    sorted_ones = loaded.repartition("key").sortWithinPartitions("key").mapInPandas(_sort(length), "key bigint, digest bigint, first bigint, last bigint")
-    whole = kinds.where("kinds = 1 and many").select("key", "digest", F.lit(0).cast("long").alias("first"), (F.col("run") - 1).alias("last"))
+
+    def loaded(fragments: DataFrame) -> DataFrame:
+        wanted = fragments.groupBy("doc", "sum").agg(F.collect_set(F.struct("key", "digest", "start", "run", "anchor", "many")).alias("wanted"))
+        pieces = by_doc.join(wanted.hint("shuffle_hash"), ["doc", "sum"]).select(F.col("text").cast("binary").alias("data"), F.explode("wanted").alias("w"))
+        return pieces.select("w.*", F.substring("data", (F.col("w.start") + 1).cast("int"), (F.col("w.run") + length - 1).cast("int")).alias("bytes")).drop("start")
+
+    small, large = sized.where(f"kinds > 1 and kinds <= {LARGEST_GROUP}"), sized.where(f"kinds > {LARGEST_GROUP}")
+    sorted_ones = loaded(small).repartition("key").sortWithinPartitions("key").mapInPandas(_sort(length), "key bigint, digest bigint, first bigint, last bigint")
+    if not large.isEmpty():
+        sorted_ones = sorted_ones.union(_counted(stored(loaded(large), folder, "large"), length))
+    whole = sized.where("kinds = 1 and many").select("key", "digest", F.lit(0).cast("long").alias("first"), (F.col("run") - 1).alias("last"))
     ranges = stored(sorted_ones.union(whole), folder, "ranges")
     found = shared.join(ranges, ["key", "digest"]).select("doc", "sum", F.struct((F.col("start") + F.col("first")).alias("begin"), (F.col("start") + F.col("last") + length).alias("end")).alias("range"))
     by_text = found.groupBy("doc", "sum").agg(F.collect_set("range").alias("found"))

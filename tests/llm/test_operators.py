@@ -70,7 +70,9 @@ def test_lines(docs, rows, no_docs):
     assert line_dedup.without_shared_lines(no_docs).count() == 0
 
 
-def test_repeated_passages(docs, rows, no_docs):
+@pytest.mark.parametrize("largest_group", [10_000, 1])
+def test_repeated_passages(docs, rows, no_docs, monkeypatch, largest_group):
+    monkeypatch.setattr(suffix_dedup, "LARGEST_GROUP", largest_group)
     for length in (200, 75):
         grams = Counter(data[i : i + length] for data in [(r[1] or "").encode() for r in rows] for i in range(len(data) - length + 1))
         want = Counter()
