@@ -33,7 +33,7 @@ from deskpulse.llm.shingles import INVERSES, POWERS, STRETCH, mix
 GRAM = 32
 SHALLOW = 24  # bytes sorted by multikey quicksort, a multiple of 8
 BYTE_LIMITS = np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)  # numbers below the i-th have their highest byte at i or lower
-LARGEST_GROUP = 10_000  # different fragments of an anchor that are sorted together
+LARGEST_GROUP = 10_000  # fragments of an anchor that may be sorted together
 SORTED_BYTES = 1 << 21  # fragments sorted at a time, if no group is larger
 
 
@@ -242,11 +242,12 @@ def without_repeated_passages(docs: DataFrame, length: int = 200, id_col: str =
     cut = stored(texts.select("doc", "sum", "text").mapInArrow(_cut(length), FRAGMENT), folder, "fragments")
     # Copies of a text are one occurrence here; they are removed whole at the end.
     occurrence = F.xxhash64("sum", "start")
-    anchors = cut.groupBy("key").agg(F.min(occurrence).alias("low"), F.max(occurrence).alias("high")).where("low != high").select("key")
-    shared = stored(cut.join(anchors, "key", "left_semi"), folder, "shared")
-    kinds = shared.groupBy("key", "digest").agg(F.min(F.struct("doc", "sum", "start", "run", "anchor")).alias("at"), (F.min(occurrence) != F.max(occurrence)).alias("many"))
-    kinds = stored(kinds.select("key", "digest", "at.*", "many"), folder, "kinds")
-    sized = stored(kinds.join(kinds.groupBy("key").agg(F.count("*").alias("kinds")), "key"), folder, "sized")
+    anchors = cut.groupBy("key").agg(F.min(occurrence).alias("low"), F.max(occurrence).alias("high"), (F.count("*") > LARGEST_GROUP).alias("large"))
+    shared = stored(cut.join(anchors.where("low != high").select("key", "large"), "key"), folder, "shared")
+    kinds = shared.groupBy("key", "large", "digest").agg(F.min(F.struct("doc", "sum", "start", "run", "anchor")).alias("at"), (F.min(occurrence) != F.max(occurrence)).alias("many"))
+    # The fragments of large groups are not counted together.
+    alike = W.partitionBy("key", F.when(F.col("large"), F.col("digest")))
+    kinds = stored(kinds.select("key", "large", "digest", "at.*", "many", F.count("*").over(alike).alias("kinds")), folder, "kinds")
     by_doc = texts.repartition("doc", "sum")
 
     def loaded(fragments: DataFrame) -> DataFrame:
@@ -254,11 +255,11 @@ def without_repeated_passages(docs: DataFrame, length: int = 200, id_col: str =
         pieces = by_doc.join(wanted.hint("shuffle_hash"), ["doc", "sum"]).select(F.col("text").cast("binary").alias("data"), F.explode("wanted").alias("w"))
         return pieces.select("w.*", F.substring("data", (F.col("w.start") + 1).cast("int"), (F.col("w.run") + length - 1).cast("int")).alias("bytes")).drop("start")
 
-    small, large = sized.where(f"kinds > 1 and kinds <= {LARGEST_GROUP}"), sized.where(f"kinds > {LARGEST_GROUP}")
+    small, large = kinds.where("not large and kinds > 1"), kinds.where("large")
     sorted_ones = loaded(small).repartition("key").sortWithinPartitions("key").mapInPandas(_sort(length), "key bigint, digest bigint, first bigint, last bigint")
     if not large.isEmpty():
         sorted_ones = sorted_ones.union(_counted(stored(loaded(large), folder, "large"), length))
-    whole = sized.where("kinds = 1 and many").select("key", "digest", F.lit(0).cast("long").alias("first"), (F.col("run") - 1).alias("last"))
+    whole = kinds.where("not large and kinds = 1 and many").select("key", "digest", F.lit(0).cast("long").alias("first"), (F.col("run") - 1).alias("last"))
     ranges = stored(sorted_ones.union(whole), folder, "ranges")
     found = shared.join(ranges, ["key", "digest"]).select("doc", "sum", F.struct((F.col("start") + F.col("first")).alias("begin"), (F.col("start") + F.col("last") + length).alias("end")).alias("range"))
     by_text = found.groupBy("doc", "sum").agg(F.collect_set("range").alias("found"))
