@@ -12,6 +12,7 @@ once is never tried again and the time grows with the length of the part.
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -36,9 +37,9 @@ YOUNG = (
     r"\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff"
     r"\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
 )
-YOUNG_FROM = "\u0558"  # the first of them
+MAY_BE_YOUNG = re.compile("[\u0558-\U0010ffff]")
 # How the tokenizer splits a text into parts.
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?{symbol}+|\s+(?!\S)|\s+"
+PATTERN = r" ?{letter}+| ?{number}+|'(?:[stmd]|re|ve|ll)| ?{symbol}+|\s+(?!\S)|\s+"
 PLAIN = regex.compile(PATTERN.format(letter=r"\p{L}", number=r"\p{N}", symbol=r"[^\s\p{L}\p{N}]"))
 CAREFUL = regex.compile(PATTERN.format(letter=rf"(?:(?![{YOUNG}])\p{{L}})", number=rf"(?:(?![{YOUNG}])\p{{N}})", symbol=rf"(?:[{YOUNG}]|[^\s\p{{L}}\p{{N}}])"))
 CACHED_CHARACTERS = 40  # longer parts hardly ever come again
@@ -67,7 +68,7 @@ class Encoder:
         self.reach = max(map(len, ranks))
         self.halves = lru_cache(None)(self._halves)
         self.fits = lru_cache(1 << 20)(self._fits)
-        self.shorter = lru_cache(None)(lambda token: self._longest(token[:-1]))
+        self.longest = lru_cache(None)(self._longest)  # of the trie's own paths and their beginnings only
         self.encode_short = lru_cache(CACHED_PARTS)(self.encode_part)
 
     def _halves(self, token: str) -> tuple[str, str] | None:
@@ -103,32 +104,31 @@ class Encoder:
                 return False
         return False
 
-    def _longest(self, data: str) -> str:
-        """The longest token that ``data`` starts with; empty if there is none."""
-        size = self.trie.longest_prefix(data)
-        while size and data[:size] not in self.ranks:
-            size -= 1
-        return data[:size]
+    def _longest(self, path: str) -> str:
+        """The longest token that ``path`` starts with; empty if there is none."""
+        return next((path[:size] for size in range(len(path), 0, -1) if path[:size] in self.ranks), "")
 
     def encode_part(self, part: str) -> list[int]:
         """Ids of one part of a split text."""
-        data, ranks, reach, fits = part if part.isascii() else byte_letters(part.encode()), self.ranks, self.reach, self.fits
+        data, ranks = part if part.isascii() else byte_letters(part.encode()), self.ranks
         if data in ranks:
             return [ranks[data]]
-        tokens, at, left = [], 0, set()
-        token = self._longest(data[:reach])
+        fits, longest, known, reach = self.fits, self.longest, self.trie.longest_prefix, self.reach
+        tokens, last, at, left = [], "", 0, set()
+        token = longest(data[: known(data[:reach])])
         while at < len(data):
-            end = at + len(token)
             if not token:
                 left.add(at)
                 token = tokens.pop()
+                last = tokens[-1] if tokens else ""
                 at -= len(token)
-            elif end not in left and (not tokens or fits(tokens[-1], token)):
+            elif (not last or fits(last, token)) and at + len(token) not in left:
                 tokens.append(token)
-                at = end
-                token = self._longest(data[at : at + reach])
+                last = token
+                at += len(token)
+                token = longest(data[at : at + known(data[at : at + reach])])
                 continue
-            token = self.shorter(token)
+            token = longest(token[:-1])
         return [ranks[token] for token in tokens]
 
     def _encode_any(self, match: regex.Match) -> list[int]:
@@ -137,7 +137,7 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text."""
-        pattern = PLAIN if max(text, default="") < YOUNG_FROM else CAREFUL
+        pattern = CAREFUL if MAY_BE_YOUNG.search(text) else PLAIN
         if len(text) < LISTED_CHARACTERS:
             parts = pattern.findall(text)
             if max(map(len, parts), default=0) <= CACHED_CHARACTERS:
