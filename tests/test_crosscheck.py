@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from deskpulse.plans import backlog_jobs, call_jobs, daily_readout, history_jobs, inputs, insight_jobs, report_jobs, ticket_jobs
+from deskpulse.plans import backlog_jobs, call_jobs, change_log_jobs, daily_readout, history_jobs, inputs, insight_jobs, report_jobs, ticket_jobs
 from deskpulse.sources.landing import LANDED_TABLES
 
 PAIRS = {
@@ -78,6 +78,10 @@ PAIRS = {
     "peak_open_tickets": (history_jobs.peak_open_tickets, history_jobs.PEAK_OPEN_TICKETS_SQL),
     "frequent_status_paths": (insight_jobs.frequent_status_paths, insight_jobs.FREQUENT_STATUS_PATHS_SQL),
     "queues_sharing_staff": (insight_jobs.queues_sharing_staff, insight_jobs.QUEUES_SHARING_STAFF_SQL),
+    "time_in_status": (change_log_jobs.time_in_status, change_log_jobs.TIME_IN_STATUS_SQL),
+    "ledger_with_reopenings": (change_log_jobs.ledger_with_reopenings, change_log_jobs.LEDGER_WITH_REOPENINGS_SQL),
+    "scorecards_as_they_stood": (change_log_jobs.scorecards_as_they_stood, change_log_jobs.SCORECARDS_AS_THEY_STOOD_SQL),
+    "agent_workload_daily": (change_log_jobs.agent_workload_daily, change_log_jobs.AGENT_WORKLOAD_DAILY_SQL),
     "daily_readout_job": (daily_readout.daily_readout_job, daily_readout.DAILY_READOUT_JOB_SQL),
 }
 ORDERED = {
