@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding from a file of token ranks.
 
 A text is split by the tokenizer's pattern.  A part that is not a token itself
-is encoded from left to right: take the longest token that fits, and when the
-next one can't follow, go back to a shorter one.  A token can follow another when
+is encoded from left to right: take the longest tokens, and where one can't follow
+the one before it, go back to shorter ones.  A token can follow another when
 merging the bytes of both gives just these two; this is remembered for each pair
 of tokens.  A list of tokens whose neighbours all fit is what merging the whole
 part by ranks gives, and there is only one such list, so a place that was left
@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import ahocorasick
@@ -40,6 +41,7 @@ YOUNG = (
 MAY_BE_YOUNG = re.compile("[\u0558-\U0010ffff]")
 # How the tokenizer splits a text into parts.
 PATTERN = r" ?{letter}+| ?{number}+|'(?:[stmd]|re|ve|ll)| ?{symbol}+|\s+(?!\S)|\s+"
+ASCII = re.compile(PATTERN.format(letter="[A-Za-z]", number="[0-9]", symbol=r"[^\sA-Za-z0-9]"), re.ASCII)
 PLAIN = regex.compile(PATTERN.format(letter=r"\p{L}", number=r"\p{N}", symbol=r"[^\s\p{L}\p{N}]"))
 CAREFUL = regex.compile(PATTERN.format(letter=rf"(?:(?![{YOUNG}])\p{{L}})", number=rf"(?:(?![{YOUNG}])\p{{N}})", symbol=rf"(?:[{YOUNG}]|[^\s\p{{L}}\p{{N}}])"))
 CACHED_CHARACTERS = 40  # longer parts hardly ever come again
@@ -57,19 +59,36 @@ def read_ranks(path: str) -> dict[str, int]:
     return {byte_letters(base64.b64decode(token)): int(rank) for token, rank in map(str.split, Path(path).read_text(encoding="ascii").splitlines())}
 
 
+class PartIds(dict):
+    """The ids of parts, as the bytes of an int32 array, encoded when first asked for; short parts are remembered."""
+
+    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, part: str) -> bytes:
+        ids = array("i", self.encode(part)).tobytes()
+        if len(part) <= CACHED_CHARACTERS:
+            if len(self) >= CACHED_PARTS:
+                self.clear()
+            self[part] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts with the tokens of a rank file."""
 
     def __init__(self, ranks: dict[str, int]) -> None:
         self.ranks = ranks
         self.trie = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self.trie.add_word(token, rank)
+        for token in ranks:
+            self.trie.add_word(token, token)
+        self.trie.make_automaton()
         self.reach = max(map(len, ranks))
         self.halves = lru_cache(None)(self._halves)
         self.fits = lru_cache(1 << 20)(self._fits)
         self.longest = lru_cache(None)(self._longest)  # of the trie's own paths and their beginnings only
-        self.encode_short = lru_cache(CACHED_PARTS)(self.encode_part)
+        self.part_ids = PartIds(self.encode_part)
 
     def _halves(self, token: str) -> tuple[str, str] | None:
         """The two tokens whose merge gives ``token``; None if merging its bytes by rank never gets there."""
@@ -114,8 +133,12 @@ class Encoder:
         if data in ranks:
             return [ranks[data]]
         fits, longest, known, reach = self.fits, self.longest, self.trie.longest_prefix, self.reach
-        tokens, last, at, left = [], "", 0, set()
-        token = longest(data[: known(data[:reach])])
+        tokens = [token for _, token in self.trie.iter_long(data)]
+        misfit = next((i for i, fit in enumerate(map(fits, tokens, tokens[1:]), 1) if not fit), None)
+        if misfit is None:
+            return [ranks[token] for token in tokens]
+        token, tokens = tokens[misfit], tokens[:misfit]
+        last, at, left = tokens[-1], sum(map(len, tokens)), set()
         while at < len(data):
             if not token:
                 left.add(at)
@@ -131,18 +154,11 @@ class Encoder:
             token = longest(token[:-1])
         return [ranks[token] for token in tokens]
 
-    def _encode_any(self, match: regex.Match) -> list[int]:
-        part = match[0]
-        return self.encode_short(part) if len(part) <= CACHED_CHARACTERS else self.encode_part(part)
-
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text."""
-        pattern = CAREFUL if MAY_BE_YOUNG.search(text) else PLAIN
-        if len(text) < LISTED_CHARACTERS:
-            parts = pattern.findall(text)
-            if max(map(len, parts), default=0) <= CACHED_CHARACTERS:
-                return np.fromiter(chain.from_iterable(map(self.encode_short, parts)), dtype=np.int32)
-        return np.fromiter(chain.from_iterable(map(self._encode_any, pattern.finditer(text))), dtype=np.int32)
+        pattern = ASCII if text.isascii() else CAREFUL if MAY_BE_YOUNG.search(text) else PLAIN
+        parts = pattern.findall(text) if len(text) < LISTED_CHARACTERS else (match[0] for match in pattern.finditer(text))
+        return np.frombuffer(b"".join(map(self.part_ids.__getitem__, parts)), dtype=np.int32)
 
 
 @lru_cache(2)
