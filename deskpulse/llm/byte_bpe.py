@@ -188,7 +188,8 @@ def encode_texts(text: Column, ranks_path: str) -> Column:
         encoder = _encoder(tokens)
         return pd.Series([encoder.encode(text) for text in texts], dtype=object)
 
-    return encode(whole_text(text))
+    # Marked so that Spark keeps the ids; else decoding them in the same query would encode every text again.
+    return encode.asNondeterministic()(whole_text(text))
 
 
 def decode_ids(ids: Column, ranks_path: str) -> Column:
