@@ -17,6 +17,8 @@ from deskpulse.llm.common import ascii_lower, bound, broadcast_if_small, keyed,
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # in texts of either case
 
+MATCH = "struct<begin: int, group: bigint, terms: array<string>>"
+
 
 def words(text: Column) -> Column:
     """The words of a text, A-Z in lower case: runs of digits, letters and everything beyond ASCII."""
@@ -24,14 +26,16 @@ def words(text: Column) -> Column:
 
 
 def item_windows(items: DataFrame, size: int = 10, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """``window`` (a number), ``item`` and ``terms`` of each run of ``size`` words.
+    """``window`` (a number), ``terms``, ``items`` and ``group`` (a number for these items) of each different run of ``size`` words.
 
-    An item of fewer words is one window; one without words has none.
+    An item of fewer words is one window; one without words has none.  A sentence
+    that many items share is looked up once, and its windows are one group.
     """
     split = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("item"), words(whole_text(F.col(text_col))).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
-    windows = split.select("item", "words", F.explode(starts).alias("start")).select("item", F.slice("words", F.col("start"), F.lit(size)).alias("terms")).distinct()
-    return windows.select(F.xxhash64("item", "terms").alias("window"), "item", "terms")
+    windows = split.select("item", "words", F.explode(starts).alias("start")).select("item", F.slice("words", F.col("start"), F.lit(size)).alias("terms"))
+    shared = windows.groupBy("terms").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    return shared.select(F.xxhash64("terms").alias("window"), "terms", "items", F.xxhash64("items").alias("group"))
 
 
 def positional_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -95,10 +99,15 @@ def benchmark_matches(
     windows = stored(item_windows(items, size, item_id_col, item_text_col), folder, "windows")
     terms = windows.select(F.explode("terms").alias("word")).select(F.xxhash64("word").alias("term")).distinct()
     postings = stored(positional_index(docs, terms, id_col, text_col), folder, "postings")
-    found = candidates(windows, postings, within).join(broadcast_if_small(windows), "window")
-    by_doc = found.groupBy("_id", "_sum").agg(F.collect_set(F.struct("begin", "item", "terms")).alias("found"))
+    # The planner broadcasts the windows by their size in bytes, which their terms and items decide.
+    places = stored(candidates(windows, postings, within).join(windows.select("window", "terms", "group"), "window"), folder, "places")
+    groups = windows.select("group", "items").dropDuplicates(["group"])
+    named = places.select("_id", "_sum", "group").distinct().join(groups, "group").select("_id", "_sum", F.struct("group", "items").alias("named"), F.lit(None).cast(MATCH).alias("match"))
+    matches = places.select("_id", "_sum", F.lit(None).cast(named.schema["named"].dataType).alias("named"), F.struct("begin", "group", "terms").cast(MATCH).alias("match"))
+    # Collected together, since both lists belong to the same documents.
+    by_doc = named.union(matches).groupBy("_id", "_sum").agg(F.collect_list("named").alias("named"), F.collect_set("match").alias("found"))
     texts = keyed(docs, id_col, text_col)
-    joined = texts.join(by_doc.hint("shuffle_hash"), same_document(texts, by_doc), "left").select(texts["_id"], "_text", "_rest", "found")
+    joined = texts.join(by_doc.hint("shuffle_hash"), same_document(texts, by_doc), "left").select(texts["_id"], "_text", "_rest", "found", "named")
 
     def occurs(doc: Column, match: Column) -> Column:
         if not within:
@@ -111,12 +120,13 @@ def benchmark_matches(
 
     true_ones = bound(words(F.col("_text")), lambda doc: F.filter("found", lambda m: (m["begin"] >= 0) & occurs(doc, m)))
     checked = joined.withColumn("hits", F.when(F.col("found").isNotNull(), true_ones))
+    hit_items = F.flatten(F.transform(F.filter("named", lambda n: F.array_contains(F.col("hits")["group"], n["group"])), lambda n: n["items"]))
     none = F.array().cast("array<string>")
     return checked.select(
         F.col("_id").alias("doc_id"),
         F.col("_text").alias("text"),
         F.regexp_count("_text", F.lit(WORD)).cast("long").alias("n_words"),
         F.coalesce(F.size(F.array_distinct(F.flatten(F.transform("hits", covered)))), F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce(F.array_sort(F.array_distinct(F.transform("hits", lambda m: m["item"]))), none).alias("items"),
+        F.coalesce(F.array_sort(F.array_distinct(hit_items)), none).alias("items"),
         F.col("_rest").alias("rest"),
     )

@@ -23,6 +23,7 @@ from deskpulse.llm import (
     suffix_dedup,
     token_counts,
 )
+from deskpulse.llm.common import stored
 
 SYLLABLES = "ba be bi bo ka ke ki ko ma me mi mo ta te ti to ra re ri ro sa se si so é ü ß".split()
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, keep string, pos int, n int"
@@ -191,6 +192,23 @@ def test_benchmark_matches(spark, docs, rows, no_docs):
     assert decontamination.benchmark_matches(docs, items.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_items_that_share_a_sentence(spark, monkeypatch):
+    sentence = "read the passage below and then choose the one best answer to each question"
+    items = spark.range(3000).select(F.col("id").alias("item_id"), F.concat(F.lit(sentence), F.lit(" about topic "), F.col("id"), F.lit(" of this made up test")).alias("text"))
+    docs = spark.createDataFrame([(1, f"so {sentence} or leave"), (2, f"{sentence} about topic 7 of this made up test"), (3, "the one best answer")], "doc_id bigint, text string")
+    rows = []
+
+    def counted(df, folder, name):
+        table = stored(df, folder, name)
+        rows.append((name, table.count()))
+        return table
+
+    monkeypatch.setattr(decontamination, "stored", counted)
+    got = {r.doc_id: (r.n_hit, len(r["items"])) for r in decontamination.benchmark_matches(docs, items).collect()}
+    assert got == {1: (14, 3000), 2: (22, 3000), 3: (0, 0)}
+    assert dict(rows)["places"] < 30  # one row for each window in a document, however many items have it
+
+
 def test_proximity(spark):
     docs = spark.createDataFrame([(1, "the red old fox ran"), (2, "fox " + "far " * 30 + "red"), (3, "red")], "doc_id bigint, text string")
     items = spark.createDataFrame([(1, "red fox")], "item_id bigint, text string")
