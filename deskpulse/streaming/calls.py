@@ -3,7 +3,7 @@
 Redelivered copies are dropped with streaming ``dropDuplicates`` on
 ``contact_id``.  A copy may land any time later, so the de-duplication state has
 no watermark: it holds one key per contact, spread over the shuffle partitions
-(use the RocksDB state store for large feeds).
+and kept on the executors' disks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from deskpulse.functions.time import MICROS_PER_HOUR
 from deskpulse.operators.contacts import hourly_contacts
 from deskpulse.sources.calls import CALL_COLUMNS
 from deskpulse.sources.sinks import read_table, write_table
+from deskpulse.streaming.state import start_with_state
 
 
 def unique_contacts(calls_stream: DataFrame) -> DataFrame:
@@ -64,9 +65,7 @@ def start_hourly_contacts(
         batch.unpersist()
 
     writer = unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode("append")
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state(calls_stream.sparkSession, writer, available_now)
 
 
 CALL_SCHEMA = (
