@@ -3,8 +3,9 @@
 Two streams follow each other.  The first stores the changes in an inbox and stamps
 them with the log's clock: the latest change time heard of so far.  Changes may
 arrive days late, but the clock never goes back, so the second stream can use it as
-event time without losing any of them.  That stream keeps the history of each ticket
-as state and sets a timer for the moment at which the ticket would be overdue.  It
+event time without losing any of them.  That stream keeps the histories of the tickets
+as state, many tickets to a group because each call for a group has its price, and sets
+a timer for the moment at which the next ticket of a group would be overdue.  It
 writes an alert when that moment passes, and takes it back when a late change shows
 that the ticket was resolved in time.
 """
@@ -23,7 +24,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from deskpulse.functions.time import MICROS_PER_HOUR
 from deskpulse.sources.sinks import read_table, write_table
+from deskpulse.streaming.state import start_with_state
 
+GROUPS = 1 << 12  # of tickets; a checkpoint holds for one number of groups
 INBOX_SCHEMA = "ticket_key string, change_id bigint, changed_us bigint, field string, to_value string, clock timestamp"
 ALERT_SCHEMA = "ticket_key string, waiting_us bigint, due_us bigint, assignee string, overdue boolean, number bigint"
 
@@ -74,31 +77,38 @@ def start_overdue_alerts(spark: SparkSession, inbox: str, alerts: str, checkpoin
     """Append an alert, or its withdrawal, for each wait of more than ``hours`` hours that the inbox shows."""
     limit_us = hours * MICROS_PER_HOUR
 
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = json.loads(state.get[0]) if state.exists else {"first": None, "changes": {}, "alerts": {}, "number": 0}
+    def follow(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        tickets = dict(json.loads(state.get[0])) if state.exists else {}
+        now, moved, rows = state.getCurrentWatermarkMs(), set(), []
         for batch in batches:
-            for change_id, at, field, value in zip(batch["change_id"], batch["changed_us"], batch["field"], batch["to_value"]):
-                held["first"] = int(at) if held["first"] is None else min(held["first"], int(at))
+            for key, change_id, at, field, value in zip(*(batch[name].tolist() for name in ("ticket_key", "change_id", "changed_us", "field", "to_value"))):
+                held = tickets.setdefault(key, {"first": at, "changes": {}, "alerts": {}, "number": 0, "timer": None})
+                held["first"] = min(held["first"], at)
                 if field in ("assignee", "resolution"):
-                    held["changes"][str(change_id)] = [int(at), int(change_id), field, None if pd.isna(value) else value]
-        now = state.getCurrentWatermarkMs()
-        waits = list(overdue_waits(held["first"], list(held["changes"].values()), limit_us))
-        before, due = held["alerts"], {str(start): [end, name] for start, end, name in waits if end // 1000 <= now}
-        changed = [(start, *due.get(start, before.get(start)), start in due) for start in sorted(before.keys() | due.keys()) if before.get(start) != due.get(start)]
-        rows = [(key[0], int(start), end, name, is_due, held["number"] + i) for i, (start, end, name, is_due) in enumerate(changed)]
-        held |= {"alerts": due, "number": held["number"] + len(rows)}
-        state.update((json.dumps(held),))
-        if later := [end // 1000 for _, end, _ in waits if end // 1000 > now]:
-            state.setTimeoutTimestamp(min(later))
-        yield pd.DataFrame(rows, columns=[column.split()[0] for column in ALERT_SCHEMA.split(", ")])
+                    held["changes"][str(change_id)] = [at, change_id, field, value if isinstance(value, str) else None]
+                moved.add(key)
+        moved |= {key for key, held in tickets.items() if held["timer"] is not None and held["timer"] <= now}
+        for key in moved:
+            held = tickets[key]
+            waits = list(overdue_waits(held["first"], list(held["changes"].values()), limit_us))
+            before, due = held["alerts"], {str(start): [end, name] for start, end, name in waits if end // 1000 <= now}
+            changed = [(start, *due.get(start, before.get(start)), start in due) for start in sorted(before.keys() | due.keys()) if before.get(start) != due.get(start)]
+            rows += [(key, int(start), end, name, is_due, held["number"] + i) for i, (start, end, name, is_due) in enumerate(changed)]
+            held |= {"alerts": due, "number": held["number"] + len(changed), "timer": min((end // 1000 for _, end, _ in waits if end // 1000 > now), default=None)}
+        state.update((json.dumps(list(tickets.items())),))
+        if timers := [held["timer"] for held in tickets.values() if held["timer"] is not None]:
+            state.setTimeoutTimestamp(min(timers))
+        if rows:
+            yield pd.DataFrame(rows, columns=[column.split()[0] for column in ALERT_SCHEMA.split(", ")])
 
     # A millisecond behind the clock, on which it may therefore never fall: changes of equal clock times are all heard.
     changes = spark.readStream.schema(INBOX_SCHEMA).parquet(f"{inbox}/batch_id=*").withColumn("clock", F.col("clock") + F.expr("INTERVAL '0.002' SECOND"))
-    followed = changes.withWatermark("clock", "1 millisecond").groupBy("ticket_key").applyInPandasWithState(
-        follow, ALERT_SCHEMA, "history string", "append", GroupStateTimeout.EventTimeTimeout
+    grouped = changes.withColumn("tickets", F.pmod(F.xxhash64("ticket_key"), F.lit(GROUPS)))
+    followed = grouped.withWatermark("clock", "1 millisecond").groupBy("tickets").applyInPandasWithState(
+        follow, ALERT_SCHEMA, "histories string", "append", GroupStateTimeout.EventTimeTimeout
     )
     writer = followed.writeStream.format("parquet").outputMode("append").option("path", alerts).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_with_state(spark, writer, available_now)
 
 
 def overdue_tickets(spark: SparkSession, inbox: str, alerts: str) -> DataFrame:

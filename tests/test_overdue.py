@@ -34,6 +34,13 @@ def test_one_alert_a_wait_across_restarts(spark, out_dir):
     assert written[-1] == [("again", True), ("late", False), ("late", True), ("quick", True), ("slow", True)]
 
 
+def test_tickets_share_the_state_of_their_group(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(overdue, "GROUPS", 1)
+    test_one_alert_a_wait_across_restarts(spark, out_dir)
+    states = spark.read.format("statestore").load(f"{out_dir}/c2")
+    assert states.count() == 1
+
+
 def test_waits_that_end_at_their_due_time_are_in_time():
     resolved = [[10, 2, "resolution", "Done"], [5, 1, "assignee", "ann"]]
     assert list(overdue.overdue_waits(0, resolved, 10)) == []
