@@ -33,10 +33,7 @@ def start_call_ingest(
     """Append each new contact once to the call table at ``table_path``."""
     unique = unique_contacts(calls_stream)
     writer = unique.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
-    writer = writer.outputMode("append")
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state(calls_stream.sparkSession, writer.outputMode("append"), available_now)
 
 
 def start_hourly_contacts(

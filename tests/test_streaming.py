@@ -47,6 +47,16 @@ def test_call_ingest_drops_copies_across_a_restart(spark, out_dir):
     assert sorted(ids) == list(range(30))
 
 
+def test_state_lies_in_rocksdb_and_the_session_keeps_its_settings(spark, out_dir):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    spark.createDataFrame(made_up_calls(0, 5), CALLS_DDL).write.parquet(f"{out_dir}/source")
+    before = spark.conf.get(provider)
+    query = call_streams.start_call_ingest(spark.readStream.schema(CALLS_DDL).parquet(f"{out_dir}/source"), f"{out_dir}/calls", f"{out_dir}/checkpoint")
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert spark.conf.get(provider) == before
+
+
 def test_hourly_counts_with_a_lateness_limit(spark, out_dir):
     on_time = made_up_calls(0, 24)
     late = made_up_calls(100, 6, delay_hours=72)
