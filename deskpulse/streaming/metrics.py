@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskpulse.sources.metrics import LANDING_KEY, canonical_results, metric_rows
+from deskpulse.streaming.state import start_with_state
 
 
 def landing_digest(pages: DataFrame) -> DataFrame:
@@ -28,7 +29,4 @@ def start_metric_ingest(pages_stream: DataFrame, table_path: str, checkpoint: st
     first_landings = landing_digest(pages_stream).dropDuplicates(["landing"])
     rows = metric_rows(first_landings)
     writer = rows.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
-    writer = writer.outputMode("append")
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state(pages_stream.sparkSession, writer.outputMode("append"), available_now)
