@@ -25,6 +25,7 @@ from deskpulse.functions.time import local_date
 from deskpulse.operators.tickets import RANK_COLUMNS, latest_snapshots
 from deskpulse.sources import issues
 from deskpulse.sources.sinks import read_table, write_table
+from deskpulse.streaming.state import start_with_state
 
 TICKET_LOG_SCHEMA = (
     "ticket_key string, project string, channel string, created_at timestamp, updated_at timestamp, "
@@ -117,9 +118,7 @@ def start_daily_flow(
         write_table(batch, f"{changes_path}/batch_id={batch_id}")
 
     writer = latest.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state(pages_stream.sparkSession, writer, available_now)
 
 
 def daily_flow_table(spark: SparkSession, changes_path: str) -> DataFrame:
